@@ -18,6 +18,7 @@ from stablemate.sources.layout import Scope
 from stablemate.sources.scratch import materialize
 
 STORED_MODELS = (*DIMENSIONS, *MARTS)
+MODELS = (*STAGING, *STORED_MODELS)
 CROSS_SEASON_DIMENSIONS = ("dim_drivers", "dim_constructors")
 
 
@@ -41,7 +42,7 @@ def build_warehouse(lake: Lake) -> Build:
 
 def build_model(lake: Lake, name: str) -> DataFrame:
     """Rebuild one model from the raw tables. Staging models are views and are returned without being stored."""
-    if name not in (*STAGING, *STORED_MODELS):
+    if name not in MODELS:
         raise ValueError(f"there is no model named {name}")
     models = Models(lake)
     if name in STORED_MODELS:

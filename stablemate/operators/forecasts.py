@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from stablemate.keys import IDS, RACE, SEASON, SERIES, START
+from stablemate.keys import IDS, RACE, SERIES, START, TEAM_RACE
 from stablemate.operators.dimensions import FINISHED, with_dnf_category
 from stablemate.operators.relational import aggregate, join_null_safe, over
 from stablemate.operators.teammates import per_driver
@@ -70,36 +70,29 @@ def race_winner(qualifying_h2h: DataFrame, race_h2h: DataFrame, first_held_out_s
 
 
 def retirement_risk(results: DataFrame, statuses: DataFrame, first_held_out_season: int) -> Forecast:
-    """The chance that a car does not finish, from the earlier retirements of its team, driver and series.
+    """The chance that a car does not finish, from the earlier retirements of its team and of whoever drives it.
 
-    The baseline is the team's rate alone, as if it had begun with one retirement in ten starts.
+    Both records begin as if with one retirement in ten starts. The baseline is the team's rate alone.
     """
     case = [*START, "constructor_id"]
     known = with_dnf_category(results.where("driver_id IS NOT NULL"), statuses)
-    starts = materialize(known.selectExpr(*case, f"dnf_category != '{FINISHED}' AS retired"))
-
-    def rate(keys: Sequence[str], prior_starts: int, retirements: str = "retirements", cars: str = "cars") -> str:
-        earlier = over(keys, EARLIER_RACES)
-        failed, started = (f"coalesce(sum({count}) {earlier}, 0)" for count in (retirements, cars))
-        return f"({failed} + {prior_starts} / 10) / ({started} + {prior_starts})"
-
-    # Teams and series are counted per race first, so their windows hold races and not cars.
-    team = [*SERIES, "constructor_id"]
-    counts = ("count_if(retired) AS retirements", "count(*) AS cars")
-    teams = aggregate(starts, [*RACE, "constructor_id"], *counts).selectExpr(
-        *RACE,
-        "constructor_id",
-        f"{rate(team, 10)} AS team_rate",
-        f"{rate([*SEASON, 'constructor_id'], 10)} AS team_season_rate",
+    starts = known.selectExpr(*case, f"dnf_category != '{FINISHED}' AS retired")
+
+    def rate(owner: str, retirements: str, cars: str) -> str:
+        earlier = over([*SERIES, owner], EARLIER_RACES)
+        return f"(coalesce(sum({retirements}) {earlier}, 0) + 1) / (coalesce(sum({cars}) {earlier}, 0) + 10)"
+
+    # Teams are counted per race first, so even the window of all cars without a team holds only races.
+    teams = aggregate(starts, TEAM_RACE, "count_if(retired) AS retirements", "count(*) AS cars").selectExpr(
+        *TEAM_RACE, f"{rate('constructor_id', 'retirements', 'cars')} AS team_rate"
     )
-    series = aggregate(starts, RACE, *counts).selectExpr(*RACE, f"{rate(SERIES, 100)} AS series_rate")
-    drivers = starts.selectExpr("*", f"{rate([*SERIES, 'driver_id'], 10, 'int(retired)', '1')} AS driver_rate")
+    drivers = starts.selectExpr("*", f"{rate('driver_id', 'int(retired)', '1')} AS driver_rate")
 
-    rates = ("team_rate", "team_season_rate", "driver_rate", "series_rate")
-    cases = join_null_safe(drivers, teams.join(series, RACE), [*RACE, "constructor_id"], "inner").selectExpr(
-        *case, "retired", "team_rate AS baseline", *(f"ln({name} / (1 - {name})) AS {name}" for name in rates)
+    features = {f"{owner}_log_odds": f"ln({owner}_rate / (1 - {owner}_rate))" for owner in ("team", "driver")}
+    cases = join_null_safe(drivers, teams, TEAM_RACE, "inner").selectExpr(
+        *case, "retired", "team_rate AS baseline", *(f"{value} AS {name}" for name, value in features.items())
     )
-    return _forecast(cases, case, rates, "retired", "p_retire", first_held_out_season, intercept=True)
+    return _forecast(cases, case, list(features), "retired", "p_retire", first_held_out_season, intercept=True)
 
 
 def quality(scored: DataFrame) -> DataFrame:

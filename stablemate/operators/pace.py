@@ -23,12 +23,12 @@ def clean_laps(laps: DataFrame, starts: DataFrame, slow_lap_factor: float = SLOW
     ``starts`` has one row per race and driver, and its other columns are added to the laps. The median
     is attached to it and not to the laps, so that laps are never shuffled by race alone.
     """
-    timed = laps.where("lap_time_s IS NOT NULL").selectExpr(
-        *START, "lap_number", "lap_time_s", "position", f"{to_millis('lap_time_s')} AS lap_ms"
-    )
-    medians = exact_median(timed.join(starts, START, "left_semi"), RACE, "lap_ms", "median_ms")
-    judged = timed.join(starts.join(medians, RACE), START)
-    return judged.where(f"lap_ms <= {slow_lap_factor} * median_ms").drop("lap_ms", "median_ms")
+    timed = laps.where("lap_time_s IS NOT NULL").selectExpr(*START, "lap_number", "lap_time_s", "position")
+    lap_ms = to_millis("lap_time_s")
+    field = timed.join(starts.hint("shuffle_hash"), START, "left_semi").selectExpr(*RACE, f"{lap_ms} AS lap_ms")
+    starts = starts.join(exact_median(field, RACE, "lap_ms", "median_ms"), RACE)
+    judged = timed.join(starts.hint("shuffle_hash"), START)
+    return judged.where(f"{lap_ms} <= {slow_lap_factor} * median_ms").drop("median_ms")
 
 
 def lap_pace(laps: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:

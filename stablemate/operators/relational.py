@@ -52,11 +52,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple[str | int, ...]], *co
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The row with the least ``order`` columns for each key, without those columns.
 
-    As an aggregate, it thins out repeats before the shuffle. Null counts as a key value.
+    As an aggregate, it thins out repeats before the shuffle. Null counts as a key value. The filter drops
+    nothing: it keeps the shuffle identical in branches of a plan that need only the keys, so they share it.
     """
     values = ", ".join(column for column in rows.columns if column not in (*keys, *order))
     first = aggregate(rows, keys, f"min_by(struct({values}), struct({', '.join(order)})) AS _row")
-    return first.selectExpr(*keys, "_row.*")
+    return first.where("_row IS NOT NULL").selectExpr(*keys, "_row.*")
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

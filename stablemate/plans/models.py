@@ -50,9 +50,9 @@ class Models:
         self.spark = tables.spark
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, only_season: int | None = None) -> Self:
-        """The models over a folder of source tables, or over one season of them."""
-        return cls(Folder(spark, data_dir, only_season))
+    def over(cls, spark: SparkSession, data_dir: str, **only: int | None) -> Self:
+        """The models over a folder of source tables, or over ``only`` one ``series_id`` or ``season`` of them."""
+        return cls(Folder(spark, data_dir, **only))
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)

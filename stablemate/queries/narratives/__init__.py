@@ -38,7 +38,7 @@ def narrative_context(
     spark: SparkSession, data_dir: str, current_year: int = AS_OF.year, season: int | None = None
 ) -> DataFrame:
     """The facts behind each pairing's recap as one JSON document, for all seasons or just one."""
-    return Reports.over(spark, data_dir, season).keep(*STAGING).recap_context(current_year)
+    return Reports.over(spark, data_dir, season=season).keep(*STAGING).recap_context(current_year)
 
 
 def narrative_prompts(spark: SparkSession, data_dir: str, current_year: int = AS_OF.year) -> DataFrame:

@@ -119,12 +119,12 @@ def race_time_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairing_rounds(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Qualifying, sprint and race side by side, for every pairing or for a selection."""
-    return selection.apply(Reports.over(spark, data_dir).pairing_rounds)
+    return selection.apply(_around(selection, spark, data_dir).pairing_rounds)
 
 
 def lap_pace_filtered(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Both teammates' clean laps in each of their races, for every pairing or for a selection."""
-    return selection.apply(Reports.over(spark, data_dir).lap_pace_filtered)
+    return selection.apply(_around(selection, spark, data_dir).lap_pace_filtered)
 
 
 def rounds_available(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +142,8 @@ def dnf_points_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each retirement cost, judged by where the car was running."""
     models = Reports.over(spark, data_dir)
     return reliability.points_lost(models.stg_results, models.stg_laps, models.dim_dnf_status)
+
+
+def _around(selection: Selection, spark: SparkSession, data_dir: str) -> Reports:
+    """The selected season with all its teams, since a race's median is taken over the whole field."""
+    return Reports.over(spark, data_dir, series_id=selection.series_id, season=selection.season)

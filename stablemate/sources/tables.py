@@ -18,16 +18,22 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files.
+
+    With ``series_id`` or ``season``, tables are cut down to those at the scan. No mart looks beyond its
+    own series and season, so its rows for them stay the same.
+    """
 
     spark: SparkSession
     path: str
-    only_season: int | None = None
+    series_id: int | None = None
+    season: int | None = None
 
     def read(self, name: str) -> DataFrame:
         rows = read_files(self.spark, name, f"{self.path}/{name}.parquet")
-        if self.only_season is not None and "season" in rows.columns:
-            return rows.where(f"season = {self.only_season:d}")
+        for column, value in (("series_id", self.series_id), ("season", self.season)):
+            if value is not None and column in rows.columns:
+                rows = rows.where(f"{column} = {value:d}")
         return rows
 
 
