@@ -144,7 +144,8 @@ def _recaps(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Write all marts and report datasets to the serving folder."""
-    return Outcome(publish.publish_reports(warehouse.stored_models(_lake(spark, options)), Lake(spark, options.serving)))
+    models = warehouse.stored_models(_lake(spark, options))
+    return Outcome(publish.publish_reports(models, Lake(spark, options.serving)))
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> Outcome:

@@ -52,12 +52,15 @@ def result_corrections(raw_results: DataFrame) -> DataFrame:
         f"nth_value(_ingested_at, 2) {newest_first} AS old_loaded_at",
     )
     times = ["old_loaded_at", "new_loaded_at"]
-    rows = loads.rows_of(raw_results, history.where("_ingested_at >= old_loaded_at"))
-    entries = staging.results_by_load(rows, times).where("driver_id IS NOT NULL")
+    compared = history.where("_ingested_at >= old_loaded_at").selectExpr(
+        "*", "if(_ingested_at = new_loaded_at, 'new', 'old') AS age"
+    )
+    entries = staging.results_per_load(loads.rows_of(raw_results, compared), [*RACE, *times, "age"])
+    result = f"struct({', '.join(CORRECTABLE.values())})"
     versions = aggregate(
-        entries.selectExpr("*", f"struct({', '.join(CORRECTABLE.values())}) AS result"),
+        entries.where("driver_id IS NOT NULL"),
         [*START, *times],
-        *(f"max(if(_ingested_at = {age}_loaded_at, result, NULL)) AS {age}" for age in ("old", "new")),
+        *(f"max(if(age = '{age}', {result}, NULL)) AS {age}" for age in ("old", "new")),
     )
     return versions.where("NOT old <=> new").selectExpr(
         *START,

@@ -34,17 +34,23 @@ def field_sizes(results: DataFrame) -> DataFrame:
 
     Results are read once. The running figures merge the seasons' sketches, one row per season.
     """
-    counted = {"drivers": "driver_id", "teams": "constructor_id"}
-    sketches = aggregate(
+
+    def sketch(column: str) -> str:
+        """A sketch skips empty text, so every id gets a prefix."""
+        return f"hll_sketch_agg(concat('#', {column}), {LOG2_REGISTERS})"
+
+    seasons = aggregate(
         results,
         ["season"],
         "count(*) AS entries",
-        # A sketch skips empty text, so every id gets a prefix.
-        *(f"hll_sketch_agg(concat('#', {column}), {LOG2_REGISTERS}) AS {name}_seen" for name, column in counted.items()),
+        f"{sketch('driver_id')} AS driver_sketch",
+        f"{sketch('constructor_id')} AS team_sketch",
     )
-    return sketches.selectExpr(
+    return seasons.selectExpr(
         "season",
         "entries",
-        *(f"hll_sketch_estimate({name}_seen) AS {name}" for name in counted),
-        *(f"hll_sketch_estimate(hll_union_agg({name}_seen) OVER (ORDER BY season)) AS {name}_so_far" for name in counted),
+        "hll_sketch_estimate(driver_sketch) AS drivers",
+        "hll_sketch_estimate(team_sketch) AS teams",
+        "hll_sketch_estimate(hll_union_agg(driver_sketch) OVER (ORDER BY season)) AS drivers_so_far",
+        "hll_sketch_estimate(hll_union_agg(team_sketch) OVER (ORDER BY season)) AS teams_so_far",
     )

@@ -51,13 +51,15 @@ def race_winner(qualifying_h2h: DataFrame, race_h2h: DataFrame, first_held_out_s
         known,
         "sum(if(driver_order = 1, record, -record)) AS form_lead",
     )
-    times = qualifying_h2h.selectExpr(*RACE, *IDS, "try_divide(gap_ms, driver_1_time_ms + 0D + driver_2_time_ms) AS gap")
+    mean_time = "driver_1_time_ms / 2 + driver_2_time_ms / 2"
+    times = qualifying_h2h.selectExpr(*RACE, *IDS, f"100 * try_divide(gap_ms, {mean_time}) AS gap_percent")
     from_grid = "driver_1_grid > 0 AND driver_2_grid > 0"
+    # Leads level off at about eight grid places and half a percent of lap time.
     features = {
         "starts_ahead": f"if({from_grid}, sign(driver_2_grid - driver_1_grid), 0)",
         "grid_lead": f"if({from_grid}, tanh((driver_2_grid - driver_1_grid) / 8), 0)",
         "pit_lane_lead": "int(driver_2_grid <=> 0) - int(driver_1_grid <=> 0)",
-        "time_lead": "coalesce(tanh(-400 * gap), 0)",
+        "time_lead": "coalesce(tanh(-2 * gap_percent), 0)",
         "form_lead": "form_lead",
     }
     cases = form.join(times, [*RACE, *IDS], "left").selectExpr(

@@ -32,9 +32,10 @@ every standing as provisional. State only what these facts support:
 
 # What a recap may cite from each weekend.
 OUTCOME = ("driver_1_finish", "driver_2_finish", "driver_1_points", "driver_2_points")
+CAUSES = ("driver_1_dnf_category", "driver_2_dnf_category")
 HISTORY_FIELDS = {
     "qualifying_h2h": ("round", "round_label", *CODES, "faster_driver_code", "gap_ms", "both_set_time"),
-    "race_h2h": ("round", "round_label", "race_winner_code", *OUTCOME, "driver_1_dnf_category", "driver_2_dnf_category"),
+    "race_h2h": ("round", "round_label", "race_winner_code", *OUTCOME, *CAUSES),
     "sprint_h2h": ("round", "round_label", *CODES, "sprint_winner_code", *OUTCOME),
 }
 

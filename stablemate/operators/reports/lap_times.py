@@ -46,24 +46,27 @@ def consistency_stats(pace_summary: DataFrame, race_h2h: DataFrame) -> DataFrame
 def time_gap(lap_pace: DataFrame, race_h2h: DataFrame) -> DataFrame:
     """Teammates' total time per race over the clean laps that both have. A positive gap favours driver 1.
 
-    Laps are first summed per code and lap number, so drivers who share a code are matched by
-    multiplying counts. Each two codes are matched once, in text order, and then turned to fit the pairing.
+    One car's laps, at most a race distance, are packed into a map from lap number to time, so cars are
+    joined and not laps. Each two are matched once, in the order of their codes, then turned to fit the pairing.
     """
-    lap = [*TEAM_RACE, "lap_number"]
-    timed = lap_pace.selectExpr(*lap, "driver_code", "round_label", f"{to_millis('lap_time_s')} AS lap_ms")
-    by_code = aggregate(
-        timed.repartition(*lap), [*lap, "driver_code", "round_label"], "count(*) AS laps", "sum(lap_ms) AS millis"
-    )
+    numbered = f"collect_list(struct(lap_number, {to_millis('lap_time_s')})) FILTER (WHERE lap_number IS NOT NULL)"
+    car = [*TEAM_RACE, "driver_id", "driver_code", "round_label"]
+    cars = aggregate(lap_pace, car, f"map_from_entries({numbered}) AS laps")
+
+    def side(name: str) -> DataFrame:
+        renamed = (f"driver_code AS {name}_code", f"round_label AS {name}_label", f"laps AS {name}_laps")
+        return cars.selectExpr(*TEAM_RACE, *renamed)
 
-    def side(name: str, *extra: str) -> DataFrame:
-        figures = (f"driver_code AS {name}_code", f"laps AS {name}_laps", f"millis AS {name}_millis")
-        return by_code.selectExpr(*lap, *figures, *extra)
+    def shared_time(own: str, other: str) -> str:
+        times = f"map_values(map_zip_with({own}_laps, {other}_laps, (lap, own, other) -> nvl2(other, own, NULL)))"
+        return f"sum(aggregate({times}, 0L, (total, time) -> total + coalesce(time, 0))) AS {own}_total"
 
+    duels = side("low").join(side("high"), TEAM_RACE).where("low_code < high_code")
     totals = aggregate(
-        side("low", "round_label").join(side("high"), lap).where("low_code < high_code"),
+        duels.selectExpr("*", "coalesce(low_label, high_label) AS round_label"),
         [*TEAM_RACE, "round_label", "low_code", "high_code"],
-        "sum(low_millis * high_laps) AS low_total",
-        "sum(high_millis * low_laps) AS high_total",
+        shared_time("low", "high"),
+        shared_time("high", "low"),
     ).where("low_total > 0 AND high_total > 0")
     pairings = listed_pairings(race_h2h).selectExpr(
         "*", "least(driver_1_code, driver_2_code) AS low_code", "greatest(driver_1_code, driver_2_code) AS high_code"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stablemate.functions.sides import for_both
-from stablemate.keys import DUEL, PAIRING, SEASON, SERIES, TEAM_SEASON
+from stablemate.keys import DUEL, PAIRING, SEASON, SERIES
 from stablemate.operators.dimensions import with_labels
 from stablemate.operators.relational import aggregate, number_rows, union_all
 from stablemate.operators.season import VERDICTS
@@ -45,7 +45,9 @@ def rounds_available(race_h2h: DataFrame) -> DataFrame:
     return with_codes(race_h2h).selectExpr(*PAIRING, "round", "round_label").distinct()
 
 
-def pairing_rounds(qualifying_h2h: DataFrame, sprint_h2h: DataFrame, race_h2h: DataFrame, races: DataFrame) -> DataFrame:
+def pairing_rounds(
+    qualifying_h2h: DataFrame, sprint_h2h: DataFrame, race_h2h: DataFrame, races: DataFrame
+) -> DataFrame:
     """Qualifying, sprint and race side by side, for every weekend in which two teammates met at all.
 
     The three marts are stacked and merged by one aggregation, in place of two full outer joins.

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stablemate.functions.payloads import framed_value, parse_framed
-from stablemate.functions.values import epoch_seconds, exact_number, whole_number
+from stablemate.functions.values import decimal_number, epoch_seconds, whole_number
 from stablemate.keys import CAR, SEASON, SESSION_RECORD
 from stablemate.operators.pace import SLOW_LAP_FACTOR
 from stablemate.operators.relational import aggregate, exact_median, newest_per_key, number_rows
 from stablemate.sources import schemas
+from stablemate.sources.scratch import materialize
 
 RECORD_TYPES = ("lap", "stint", "pit")
 WINDOW_MINUTES = 5
@@ -53,24 +54,21 @@ def stint_degradation(records: DataFrame) -> DataFrame:
     Laps into or out of the pits are not clean, nor are those well above the session's median. The sums
     are exact, so a stint without a trend has a slope of exactly zero.
     """
-    laps = _laps(records).where("nanos IS NOT NULL")
-    pit_laps = records.where("record_type = 'pit'").selectExpr(*CAR, "record_number AS lap")
-    racing = laps.where("NOT leaves_pit").join(pit_laps, [*CAR, "lap"], "left_anti")
+    typed = materialize(_typed(records).drop("started"))
+    laps = typed.where("record_type = 'lap' AND nanos IS NOT NULL")
+    pit_laps = typed.where("record_type = 'pit'")
+    racing = laps.where("NOT leaves_pit").join(pit_laps, [*CAR, "record_number"], "left_anti")
+    racing = racing.selectExpr(*CAR, "record_number AS lap", "nanos")
 
     stint = [*CAR, "stint_number", "compound", "lap_start", "lap_end"]
-    stints = _fields(records, "stint", schemas.SESSION_STINT).selectExpr(
-        *CAR,
-        "record_number AS stint_number",
-        "fields.compound",
-        *(f"{whole_number(f'fields.{bound}')} AS {bound}" for bound in ("lap_start", "lap_end")),
-    )
+    stints = typed.where("record_type = 'stint'").withColumnRenamed("record_number", "stint_number").selectExpr(*stint)
     stints = stints.join(exact_median(laps, ["session_key"], "nanos", "median"), "session_key", "left")
 
     same_car = " AND ".join(f"stints.{column} = laps.{column}" for column in CAR)
     is_clean_lap = f"{same_car} AND lap BETWEEN lap_start AND lap_end AND nanos <= {SLOW_LAP_FACTOR} * median"
     points = (
         stints.alias("stints")
-        .join(racing.alias("laps"), F.expr(is_clean_lap), "left")
+        .join(racing.hint("merge").alias("laps"), F.expr(is_clean_lap), "left")
         .selectExpr("stints.*", "CAST(bigint(lap) - lap_start AS DECIMAL(10)) AS x", "CAST(nanos AS DECIMAL(19)) AS y")
     )
     return aggregate(
@@ -86,7 +84,7 @@ def stint_degradation(records: DataFrame) -> DataFrame:
 def windowed_pace(records: DataFrame) -> DataFrame:
     """Laps, cars and lap times per session and five minutes of UTC, over :func:`current_records`."""
     window = f"floor(started / {60 * WINDOW_MINUTES}) * {WINDOW_MINUTES}"
-    laps = _laps(records).selectExpr(
+    laps = _typed(records.where("record_type = 'lap'")).selectExpr(
         *CAR, "nanos", f"timestampadd(MINUTE, {window}, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS window_start"
     )
     return aggregate(
@@ -99,23 +97,20 @@ def windowed_pace(records: DataFrame) -> DataFrame:
     )
 
 
-def _laps(records: DataFrame) -> DataFrame:
-    """Typed lap records, with durations in whole nanoseconds."""
-    return _fields(records, "lap", schemas.SESSION_LAP).selectExpr(
-        *CAR,
-        "record_number AS lap",
-        f"{epoch_seconds('fields.date_start')} AS started",
-        f"bigint(round({exact_number('fields.lap_duration')} * 1000000000)) AS nanos",
-        "fields.is_pit_out_lap <=> 'true' AS leaves_pit",
-    )
-
+def _typed(records: DataFrame) -> DataFrame:
+    """The fields of lap and stint records, with durations in whole nanoseconds. A malformed record has none.
 
-def _fields(records: DataFrame, record_type: str, schema: str) -> DataFrame:
-    """Records of one type with their parsed ``fields``, which are null for a missing or malformed payload.
-
-    Exploding a list of one keeps later filters from being pushed below the parse and repeating it.
+    Inlining a list of one row keeps later filters from being pushed below the parse and repeating it.
     """
-    parsed = records.where(f"record_type = '{record_type}'").selectExpr(
-        "*", f"{parse_framed('raw_data', schema)} AS parsed"
+    fields = (
+        f"{epoch_seconds('record.date_start')} AS started",
+        f"bigint(rint({decimal_number('record.lap_duration')} * 1E9)) AS nanos",
+        "record.is_pit_out_lap <=> 'true' AS leaves_pit",
+        "record.compound AS compound",
+        *(f"{whole_number(f'record.{bound}')} AS {bound}" for bound in ("lap_start", "lap_end")),
+    )
+    return (
+        records.selectExpr(*SESSION_RECORD, f"{parse_framed('raw_data', schemas.SESSION_FIELDS)} AS parsed")
+        .selectExpr(*SESSION_RECORD, f"{framed_value('parsed')} AS record")
+        .selectExpr(*SESSION_RECORD, f"inline(array(struct({', '.join(fields)})))")
     )
-    return parsed.selectExpr(*CAR, "record_number", f"explode(array({framed_value('parsed')})) AS fields")

@@ -15,8 +15,6 @@ from stablemate.operators.loads import ENTRY_ORDER, current_rows, explode_entrie
 from stablemate.operators.relational import first_per_key
 from stablemate.sources import schemas
 
-LOAD = [*RACE, "_ingested_at"]
-
 DRIVER_FIELDS = {
     "driver_id": "entry.Driver.driverId",
     "driver_code": "entry.Driver.code",
@@ -26,6 +24,7 @@ TEAM_FIELDS = {
     "constructor_id": "entry.Constructor.constructorId",
     "constructor_name": "entry.Constructor.name",
 }
+LOAD_TIME = {"_ingested_at": "_ingested_at"}
 
 
 def qualifying(raw: DataFrame) -> DataFrame:
@@ -36,18 +35,18 @@ def qualifying(raw: DataFrame) -> DataFrame:
         "position": whole_number("entry.position"),
         **{f"q{part}_time_ms": f"try_cast({lap_millis(f'entry.Q{part}')} AS INT)" for part in (1, 2, 3)},
     }
-    entries = _flatten(current_rows(raw), schemas.QUALIFYING_ENTRY, fields, ["driver_id"])
+    entries = _flatten(current_rows(raw), schemas.QUALIFYING_ENTRY, fields | LOAD_TIME, ["driver_id"])
     best = "coalesce(q3_time_ms, q2_time_ms, q1_time_ms) AS best_time_ms"
     return entries.selectExpr(*RACE, *fields, best, "_ingested_at")
 
 
 def results(raw: DataFrame) -> DataFrame:
     """One row per driver and race, from the race or the sprint feed. Grid 0 is a pit lane start."""
-    return results_by_load(current_rows(raw))
+    return results_per_load(current_rows(raw), RACE)
 
 
-def results_by_load(raw: DataFrame, load_columns: Sequence[str] = ()) -> DataFrame:
-    """:func:`results` for every load among the rows, current or not, keeping any further ``load_columns``."""
+def results_per_load(rows: DataFrame, load: Sequence[str]) -> DataFrame:
+    """:func:`results` for rows of any loads, current or not, which the ``load`` columns tell apart."""
     fields = {
         **DRIVER_FIELDS,
         **TEAM_FIELDS,
@@ -57,8 +56,7 @@ def results_by_load(raw: DataFrame, load_columns: Sequence[str] = ()) -> DataFra
         "status": "entry.status",
         "laps_completed": whole_number("entry.laps"),
     }
-    entries = _flatten(raw, schemas.RESULT_ENTRY, fields, ["driver_id"], load=[*LOAD, *load_columns])
-    return entries.selectExpr(*RACE, *fields, "_ingested_at", *load_columns)
+    return _flatten(rows, schemas.RESULT_ENTRY, fields | LOAD_TIME, ["driver_id"], load)
 
 
 def driver_standings(raw: DataFrame) -> DataFrame:
@@ -70,8 +68,7 @@ def driver_standings(raw: DataFrame) -> DataFrame:
         "wins": whole_number("entry.wins"),
         "constructor_id": "get(entry.Constructors, 0).constructorId",
     }
-    entries = _flatten(current_rows(raw), schemas.STANDINGS_ENTRY, fields, ["driver_id"])
-    return entries.selectExpr(*RACE, *fields, "_ingested_at")
+    return _flatten(current_rows(raw), schemas.STANDINGS_ENTRY, fields | LOAD_TIME, ["driver_id"])
 
 
 def laps(raw: DataFrame) -> DataFrame:
@@ -83,8 +80,7 @@ def laps(raw: DataFrame) -> DataFrame:
         "time_str": "entry.time",
         "lap_time_s": to_seconds(lap_millis("entry.time")),
     }
-    entries = _flatten(current_rows(raw), schemas.LAP_ENTRY, fields, ["lap_number", "driver_id"])
-    return entries.selectExpr(*RACE, *fields, "_ingested_at")
+    return _flatten(current_rows(raw), schemas.LAP_ENTRY, fields | LOAD_TIME, ["lap_number", "driver_id"])
 
 
 def pit_stops(raw: DataFrame) -> DataFrame:
@@ -97,8 +93,7 @@ def pit_stops(raw: DataFrame) -> DataFrame:
         "time_of_day": "entry.time",
         "pit_duration_s": stop_seconds("entry.duration"),
     }
-    entries = _flatten(current_rows(raw), schemas.PIT_STOP_ENTRY, fields, ["driver_id", "stop_number"])
-    return entries.selectExpr(*RACE, *fields, "_ingested_at")
+    return _flatten(current_rows(raw), schemas.PIT_STOP_ENTRY, fields | LOAD_TIME, ["driver_id", "stop_number"])
 
 
 def schedule(raw: DataFrame) -> DataFrame:
@@ -117,10 +112,10 @@ def schedule(raw: DataFrame) -> DataFrame:
 
 
 def _flatten(
-    rows: DataFrame, entry_type: str, fields: Mapping[str, str], entry_key: Sequence[str], load: Sequence[str] = LOAD
+    rows: DataFrame, entry_type: str, fields: Mapping[str, str], entry_key: Sequence[str], load: Sequence[str] = RACE
 ) -> DataFrame:
     """Read ``fields`` from every entry and keep the first entry per load and ``entry_key``."""
     typed = explode_entries(rows, entry_type).selectExpr(
         *load, *ENTRY_ORDER, *(f"{value} AS {name}" for name, value in fields.items())
     )
-    return first_per_key(typed, [*load, *entry_key], *ENTRY_ORDER)
+    return first_per_key(typed, [*load, *entry_key], *ENTRY_ORDER).selectExpr(*load, *fields)

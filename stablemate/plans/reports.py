@@ -1,6 +1,7 @@
 """The report datasets and recap inputs, and which marts each is made from."""
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -42,6 +43,11 @@ REPORTS = (
 class Reports(Models):
     """The models, and the reports on top of them."""
 
+    def keep_recap_facts(self) -> Self:
+        """Compute once the models that :meth:`recap_context` reads repeatedly, where they are not stored."""
+        self.keep("stg_results", "dim_races")
+        return self.keep("mart_lap_pace_summary", "mart_qualifying_h2h", "mart_race_h2h", "mart_sprint_h2h")
+
     def recap_context(self, current_year: int, season: int | None = None) -> DataFrame:
         """The facts behind each pairing's recap as one JSON document, for all seasons or just one."""
         summary = Selection(season=season).apply(with_codes(self.mart_season_summary))

@@ -7,7 +7,7 @@ from stablemate.jobs import narratives
 from stablemate.keys import PAIRING
 from stablemate.operators import recaps
 from stablemate.operators.relational import join_null_safe
-from stablemate.plans.models import RECAP_MART, STAGING
+from stablemate.plans.models import RECAP_MART
 from stablemate.plans.reports import Reports
 from stablemate.queries import AS_OF
 from stablemate.sources.lake import Lake
@@ -38,7 +38,7 @@ def narrative_context(
     spark: SparkSession, data_dir: str, current_year: int = AS_OF.year, season: int | None = None
 ) -> DataFrame:
     """The facts behind each pairing's recap as one JSON document, for all seasons or just one."""
-    return Reports.over(spark, data_dir, season=season).keep(*STAGING).recap_context(current_year)
+    return Reports.over(spark, data_dir, season=season).keep_recap_facts().recap_context(current_year)
 
 
 def narrative_prompts(spark: SparkSession, data_dir: str, current_year: int = AS_OF.year) -> DataFrame:

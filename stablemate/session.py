@@ -10,13 +10,22 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Results do not depend on any of these.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split a hot key's partition in any join, even at the price of another shuffle.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed JSON is much work, so small inputs are still spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Models share most of their generated code; compile it once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Do not render the whole plan as text after every stage, nor trace every column back to its line.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 CONCURRENT_ACTIONS = 8

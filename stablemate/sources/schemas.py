@@ -82,6 +82,5 @@ ENTRY_LISTS = {
 }
 LAP_PAGE = _object(Laps=_list(_object("number", Timings=_list(_object("driverId", "position", "time")))))
 
-# Records of the second timing source.
-SESSION_LAP = _object("date_start", "is_pit_out_lap", "lap_duration")
-SESSION_STINT = _object("compound", "lap_start", "lap_end")
+# Lap and stint records of the second timing source.
+SESSION_FIELDS = _object("date_start", "is_pit_out_lap", "lap_duration", "compound", "lap_start", "lap_end")

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +19,26 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and read them back, which cuts their lineage and tells the planner their true size.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back, which cuts their lineage and tells the planner their true size."""
+    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession))
 
-    They are read back through their own session unless another is given.
-    """
-    spark = spark or rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def held(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a long-running stream leaves nothing behind."""
+    folder = new_folder(spark)
+    try:
+        yield _write_and_read(spark, rows, folder)
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:

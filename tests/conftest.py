@@ -16,10 +16,17 @@ from tests.support.unruly import Unruly
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

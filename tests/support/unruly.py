@@ -18,6 +18,7 @@ ROUNDS = (1, 2, 3, 104)
 CODES = {"ada": "ZED", "Bo": "ANN", "cy": "ANN", "di": "TIE", "é": "É|T", "": "", "～": "WID", "\U0001f3ce": "CAR"}
 TEAMS = ("alpha", "Alpha", "o'beta")
 STATUSES = ("Finished",) * 4 + ("Engine", "Collision", "Withdrew", "engine", "Engine ", "Éclat", "Unsorted", "")
+ODD_MAPPINGS = (("Unsorted", None), (" ENGINE", "other"), ('Said "no",\nleft', ""), ("éclat", "crash"))
 NOT_NUMBERS = (None, "", "NC", " 3", "3\n", "+3", "1.", "1e2", "1234567890", "٣", "-1", "-0", "007", 2, [], {"a": 1})
 NOT_TIMES = (None, "", "n/a", "59.123", "1:23.4", "1:02:03.456", "1:23", "0:0.0", "-1:23.456", "999999999:00.000")
 NOT_DURATIONS = (None, "", "n/a", "120", "2:00.000", "1:59.999", "1:04:21.500", "1:", ":5", "0", "-3.5", "0.5:0.25")
@@ -36,7 +37,7 @@ class Unruly(SourceTables):
     def __init__(self, seed: int):
         super().__init__()
         self.random = random.Random(seed)
-        self.rows["status_mapping"] += [("Unsorted", None), (" ENGINE", "other"), ('Said "no",\nleft', ""), ("éclat", "crash")]
+        self.rows["status_mapping"] += ODD_MAPPINGS
         for series_id in SERIES_IDS:
             for season in SEASONS:
                 self._add_season(series_id, season)
@@ -62,7 +63,8 @@ class Unruly(SourceTables):
         for at in self.random.sample(range(4), self.random.choice((0, 1, 1, 2, 2, 3))):
             for part in self.random.sample(("a", "B", "b"), self.random.randint(1, 2)):
                 entries = self._entries(feed, where["season"])
-                text = json.dumps(entries, ensure_ascii=self.random.random() < 0.5, indent=self.random.choice((None, 1)))
+                layout = self.random.choice(({}, {"ensure_ascii": False}, {"indent": 1}))
+                text = json.dumps(entries, **layout)
                 unusable = (None, "", "[]", "{}", "null", "[1]", text[:-1], text[:40], f"{text}]", f"{text} x")
                 mixed = (f"{text[:-1]},null]", f"{text[:-1]},[]]", json.dumps(entries[0]), text.replace('"', "'"))
                 self.load(feed, number, self._mostly(text, unusable + mixed, 0.2), at, part, **where)
@@ -95,8 +97,9 @@ class Unruly(SourceTables):
             return {"driverId": named, "stop": self._number(1), "lap": self._number(5), "duration": duration}
 
         code, given = self._mostly(CODES[driver_id], (None, "ZED")), self._mostly('A "Ace"', (None, "Zoë"))
+        person = {"driverId": named, "code": code, "givenName": given, "familyName": "車"}
         entry = {
-            "Driver": self._mostly({"driverId": named, "code": code, "givenName": given, "familyName": "車"}, ("?", []), 0.02),
+            "Driver": self._mostly(person, ("?", []), 0.02),
             "position": self._number(3),
             "points": self._mostly(self.random.choice(("0", "0.1", "0.2", "0.3", "12.5")), NOT_NUMBERS),
         }
@@ -138,13 +141,14 @@ class Unruly(SourceTables):
 
     def _record(self, kind: str) -> dict:
         if kind == "stint":
-            start, end = self._mostly(self.random.randint(0, 3), [None]), self._mostly(self.random.randint(2, 8), [None])
+            start, end = (self._mostly(self.random.randint(*span), [None]) for span in ((0, 3), (2, 8)))
             return {"compound": self._mostly("SOFT", [None]), "lap_start": start, "lap_end": end}
         clock = self.random.choice(("14:04:59.999+00:00", "14:05:00Z", "19:49:59.5+05:45", "09:12:00-05:00"))
+        seconds = self.random.choice((90.1, 90.2, 90.2, 90.3))
         return {
             "date_start": self._mostly(f"2026-03-08T{clock}", (None, "soon", "2026-13-01T10:00:00Z")),
             "is_pit_out_lap": self._mostly(False, (True, None)),
-            "lap_duration": self._mostly(self.random.choice((90.1, 90.2, 90.2, 90.3)), (None, "n/a", 135.3, 135.301, 400), 0.3),
+            "lap_duration": self._mostly(seconds, (None, "n/a", 135.3, 135.301, 400), 0.3),
         }
 
     def _date(self, season: int) -> str:

@@ -30,7 +30,8 @@ def test_corrections_compare_the_two_newest_usable_loads(spark, tables):
 
 
 def test_reconciliation_exposes_docked_points(season):
-    compared = audits.standings_reconciliation(season.stg_driver_standings, season.stg_results, season.stg_sprint_results)
+    standings = season.stg_driver_standings
+    compared = audits.standings_reconciliation(standings, season.stg_results, season.stg_sprint_results)
     assert rows(compared.where("NOT agrees"), "round", "driver_id", "difference") == [(2, "b_ann", -5.0)]
 
 

@@ -1,4 +1,5 @@
 import json
+from datetime import datetime
 
 import pytest
 
@@ -14,7 +15,7 @@ def folders(tables, tmp_path):
     tables.answer("schedule", 0, [planned(1, "Northport", "2026-03-08")])
     tables.answer("results", 1, [finished("a_zed", position=1), finished("b_ann", position=2)])
     tables.answer("results", 2, None, status=503)
-    lines = (json.dumps(row, default=lambda time: time.isoformat()) for row in tables.arrow("api_responses").to_pylist())
+    lines = (json.dumps(row, default=datetime.isoformat) for row in tables.arrow("api_responses").to_pylist())
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "answers.json").write_text("\n".join(lines))
     return [str(tmp_path / name) for name in ("lake", "landing", "serving")]

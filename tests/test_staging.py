@@ -47,7 +47,8 @@ def test_standings_take_the_first_team_listed(season):
 
 def test_a_calendar_is_replaced_per_season_whatever_it_is_filed_under(tables, models_of):
     tables.load("schedule", 0, [planned(9, "Oldtown", "2026-03-01")], at=1)
-    tables.load("schedule", 5, [planned(1, "Northport", "soon", sprint=True), planned(104, "Farend", "2026-11-01")], at=2)
+    revised = [planned(1, "Northport", "soon", sprint=True), planned(104, "Farend", "2026-11-01")]
+    tables.load("schedule", 5, revised, at=2)
     models = models_of(tables)
 
     assert rows(models.stg_schedule, "round", "is_sprint_round") == [(1, True), (104, False)]

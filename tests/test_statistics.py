@@ -84,12 +84,15 @@ def test_odds_do_not_depend_on_the_outcome_of_their_race_or_later_ones(models):
         return table.withColumns({name: F.expr(f"if({future}, {value}, {name})") for name, value in columns.items()})
 
     def winner_odds(races):
-        return rows(forecasts.race_winner(models.mart_qualifying_h2h, races, HELD_OUT).odds.where("round <= 3").drop("d1_won"))
+        odds = forecasts.race_winner(models.mart_qualifying_h2h, races, HELD_OUT).odds
+        return rows(odds.where("round <= 3").drop("d1_won"))
 
     def retirement_odds(results):
-        return rows(forecasts.retirement_risk(results, models.dim_dnf_status, HELD_OUT).odds.where("round <= 3").drop("retired"))
+        odds = forecasts.retirement_risk(results, models.dim_dnf_status, HELD_OUT).odds
+        return rows(odds.where("round <= 3").drop("retired"))
 
-    reversed_races = rewritten(models.mart_race_h2h, driver_1_finish="driver_2_finish", driver_2_finish="driver_1_finish")
+    swapped = {"driver_1_finish": "driver_2_finish", "driver_2_finish": "driver_1_finish"}
+    reversed_races = rewritten(models.mart_race_h2h, **swapped)
     assert winner_odds(reversed_races) == winner_odds(models.mart_race_h2h)
     assert retirement_odds(rewritten(models.stg_results, status="NULL")) == retirement_odds(models.stg_results)
 
