@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stablemate.jobs import ingest, lookups, narratives, publish, refresh, session_records, warehouse
+from stablemate.jobs import ingest, lookups, narratives, publish, session_records, warehouse
+from stablemate.jobs.refresh import Refresh
 from stablemate.operators.reports.selection import Selection
+from stablemate.plans.models import MARTS
 from stablemate.session import build_session
 from stablemate.sources.lake import Lake
 from stablemate.sources.tables import Folder, read_files, stream_files
@@ -40,6 +42,7 @@ ARGUMENTS = {
     "--writer": {"type": load_writer, "help": "text writer as package.module:attribute; no recaps if left out"},
     "--writer-tasks": {"type": int, "help": "most calls to the writer at a time"},
     "--force": {"action": "store_true", "help": "write recaps even where the cached one still holds"},
+    "--with-reports": {"action": "store_true", "help": "publish the report datasets as well as the marts"},
     "--model": {"choices": warehouse.MODELS, "metavar": "NAME", "help": "build only this model"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int},
@@ -74,17 +77,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Load each series' current race, rebuild, check, write recaps and publish."""
-    lakes = _lake(spark, options), Lake(spark, options.serving)
-    report = refresh.scheduled_refresh(*lakes, _responses(spark, options), _today(options), options.writer)
+    report = _refresher(spark, options).scheduled(_responses(spark, options))
     return Outcome(report, report.where("outcome != 'published'").isEmpty())
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Load a range of races up to the first failure, then rebuild, check, write recaps and publish."""
-    lakes = _lake(spark, options), Lake(spark, options.serving)
-    report = refresh.backfill_refresh(
-        *lakes, _responses(spark, options), *_range(options), _today(options), options.writer
-    )
+    report = _refresher(spark, options).backfill(_responses(spark, options), *_range(options))
     return Outcome(report, report.where("NOT published").isEmpty())
 
 
@@ -165,8 +164,9 @@ def _parser() -> argparse.ArgumentParser:
         for argument in (*arguments.split(), "--rows", "--report"):
             subparser.add_argument(argument, **ARGUMENTS[argument])
 
-    add("refresh", _refresh, "lake landing serving --seed --format --today --writer")
-    add("backfill", _backfill, "lake landing serving season first_round last_round --seed --format --today --writer")
+    refresh_options = "--seed --format --today --writer --with-reports"
+    add("refresh", _refresh, f"lake landing serving {refresh_options}")
+    add("backfill", _backfill, f"lake landing serving season first_round last_round {refresh_options}")
     add("ingest", _ingest, "lake landing season first_round last_round --seed --format")
     add("merge", _merge, "lake landing --seed --format")
     add("follow", _follow, "stream lake landing --seed --format --interval --files-per-batch")
@@ -184,6 +184,11 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, options.lake, Folder(spark, options.seed) if options.seed else None)
 
 
+def _refresher(spark: SparkSession, options: argparse.Namespace) -> Refresh:
+    datasets = publish.DATASETS if options.with_reports else MARTS
+    return Refresh(_lake(spark, options), Lake(spark, options.serving), _today(options), options.writer, datasets)
+
+
 def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_files(spark, "api_responses", options.landing, options.format)
 

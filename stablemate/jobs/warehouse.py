@@ -10,16 +10,19 @@ from stablemate.keys import PAIRING, SEASON, SERIES
 from stablemate.operators import checks
 from stablemate.operators.relational import aggregate, count_per_key, literal_rows, union_all
 from stablemate.operators.season import VERDICTS
-from stablemate.plans.models import DIMENSIONS, LAYERS, MARTS, RACE_MARTS, RECAP_MART, STAGING, SUMMARY_MARTS, Models
+from stablemate.plans.models import DIMENSIONS, LAYERS, MARTS, RACE_MARTS, STAGING, SUMMARY_MARTS, Models
 from stablemate.plans.reports import Reports
 from stablemate.session import concurrently
 from stablemate.sources.lake import Lake
 from stablemate.sources.layout import Scope
 from stablemate.sources.scratch import materialize
 
-STORED_MODELS = (*DIMENSIONS, *MARTS)
+STORED_MODELS = (*MARTS, *DIMENSIONS)
 MODELS = (*STAGING, *STORED_MODELS)
-CROSS_SEASON_DIMENSIONS = ("dim_drivers", "dim_constructors")
+
+# The stored models that feeds can change, by whether a row belongs to one season or to a whole series.
+SEASON_MODELS = (*RACE_MARTS, "dim_races", *SUMMARY_MARTS)
+SERIES_MODELS = ("dim_drivers", "dim_constructors")
 
 
 class Build(NamedTuple):
@@ -50,11 +53,10 @@ def build_model(lake: Lake, name: str) -> DataFrame:
     return models[name]
 
 
-def rebuild(lake: Lake, series: Scope | None = None) -> Reports:
-    """Rebuild and store all dimensions and marts, or some series' rows of them. Each payload is parsed once."""
-    models = Reports(lake.within(series)).keep(*STAGING)
-    for names in ((*DIMENSIONS, RECAP_MART), RACE_MARTS, SUMMARY_MARTS):
-        store(models, lake, names, series)
+def rebuild(lake: Lake, scope: Scope | None = None) -> Models:
+    """Rebuild and store all dimensions and marts, or their rows for the series in ``scope``."""
+    models = _build(lake, STORED_MODELS, scope)
+    _mark_fresh(lake, scope)
     return models
 
 
@@ -70,10 +72,7 @@ def store(models: Models, lake: Lake, names: Sequence[str], scope: Scope | None
     """Write models that do not depend on each other, and let later models read the written tables."""
 
     def write(name: str) -> DataFrame:
-        if scope and scope.applies_to(models[name]):
-            lake.replace(name, models[name], scope)
-        else:
-            lake.write(name, models[name])
+        lake.replace(name, models[name], scope)
         return lake.read(name, scope)
 
     for name, rows in zip(names, concurrently(lake.spark, write, names), strict=True):
@@ -81,56 +80,68 @@ def store(models: Models, lake: Lake, names: Sequence[str], scope: Scope | None
 
 
 def rebuild_stale_seasons(lake: Lake) -> None:
-    """Bring the stored models up to date for the seasons that any load has changed since the last call.
+    """Bring the stored models up to date for the seasons that loads have changed since they were built.
 
     Every mart's key holds the season, so this gives the same tables as a full rebuild.
     """
-    if not _has_marts(lake):
-        _rebuild_seasons(lake, None)
-    elif lake.has(ingest.STALE_SEASONS):
-        stale = materialize(lake.read(ingest.STALE_SEASONS).distinct())
-        _rebuild_seasons(lake, Scope(stale))
-        series = Scope(stale.selectExpr(*SERIES))
-        store(Models(lake.within(series)), lake, list(filter(lake.has, CROSS_SEASON_DIMENSIONS)), series)
-        lake.write(ingest.STALE_SEASONS, stale.limit(0))
+    _build_if_missing(lake)
+    if not lake.has(ingest.STALE_SEASONS):
+        return
+    stale = Scope(lake.read(ingest.STALE_SEASONS))
+    if not stale.is_empty:
+        _build(lake, SEASON_MODELS, stale)
+        series = Scope(stale.keys.selectExpr(*SERIES))
+        store(Models(lake.within(series)), lake, list(filter(lake.has, SERIES_MODELS)), series)
+        _mark_fresh(lake)
 
 
 def rebuild_touched_seasons(lake: Lake, responses: DataFrame) -> DataFrame:
     """Merge new deliveries, refresh the marts of the seasons that they touch, and report what moved in each."""
-    if not _has_marts(lake):
-        _rebuild_seasons(lake, None)
-    before = materialize(_verdicts(lake, "before"))
+    _build_if_missing(lake)
     changes = ingest.merge_deliveries(lake, responses)
+    touched = Scope(changes.selectExpr(*SEASON))
+    before = materialize(_verdicts(lake, touched, "before"))
     rebuild_stale_seasons(lake)
 
-    pairings = aggregate(
-        union_all([before, _verdicts(lake, "after")]), PAIRING, "max(before) AS before", "max(after) AS after"
-    )
+    both = union_all([before, _verdicts(lake, touched, "after")])
     movement = aggregate(
-        pairings,
+        aggregate(both, PAIRING, "max(before) AS before", "max(after) AS after"),
         SEASON,
         "count(before) AS pairings_before",
         "count(after) AS pairings_after",
         "count_if(before != after) AS verdicts_changed",
     )
     sizes = count_per_key(
-        SEASON, loads_changed=changes, race_pairs=lake.read("mart_race_h2h"), pace_laps=lake.read("mart_lap_pace")
+        SEASON,
+        loads_changed=changes,
+        race_pairs=lake.read_partitions("mart_race_h2h", touched),
+        pace_laps=lake.read_partitions("mart_lap_pace", touched),
     )
     return sizes.where("loads_changed > 0").join(movement, SEASON, "left").fillna(0)
 
 
-def _has_marts(lake: Lake) -> bool:
-    return all(map(lake.has, (*RACE_MARTS, *SUMMARY_MARTS)))
+def _build(lake: Lake, names: Sequence[str], scope: Scope | None = None) -> Models:
+    """Store these models from the raw tables, unpacking each feed once."""
+    models = Models(lake.within(scope)).keep(*STAGING)
+    store(models, lake, [name for name in names if name not in SUMMARY_MARTS], scope)
+    store(models, lake, SUMMARY_MARTS, scope)
+    return models
+
+
+def _build_if_missing(lake: Lake) -> None:
+    if not all(map(lake.has, SEASON_MODELS)):
+        _build(lake, SEASON_MODELS)
+        _mark_fresh(lake)
 
 
-def _rebuild_seasons(lake: Lake, seasons: Scope | None) -> None:
-    models = Models(lake.within(seasons)).keep(*STAGING)
-    for names in ((*RACE_MARTS, "dim_races"), SUMMARY_MARTS):
-        store(models, lake, names, seasons)
+def _mark_fresh(lake: Lake, scope: Scope | None = None) -> None:
+    if lake.has(ingest.STALE_SEASONS):
+        lake.replace(ingest.STALE_SEASONS, lake.read(ingest.STALE_SEASONS).limit(0), scope)
 
 
-def _verdicts(lake: Lake, name: str) -> DataFrame:
-    return lake.read("mart_season_summary").selectExpr(*PAIRING, f"struct({', '.join(VERDICTS)}) AS {name}")
+def _verdicts(lake: Lake, seasons: Scope, name: str) -> DataFrame:
+    scorecards = lake.read_partitions("mart_season_summary", seasons)
+    return scorecards.selectExpr(*PAIRING, f"struct({', '.join(VERDICTS)}) AS {name}")
 
 
 def _summary(models: Models, failures: DataFrame) -> DataFrame:

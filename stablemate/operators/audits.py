@@ -77,15 +77,17 @@ def unmapped_statuses(results: DataFrame, sprint_results: DataFrame, statuses: D
         for rows, is_sprint in ((results, False), (sprint_results, True))
     )
     counts = aggregate(
-        entries.where("status IS NOT NULL").join(statuses, "status", "left_anti"),
+        entries.where("status IS NOT NULL"),
         ["status"],
         "count_if(NOT is_sprint) AS race_entries",
         "count_if(is_sprint) AS sprint_entries",
         "count(DISTINCT series_id) AS series_count",
     )
+    mapped = statuses.selectExpr("status", "true AS is_mapped")
+    unmapped = counts.join(mapped, "status", "left").where("is_mapped IS NULL").drop("is_mapped")
     folded = f"translate(trim(status), '{ascii_uppercase}', '{ascii_lowercase}') AS folded"
     spellings = aggregate(statuses.selectExpr("status", folded), ["folded"], "min(status) AS near_match")
-    return counts.selectExpr("*", folded).join(spellings, "folded", "left").drop("folded")
+    return unmapped.selectExpr("*", folded).join(spellings, "folded", "left").drop("folded")
 
 
 def standings_reconciliation(standings: DataFrame, results: DataFrame, sprint_results: DataFrame) -> DataFrame:

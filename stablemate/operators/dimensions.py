@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from stablemate.joins import lookup
 from stablemate.keys import RACE, SERIES
 
 FINISHED = "finished"
@@ -32,7 +33,7 @@ def with_labels(rows: DataFrame, races: DataFrame) -> DataFrame:
     The calendar grows with the number of series, so no broadcast is forced. Spark drops the join
     from plans that use neither column.
     """
-    return rows.join(races.selectExpr(*RACE, *LABELS), RACE, "left")
+    return lookup(rows, races.selectExpr(*RACE, *LABELS), RACE, "left")
 
 
 def with_dnf_category(results: DataFrame, statuses: DataFrame) -> DataFrame:

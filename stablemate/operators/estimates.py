@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from stablemate.joins import lookup
 from stablemate.keys import RACE
 from stablemate.operators.relational import aggregate
 
@@ -19,7 +20,7 @@ def circuit_pace(laps: DataFrame, schedule: DataFrame) -> DataFrame:
     circuits = schedule.where("circuit_id IS NOT NULL").selectExpr(*RACE, "circuit_id")
     shares = ", ".join(f"{share}D" for share in QUANTILES.values())
     sketched = aggregate(
-        laps.where("lap_time_s IS NOT NULL").join(circuits, RACE),
+        lookup(laps.where("lap_time_s IS NOT NULL"), circuits, RACE),
         ["circuit_id", "season"],
         "count(*) AS laps",
         f"percentile_approx(lap_time_s, array({shares}), {QUANTILE_ACCURACY}) AS times",

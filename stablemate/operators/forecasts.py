@@ -11,9 +11,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from stablemate.joins import join_null_safe
 from stablemate.keys import IDS, RACE, SERIES, START, TEAM_RACE
 from stablemate.operators.dimensions import FINISHED, with_dnf_category
-from stablemate.operators.relational import aggregate, join_null_safe, over
+from stablemate.operators.relational import aggregate, over
 from stablemate.operators.teammates import per_driver
 from stablemate.sources.scratch import materialize
 

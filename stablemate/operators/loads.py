@@ -21,8 +21,8 @@ ENTRY_ORDER = ("_source_file", "_place")
 USABLE_AT = "if(entries > 0, _ingested_at, NULL)"
 
 # The rows of one load are spread over up to 65,536 tasks.
-SALT = "hash(_source_file) & 65535"
-USED_SALTS = f"collect_set({SALT}) AS _salts"
+SALT = "hash(_ingested_at, _source_file) & 65535"
+USED_SALTS = f"collect_set({SALT}) FILTER (WHERE entries > 0) AS _salts"
 
 
 def all_feeds(read: Callable[[str], DataFrame], feeds: Sequence[str] = FEEDS) -> DataFrame:
@@ -42,8 +42,7 @@ def count_entries(raw: DataFrame) -> DataFrame:
 
 def usable_loads(raw: DataFrame) -> DataFrame:
     """Every load with a usable row, current or replaced, in the form that :func:`rows_of` takes."""
-    loads = aggregate(count_entries(raw), [*RACE, "_ingested_at"], "any(entries > 0) AS usable", USED_SALTS)
-    return loads.where("usable").drop("usable")
+    return aggregate(count_entries(raw), [*RACE, "_ingested_at"], USED_SALTS).where("array_size(_salts) > 0")
 
 
 def current_loads(raw: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -60,8 +59,8 @@ def current_rows(raw: DataFrame, keys: Sequence[str] = RACE) -> DataFrame:
 def rows_of(raw: DataFrame, loads: DataFrame, keys: Sequence[str] = RACE) -> DataFrame:
     """The rows of the given loads, with the loads' other columns.
 
-    Rows are salted by their source file, and each load lists just the salts it uses. An ordinary race
-    thus costs one join row, while the payloads of a huge one spread over the cluster to be parsed.
+    Rows are salted by their source file, and each load lists just the salts of its usable rows. An ordinary
+    race thus costs one join row, while the payloads of a huge one spread over the cluster to be parsed.
     """
     wanted = loads.selectExpr("*", "explode(_salts) AS _salt").drop("_salts").hint("shuffle_hash")
     return raw.selectExpr("*", f"{SALT} AS _salt").join(wanted, [*keys, "_ingested_at", "_salt"]).drop("_salt")

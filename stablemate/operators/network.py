@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stablemate.functions.sides import for_both
+from stablemate.joins import lookup
 from stablemate.keys import IDS
 from stablemate.operators.relational import aggregate
 from stablemate.operators.teammates import per_driver
@@ -25,7 +26,7 @@ def teammate_groups(results: DataFrame, race_h2h: DataFrame) -> DataFrame:
         aggregate(sightings, ["driver_id"], "min(group_id) AS group_id", "sum(teammates) AS teammates")
     )
     sizes = aggregate(drivers, ["group_id"], "count(*) AS group_size")
-    return drivers.join(sizes, "group_id").selectExpr("driver_id", "group_id", "group_size", "teammates")
+    return lookup(drivers, sizes, ["group_id"]).selectExpr("driver_id", "group_id", "group_size", "teammates")
 
 
 def component_stars(edges: DataFrame) -> DataFrame:
@@ -47,12 +48,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that node's least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    return lookup(edges, onward, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node linked to its least neighbour only, and hand its other lower neighbours to that one."""
-    rewired = edges.join(_least_neighbours(edges), "high")
+    rewired = lookup(edges, _least_neighbours(edges), ["high"])
     return rewired.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
@@ -77,7 +78,7 @@ def ratings(qualifying_h2h: DataFrame, passes: int = RATING_PASSES) -> DataFrame
         if done % PASSES_PER_CHECKPOINT == 0:
             drivers = materialize(drivers)
         rated_pairs = aggregate(
-            ends.join(drivers.selectExpr("driver_id", "strength").hint("shuffle_hash"), "driver_id"),
+            lookup(ends, drivers.hint("shuffle_hash"), ["driver_id"]),
             pairs.columns,
             *for_both(strength="max(if(driver_id = driver_{n}_id, strength, NULL))"),
         )

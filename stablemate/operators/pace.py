@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stablemate.functions.exact import rounded_ratio, to_millis, to_seconds
+from stablemate.joins import lookup
 from stablemate.keys import RACE, START
 from stablemate.operators.dimensions import LABELS, with_labels
 from stablemate.operators.relational import WHOLE_GROUP, aggregate, exact_median, over
@@ -26,7 +27,7 @@ def clean_laps(laps: DataFrame, starts: DataFrame, slow_lap_factor: float = SLOW
     timed = laps.where("lap_time_s IS NOT NULL").selectExpr(*START, "lap_number", "lap_time_s", "position")
     lap_ms = to_millis("lap_time_s")
     field = timed.join(starts.hint("shuffle_hash"), START, "left_semi").selectExpr(*RACE, f"{lap_ms} AS lap_ms")
-    starts = starts.join(exact_median(field, RACE, "lap_ms", "median_ms"), RACE)
+    starts = lookup(starts, exact_median(field, RACE, "lap_ms", "median_ms"), RACE)
     judged = timed.join(starts.hint("shuffle_hash"), START)
     return judged.where(f"{lap_ms} <= {slow_lap_factor} * median_ms").drop("median_ms")
 

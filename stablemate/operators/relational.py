@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stablemate.joins import join_null_safe
 from stablemate.sources.scratch import materialize
 
 # Window frames.
@@ -35,15 +36,6 @@ def count_per_key(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
     return aggregate(marked, keys, *(f"count({name}) AS {name}" for name in tables))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys in which null is a value like any other."""
-
-    def packed(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(f"struct({', '.join(keys)}) AS _key", "*").drop(*keys)
-
-    return packed(left).join(packed(right), "_key", how).selectExpr("_key.*", "*").drop("_key")
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[tuple[str | int, ...]], *columns: str) -> DataFrame:
     """A table of names and numbers declared in code, planned as a constant."""
     return spark.sql("VALUES " + ", ".join(f"({', '.join(map(repr, row))})" for row in rows)).toDF(*columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from stablemate.functions.exact import exact, rounded_ratio
 from stablemate.functions.sides import for_both
+from stablemate.joins import lookup
 from stablemate.keys import DUEL, PAIRING, RACE, SEASON, START
 from stablemate.operators import tallies
 from stablemate.operators.dimensions import FINISHED, with_dnf_category
@@ -53,12 +54,8 @@ def points_lost(results: DataFrame, laps: DataFrame, statuses: DataFrame) -> Dat
         [*RACE, "running_position"],
         "max(points) AS payout",
     )
-    retirements = (
-        with_dnf_category(results, statuses)
-        .where(f"driver_id IS NOT NULL AND {RETIRED}")
-        .join(last_seen, START, "left")
-        .join(payouts, [*RACE, "running_position"], "left")
-    )
+    retirements = with_dnf_category(results, statuses).where(f"driver_id IS NOT NULL AND {RETIRED}")
+    retirements = lookup(retirements.join(last_seen, START, "left"), payouts, [*RACE, "running_position"], "left")
     lost = f"greatest({exact('coalesce(payout, 0)')} - {exact('coalesce(points, 0)')}, 0)"
     return retirements.selectExpr(
         *START,

@@ -5,25 +5,22 @@ from pyspark.sql import functions as F
 
 from stablemate.functions.payloads import framed_value, parse_framed
 from stablemate.functions.values import decimal_number, epoch_seconds, whole_number
+from stablemate.joins import lookup
 from stablemate.keys import CAR, SEASON, SESSION_RECORD
 from stablemate.operators.pace import SLOW_LAP_FACTOR
 from stablemate.operators.relational import aggregate, exact_median, newest_per_key, number_rows
 from stablemate.sources import schemas
 from stablemate.sources.scratch import materialize
 
+IS_RACE = "session_name = 'Race'"
 RECORD_TYPES = ("lap", "stint", "pit")
 WINDOW_MINUTES = 5
 
 
-def race_sessions(sessions: DataFrame) -> DataFrame:
-    """The sessions named exactly ``Race``, each once."""
-    return sessions.where("session_name = 'Race'").drop("session_name").distinct()
-
-
 def numbered_races(sessions: DataFrame) -> DataFrame:
     """Race sessions with a ``derived_round``: their place in the season by start time."""
     order = [F.asc_nulls_last("date_start"), F.asc("session_key")]
-    return number_rows(race_sessions(sessions), SEASON, order, "derived_round")
+    return number_rows(sessions.where(IS_RACE).drop("session_name").distinct(), SEASON, order, "derived_round")
 
 
 def bridge(sessions: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -32,7 +29,7 @@ def bridge(sessions: DataFrame, schedule: DataFrame) -> DataFrame:
     planned = aggregate(schedule.selectExpr("*", "string(race_date) AS day"), occasion, "min(round) AS round")
     held = numbered_races(sessions).selectExpr("*", "left(date_start, 10) AS day")
     outcome = "CASE WHEN round IS NULL THEN 'unmatched' WHEN round = derived_round THEN 'agrees' ELSE 'differs' END"
-    return held.join(planned, occasion, "left").selectExpr(
+    return lookup(held, planned, occasion, "left").selectExpr(
         "session_key", *SEASON, "derived_round", "round", f"{outcome} AS outcome"
     )
 
@@ -45,7 +42,7 @@ def current_records(records: DataFrame) -> DataFrame:
 def race_records(records: DataFrame, sessions: DataFrame) -> DataFrame:
     """The current lap, stint and pit records of race sessions."""
     known = records.where(F.col("record_type").isin(*RECORD_TYPES))
-    return current_records(known.join(sessions.where("session_name = 'Race'"), "session_key", "left_semi"))
+    return current_records(lookup(known, sessions.where(IS_RACE), ["session_key"], "left_semi"))
 
 
 def stint_degradation(records: DataFrame) -> DataFrame:
@@ -62,7 +59,7 @@ def stint_degradation(records: DataFrame) -> DataFrame:
 
     stint = [*CAR, "stint_number", "compound", "lap_start", "lap_end"]
     stints = typed.where("record_type = 'stint'").withColumnRenamed("record_number", "stint_number").selectExpr(*stint)
-    stints = stints.join(exact_median(laps, ["session_key"], "nanos", "median"), "session_key", "left")
+    stints = lookup(stints, exact_median(laps, ["session_key"], "nanos", "median"), ["session_key"], "left")
 
     same_car = " AND ".join(f"stints.{column} = laps.{column}" for column in CAR)
     is_clean_lap = f"{same_car} AND lap BETWEEN lap_start AND lap_end AND nanos <= {SLOW_LAP_FACTOR} * median"

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stablemate.functions.payloads import as_json
 from stablemate.jobs import narratives
+from stablemate.joins import join_null_safe
 from stablemate.keys import PAIRING
 from stablemate.operators import recaps
-from stablemate.operators.relational import join_null_safe
 from stablemate.plans.models import RECAP_MART
 from stablemate.plans.reports import Reports
 from stablemate.queries import AS_OF
@@ -49,9 +49,9 @@ def narrative_prompts(spark: SparkSession, data_dir: str, current_year: int = AS
 def narrative_model_text(spark: SparkSession, data_dir: str, writer: Writer | None = None) -> DataFrame:
     """A fresh recap for every pairing, written in bulk on the executors.
 
-    A language model is plugged in as ``writer`` or named by the setting ``spark.stablemate.writer``. None
-    ships with the library, so without one the text comes from the rule-based ``FactSheetWriter``, and
-    ``model_id`` says so.
+    The model is given as ``writer`` or named by the setting ``spark.stablemate.writer``, for instance as
+    ``stablemate.writers:ChatWriter``. With neither, the text comes from the rule-based ``FactSheetWriter``,
+    which is no language model, and ``model_id`` says so.
     """
     writer = writer or load_writer(spark.conf.get(WRITER_SETTING, "stablemate.writers:FactSheetWriter"))
     return materialize(recaps.write_recaps(narrative_prompts(spark, data_dir), writer))

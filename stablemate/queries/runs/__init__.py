@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stablemate.jobs import publish, refresh, warehouse
+from stablemate.jobs import publish, warehouse
+from stablemate.jobs.refresh import Refresh
 from stablemate.plans.models import STAGING
 from stablemate.plans.reports import Reports
 from stablemate.queries import AS_OF
@@ -31,7 +32,7 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_refresh(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Take each series' current race from landed answers to published marts, with placeholder recaps."""
     lake, serving = Lake.temporary(spark, data_dir), Lake.temporary(spark)
-    return refresh.scheduled_refresh(lake, serving, lake.read("api_responses"), today, StandInWriter())
+    return Refresh(lake, serving, today, StandInWriter()).scheduled(lake.read("api_responses"))
 
 
 def backfill_refresh(
@@ -40,4 +41,4 @@ def backfill_refresh(
     """Take a range of races from landed answers to published marts, with placeholder recaps."""
     lake, serving = Lake.temporary(spark, data_dir), Lake.temporary(spark)
     responses = lake.read("api_responses")
-    return refresh.backfill_refresh(lake, serving, responses, season, first_round, last_round, AS_OF, StandInWriter())
+    return Refresh(lake, serving, AS_OF, StandInWriter()).backfill(responses, season, first_round, last_round)

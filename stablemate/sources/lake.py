@@ -5,13 +5,13 @@ import threading
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stablemate.sources import files, scratch
-from stablemate.sources.layout import Scope, partition_columns, series_filter, with_blocks, without_blocks
+from stablemate.sources.layout import Scope, partition_columns, series_filter, with_blocks, without_blocks, writer_for
 from stablemate.sources.schemas import TABLES
-from stablemate.sources.tables import Folder, Tables
+from stablemate.sources.tables import Folder, Tables, empty_table
 
 
 class Lake:
@@ -22,7 +22,8 @@ class Lake:
 
     Two marker files per table make restarts safe. ``<table>/_schema.json`` is written last, so a table
     without it is unfinished. ``_journal/<table>`` names staged partitions while they are being swapped
-    in, so that an interrupted swap can be completed before the table is next used.
+    in, so that an interrupted swap can be completed before the table is next used. A run removes only what
+    it staged itself, so one that was stopped leaves a folder under ``_staged``.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None, read_only: bool = False):
@@ -67,25 +68,26 @@ class Lake:
         """Make these rows the whole table."""
         self._claim(name)
         rows = with_blocks(rows)
-        _writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(name))
+        writer_for(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(name))
         files.write_text(self.spark, self._schema_file(name), rows.schema.json())
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows. A retry may add them again, so this is for tables in which repeated rows count once."""
         self._require_writable()
         if self.has(name):
-            _writer(with_blocks(rows)).mode("append").parquet(self._folder(name))
+            writer_for(with_blocks(rows)).mode("append").parquet(self._folder(name))
         else:
             self.write(name, rows)
 
-    def replace(self, name: str, rows: DataFrame, scope: Scope) -> None:
-        """Put ``rows`` in place of the table's rows in ``scope``, rewriting only the partitions concerned.
+    def replace(self, name: str, rows: DataFrame, scope: Scope | None) -> None:
+        """Put ``rows`` in place of what :meth:`read` gives for ``scope``, rewriting only the partitions concerned.
 
         All ``rows`` must lie in the scope. A key of the scope that has no new rows loses its old ones.
         """
         self._require_writable()
-        stored = self._scan(name)
-        if stored is None:
+        if scope is None or not scope.applies_to(rows):
+            self.write(name, rows)
+        elif (stored := self._scan(name)) is None:
             self.write(name, scope.outside(self._initial(name)).unionByName(rows) if name in TABLES else rows)
         elif not scope.is_empty:
             stored = stored.where(scope.partition_filter)
@@ -108,7 +110,7 @@ class Lake:
         file_system.delete(location, True)
 
     def _swap_in(self, name: str, staged: DataFrame) -> None:
-        _writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder(name))
+        writer_for(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder(name))
         files.write_text(self.spark, self._journal_file(name), "")
 
     def _scan(self, name: str) -> DataFrame | None:
@@ -125,9 +127,7 @@ class Lake:
     def _initial(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise FileNotFoundError(f"{name} has not been built in {self.root}")
-        if self._seed:
-            return self._seed.read(name)
-        return self.spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{TABLES[name]}>>))").limit(0)
+        return self._seed.read(name) if self._seed else empty_table(self.spark, TABLES[name])
 
     def _claim(self, name: str) -> None:
         """Open a table's journal, refusing a folder that something else has put there."""
@@ -165,15 +165,3 @@ class _ScopedTables:
 
     def read(self, name: str) -> DataFrame:
         return self.lake.read(name, self.scope)
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """Lay rows out in well-sized files, sorted so that a reader of one series or team can skip the rest.
-
-    Rebalancing lets Spark merge small partitions and split a hot one over many tasks.
-    """
-    names = list(partition_columns(rows.columns))
-    if not names:
-        return rows.write
-    order = [column for column in ("series_id", "constructor_id", "session_key") if column in rows.columns]
-    return rows.hint("rebalance", *names).sortWithinPartitions(*names, *order).write.partitionBy(*names)

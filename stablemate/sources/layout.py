@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from stablemate.joins import lookup
 
 SERIES_PER_BLOCK = 4096
 SESSIONS_PER_BLOCK = 1048576
@@ -16,6 +18,10 @@ PARTITION_COLUMNS = {
     "session_block": ("session_key", f"session_key DIV {SESSIONS_PER_BLOCK}"),
 }
 
+# Within a partition, rows are dealt into lanes and sorted by as many of these columns as they have.
+FILE_ORDER = ("series_id", "constructor_id", "_source_file", "page_offset", "session_key", "driver_number")
+LANES = 4
+
 
 def partition_columns(columns: Sequence[str]) -> dict[str, str]:
     """Names and expressions of the partition columns of a table with these columns."""
@@ -39,6 +45,22 @@ def series_filter(series_id: int) -> str:
     return f"series_id = {series_id:d} AND series_block = {series_id:d} DIV {SERIES_PER_BLOCK}"
 
 
+def writer_for(rows: DataFrame) -> DataFrameWriter:
+    """Lay rows out in well-sized files, sorted so that a reader of one series or team can skip the rest.
+
+    Rebalancing lets Spark merge small partitions into one task and cut a large one into as many as it needs.
+    The lanes give a partition several tasks even before it is large enough for that.
+    """
+    columns = rows.columns
+    names = list(partition_columns(columns))
+    if not names:
+        return rows.write
+    order = [column for column in FILE_ORDER if column in columns]
+    lanes = rows.selectExpr("*", f"pmod(xxhash64({', '.join(order or names)}), {LANES}) AS _lane")
+    balanced = lanes.hint("rebalance", *names, "_lane").drop("_lane")
+    return balanced.sortWithinPartitions(*names, *order).write.partitionBy(*names)
+
+
 class Scope:
     """The part of the data that a job works on: some series, seasons, races, pairings or sessions.
 
@@ -55,10 +77,10 @@ class Scope:
         return set(self.columns) <= set(rows.columns)
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.keys, self.columns, "left_semi").selectExpr(*rows.columns)
+        return lookup(rows, self.keys, self.columns, "left_semi").selectExpr(*rows.columns)
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.keys, self.columns, "left_anti").selectExpr(*rows.columns)
+        return lookup(rows, self.keys, self.columns, "left_anti").selectExpr(*rows.columns)
 
     @property
     def is_empty(self) -> bool:

@@ -37,6 +37,11 @@ class Folder:
         return rows
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the planner knows to be empty, and so drops from plans."""
+    return spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
+
+
 def read_files(spark: SparkSession, table: str, path: str, file_format: str = "parquet") -> DataFrame:
     """Read Parquet, ORC or JSON Lines files that have the columns of a source table."""
     return spark.read.schema(TABLES[table]).format(file_format).option("mode", "FAILFAST").load(path)

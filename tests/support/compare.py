@@ -13,12 +13,12 @@ from stablemate.sources.schemas import TABLES
 STATEMENTS = plain_sql.load(plain_sql.LIBRARY)
 
 
-def sql_result(name: str, data_dir: str, statements: Mapping[str, str] = STATEMENTS, **tables: DataFrame) -> pa.Table:
+def sql_result(name: str, data_dir: str, statements: Mapping[str, str] = STATEMENTS, **tables: pa.Table) -> pa.Table:
     """A statement's result over a folder of source tables, some of which may be swapped for others."""
     with duckdb.connect() as database:
         for table in TABLES:
             if table in tables:
-                database.register(table, tables[table].toArrow())
+                database.register(table, tables[table])
             else:
                 database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(database.sql(plain_sql.standalone(name, statements)))

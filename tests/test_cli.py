@@ -22,10 +22,10 @@ def folders(tables, tmp_path):
 
 
 def test_a_refresh_from_json_files_can_be_read_back_by_selection(spark, folders, capsys):
-    writer = "stablemate.writers:FactSheetWriter"
+    options = "--format json --today 2026-03-09 --writer stablemate.writers:FactSheetWriter --with-reports"
 
-    assert cli.main(["refresh", *folders, "--format", "json", "--today", "2026-03-09", "--writer", writer]) == 0
-    assert cli.main(["show", folders[2], "mart_season_narrative", "--series", "7", "--pairing", "ZED", "ANN"]) == 0
+    assert cli.main(["refresh", *folders, *options.split()]) == 0
+    assert cli.main(["show", folders[2], "narrative_card", "--series", "7", "--pairing", "ZED", "ANN"]) == 0
 
     assert "ZED ahead by 1 to 0" in capsys.readouterr().out
 

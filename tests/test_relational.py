@@ -4,6 +4,7 @@ import statistics
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stablemate import joins
 from stablemate.operators import relational
 from tests.support.compare import assert_same, rows
 from tests.support.plans import NO_COALESCING, configured, largest_task_share
@@ -33,6 +34,22 @@ def test_null_safe_join_matches_null_keys_and_keeps_both_sides_keys(spark):
     left = spark.createDataFrame([(1, None, "both"), (2, "x", "left")], "a INT, b STRING, l STRING")
     right = spark.createDataFrame([(1, None, "both"), (None, None, "right")], "a INT, b STRING, r STRING")
 
-    joined = relational.join_null_safe(left, right, ["a", "b"], "full")
+    joined = joins.join_null_safe(left, right, ["a", "b"], "full")
 
     assert rows(joined) == [(1, None, "both", "both"), (2, "x", "left", None), (None, None, None, "right")]
+
+
+def test_a_lookup_keeps_a_hot_key_spread_where_a_plain_join_gathers_it(spark):
+    facts = spark.range(40000, numPartitions=8).selectExpr("if(id % 10 = 0, id % 997, 0) AS race", "id")
+    per_race = relational.aggregate(facts, ["race"], "count(*) AS size")
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+
+    with configured(spark, small_scale):
+        assert largest_task_share(facts.join(per_race, "race").where("size + id > 0")) > 0.8
+        assert largest_task_share(joins.lookup(facts, per_race, ["race"]).where("size + id > 0")) < 0.2
+    assert_same(joins.lookup(facts, per_race, ["race"]), facts.join(per_race, "race"))

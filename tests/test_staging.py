@@ -18,6 +18,7 @@ def test_unusable_rows_neither_replace_nor_join_a_load(tables, models_of):
     other = json.dumps([finished("b_ann")])
     tables.load("results", 1, [finished("a_zed")], at=1)
     tables.load("results", 1, other[:-1], at=1, part="cut")
+    tables.load("results", 1, other.replace('"Constructor": {', '"Constructor": {]'), at=1, part="garbled")
     for later, payload in enumerate([None, "[]", other[:-1], other[1:-1], f"{other}]"], start=2):
         tables.load("results", 1, payload, at=later)
 

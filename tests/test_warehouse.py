@@ -2,7 +2,7 @@ import pytest
 
 from stablemate.jobs import ingest, warehouse
 from stablemate.plans.models import RACE_MARTS, SUMMARY_MARTS
-from stablemate.sources.schemas import FEEDS, raw_table
+from tests.support.by_hand import HandLoader
 from tests.support.compare import assert_same, only, rows, sql_result
 from tests.support.feeds import finished, qualified
 from tests.support.season import worked_season
@@ -62,7 +62,9 @@ def test_refreshing_touched_seasons_equals_a_full_rebuild(lake_of, unruly_dir):
 
     report = warehouse.rebuild_touched_seasons(lake, lake.read("api_responses"))
 
-    merged = {raw_table(feed): lake.read(raw_table(feed)) for feed in FEEDS}
+    loader = HandLoader(unruly_dir)
+    loader.load_everything()
+    merged = loader.raw_tables()
     marts = {name: sql_result(name, unruly_dir, **merged) for name in (*RACE_MARTS, *SUMMARY_MARTS)}
     for name, expected in marts.items():
         assert_same(lake.read(name), expected)
