@@ -44,7 +44,7 @@ def feed_coverage(race_feeds: DataFrame, schedule: DataFrame, today: date) -> Da
 
 
 def result_corrections(raw_results: DataFrame) -> DataFrame:
-    """The drivers whom a race's newest result load ``added``, ``removed`` or ``changed`` against the one before."""
+    """Whom a race's newest result load ``added``, ``removed`` or ``changed`` against the one before."""
     newest_first = over(RACE, f"_ingested_at DESC {WHOLE_GROUP}")
     history = loads.usable_loads(raw_results).selectExpr(
         "*",
@@ -83,6 +83,7 @@ def unmapped_statuses(results: DataFrame, sprint_results: DataFrame, statuses: D
         "count_if(is_sprint) AS sprint_entries",
         "count(DISTINCT series_id) AS series_count",
     )
+    # An anti join would be pushed below the count, where most rows have one status.
     mapped = statuses.selectExpr("status", "true AS is_mapped")
     unmapped = counts.join(mapped, "status", "left").where("is_mapped IS NULL").drop("is_mapped")
     folded = f"translate(trim(status), '{ascii_uppercase}', '{ascii_lowercase}') AS folded"

@@ -19,7 +19,7 @@ ENTRANT = ["driver_code", "constructor_id", "constructor_name"]
 
 
 def clean_laps(laps: DataFrame, starts: DataFrame, slow_lap_factor: float = SLOW_LAP_FACTOR) -> DataFrame:
-    """Timed laps of the drivers in ``starts``, up to a multiple of the whole field's median.
+    """Timed laps of everyone in ``starts``, up to a multiple of the whole field's median.
 
     ``starts`` has one row per race and driver, and its other columns are added to the laps. The median
     is attached to it and not to the laps, so that laps are never shuffled by race alone.

@@ -7,7 +7,7 @@ WITH records AS (
     WHERE record_type = 'lap'
     QUALIFY duration <= 1.5 * median(duration) OVER (PARTITION BY session_key)
 ), clean AS (
-    SELECT * FROM laps
+    SELECT *, record_number::HUGEINT AS x, (duration * 1000000000)::HUGEINT AS y FROM laps
     ANTI JOIN (SELECT * FROM records WHERE record_type = 'pit') USING (session_key, driver_number, record_number)
     WHERE leaves_pit IS DISTINCT FROM 'true'
 ), stints AS (
@@ -17,8 +17,9 @@ WITH records AS (
     FROM records
     WHERE record_type = 'stint'
 )
-SELECT s.*, count(duration) AS clean_laps, avg(duration) AS mean_lap_s,
-    CASE WHEN count(duration) > 1 THEN regr_slope(duration, record_number) END AS seconds_per_lap
+SELECT s.*, count(y) AS clean_laps, sum(y) / (1e9 * count(y)) AS mean_lap_s,
+    (count(y) * sum(x * y) - sum(x) * sum(y)) / (1e9 * nullif(count(y) * sum(x * x) - sum(x) * sum(x), 0))
+        AS seconds_per_lap
 FROM stints s
 LEFT JOIN clean c
     ON c.session_key = s.session_key AND c.driver_number = s.driver_number AND record_number BETWEEN lap_start AND lap_end

@@ -7,7 +7,7 @@ Every JSON leaf is declared as text, because feeds send numbers both quoted and
 FEEDS = ("qualifying", "results", "sprint_results", "driver_standings", "laps", "pit_stops", "schedule")
 RACE_FEEDS = tuple(feed for feed in FEEDS if feed != "schedule")
 
-# A calendar belongs to a whole season and is filed under this round number.
+# Where a calendar is filed, as it belongs to a whole season.
 SCHEDULE_ROUND = 0
 
 

@@ -25,7 +25,7 @@ def follow_race_scores(raw_results: DataFrame, lake: Lake, interval: str | None
 
 
 def follow_lap_pace(raw_laps: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep ``live_lap_pace`` at the clean laps of the drivers in the lake's ``raw_results``.
+    """Keep ``live_lap_pace`` at the clean laps of everyone in the lake's ``raw_results``.
 
     Any arrival can move its race's median, so all laps of a touched race are judged again.
     """
