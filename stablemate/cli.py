@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in (*arguments.split(), "--rows", "--report"):
             subparser.add_argument(argument, **ARGUMENTS[argument])
 
-    refresh_options = "--seed --format --today --writer --with-reports"
+    refresh_options = "--seed --format --today --writer --writer-tasks --with-reports"
     add("refresh", _refresh, f"lake landing serving {refresh_options}")
     add("backfill", _backfill, f"lake landing serving season first_round last_round {refresh_options}")
     add("ingest", _ingest, "lake landing season first_round last_round --seed --format")
@@ -186,7 +186,8 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
 
 def _refresher(spark: SparkSession, options: argparse.Namespace) -> Refresh:
     datasets = publish.DATASETS if options.with_reports else MARTS
-    return Refresh(_lake(spark, options), Lake(spark, options.serving), _today(options), options.writer, datasets)
+    serving = Lake(spark, options.serving)
+    return Refresh(_lake(spark, options), serving, _today(options), options.writer, options.writer_tasks, datasets)
 
 
 def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

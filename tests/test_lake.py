@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from stablemate.sources import scratch
+from stablemate.sources import files, scratch
 from stablemate.sources.lake import Lake
 from stablemate.sources.layout import Scope
 from tests.support.compare import rows
@@ -94,6 +94,13 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_held_rows_are_removed_after_their_block(spark):
+    with scratch.held(spark, spark.range(3)) as numbers:
+        assert numbers.count() == 3
+        written = numbers.inputFiles()
+    assert not any(files.exists(spark, path) for path in written)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -118,3 +118,17 @@ def test_session_pace_ends_like_a_batch_run_whatever_the_borders(spark, unruly_d
         land(batch)
 
     assert_same(lake.read(live_tables.SESSION_PACE), sessions.windowed_pace(sessions.current_records(records)))
+
+
+def test_with_an_interval_the_stream_waits_for_files(spark, tables, lake_of, tmp_path):
+    lake = lake_of()
+    query = live_tables.follow_race_scores(stream_files(spark, "raw_results", str(tmp_path)), lake, "1 second")
+    try:
+        tables.load("results", 1, [finished("a_zed"), finished("b_ann")])
+        tables.frame(spark, "raw_results").coalesce(1).write.mode("append").parquet(str(tmp_path))
+        query.processAllAvailable()
+
+        assert query.isActive
+        assert rows(lake.read(live_tables.RACE_SCORES), "total_rounds") == [(1,)]
+    finally:
+        query.stop()

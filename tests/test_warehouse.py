@@ -26,6 +26,13 @@ def test_failed_checks_are_reported_and_leave_the_tables_in_place(lake_of):
     assert all(map(lake.has, warehouse.STORED_MODELS))
 
 
+def test_an_empty_lake_builds_empty_models_that_pass(lake_of):
+    build = warehouse.build_warehouse(lake_of())
+
+    assert build.passed
+    assert rows(build.summary, "model", "row_count") == [(name, 0) for name in sorted(warehouse.MODELS)]
+
+
 def test_one_model_can_be_built_by_name(lake_of, season_dir, season):
     lake = lake_of(season_dir)
 
