@@ -1,6 +1,7 @@
 """The jobs as commands, for a scheduler or an operator. The exit status is 1 if something needs attention."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -12,9 +13,10 @@ from stablemate.jobs import ingest, lookups, narratives, publish, session_record
 from stablemate.jobs.refresh import Refresh
 from stablemate.operators.reports.selection import Selection
 from stablemate.plans.models import MARTS
+from stablemate.queries.catalog import all_queries
 from stablemate.session import build_session
 from stablemate.sources.lake import Lake
-from stablemate.sources.tables import Folder, read_files, stream_files
+from stablemate.sources.tables import read_files, stream_files
 from stablemate.streaming import live_tables, raw_tables
 from stablemate.writers import load_writer
 
@@ -31,6 +33,8 @@ ARGUMENTS = {
     "landing": {"help": "folder of landed files"},
     "serving": {"help": "folder that pages read from"},
     "csv": {"help": "file with the header status,category"},
+    "query": {"choices": all_queries(), "metavar": "query"},
+    "data": {"help": "a lake, or a folder of <table>.parquet"},
     "stream": {"choices": STREAMS},
     "dataset": {"choices": publish.DATASETS, "metavar": "dataset"},
     "season": {"type": int},
@@ -61,6 +65,9 @@ class Outcome(NamedTuple):
     ok: bool = True
 
 
+Command = Callable[[SparkSession, argparse.Namespace], Outcome]
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
@@ -154,12 +161,20 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return Outcome(publish.read_selection(Lake(spark, options.serving, read_only=True), options.dataset, selection))
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Run a ready-made query; this command's help lists them."""
+    query = all_queries()[options.query]
+    clock = {"today": _today(options), "current_year": _today(options).year}
+    taken = inspect.signature(query).parameters
+    return Outcome(query(spark, options.data, **{name: value for name, value in clock.items() if name in taken}))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stablemate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[SparkSession, argparse.Namespace], Outcome], arguments: str) -> None:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Command, arguments: str, **layout: object) -> None:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **layout)
         subparser.set_defaults(command=command)
         for argument in (*arguments.split(), "--rows", "--report"):
             subparser.add_argument(argument, **ARGUMENTS[argument])
@@ -177,11 +192,13 @@ def _parser() -> argparse.ArgumentParser:
     add("recaps", _recaps, "lake --seed --writer --writer-tasks --season --force --today")
     add("publish", _publish, "lake serving --seed")
     add("show", _show, "serving dataset --series --season --team --pairing --round")
+    listing = "\n".join(f"{name:26}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items())
+    add("query", _query, "query data --today", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     return parser
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
-    return Lake(spark, options.lake, Folder(spark, options.seed) if options.seed else None)
+    return Lake.open(spark, options.lake, options.seed)
 
 
 def _refresher(spark: SparkSession, options: argparse.Namespace) -> Refresh:

@@ -9,8 +9,9 @@ from stablemate.keys import PAIRING
 from stablemate.operators import dimensions, head_to_head, pace, season, staging
 from stablemate.operators.relational import newest_per_key
 from stablemate.session import concurrently
+from stablemate.sources.lake import open_tables
 from stablemate.sources.scratch import materialize
-from stablemate.sources.tables import Folder, Tables
+from stablemate.sources.tables import Narrowed, Tables
 
 STAGING = (
     "stg_qualifying",
@@ -52,7 +53,7 @@ class Models:
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, **only: int | None) -> Self:
         """The models over a folder of source tables, or over ``only`` one ``series_id`` or ``season`` of them."""
-        return cls(Folder(spark, data_dir, **only))
+        return cls(Narrowed(open_tables(spark, data_dir), **only))
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and a folder of source tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a folder of source tables or a lake, and returns a DataFrame.
 
 Queries never change that folder; those that run a job do so on a temporary lake. Beside most of them
 lies a ``.sql`` file that states the same result in plain SQL, which the tests compare them with.

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stablemate.jobs import ingest
 from stablemate.operators import deliveries, loading
 from stablemate.plans.models import Models
-from stablemate.sources.lake import Lake
-from stablemate.sources.tables import Folder
+from stablemate.sources.lake import Lake, open_tables
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +53,4 @@ def ingest_season(
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Folder(spark, data_dir).read("api_responses")
+    return open_tables(spark, data_dir).read("api_responses")

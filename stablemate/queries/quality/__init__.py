@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stablemate.operators import audits, checks, loads
 from stablemate.plans.models import STAGING, Models
 from stablemate.queries import AS_OF
+from stablemate.sources.lake import open_tables
 from stablemate.sources.schemas import RACE_FEEDS
-from stablemate.sources.tables import Folder
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def feed_coverage(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Da
 
 def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest reload of each race result changed, driver by driver."""
-    return audits.result_corrections(Folder(spark, data_dir).read("raw_results"))
+    return audits.result_corrections(open_tables(spark, data_dir).read("raw_results"))
 
 
 def unmapped_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

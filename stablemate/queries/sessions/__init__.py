@@ -5,29 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from stablemate.jobs.session_records import load_session_records
 from stablemate.operators import sessions
 from stablemate.plans.models import Models
-from stablemate.sources.lake import Lake
-from stablemate.sources.tables import Folder
+from stablemate.sources.lake import Lake, open_tables
 
 
 def session_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race sessions, numbered by date within their season."""
-    return sessions.numbered_races(Folder(spark, data_dir).read("raw_sessions").drop("circuit_id"))
+    return sessions.numbered_races(open_tables(spark, data_dir).read("raw_sessions").drop("circuit_id"))
 
 
 def session_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race session's official round, and where numbering by date gets it wrong."""
-    tables = Folder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return sessions.bridge(tables.read("raw_sessions"), Models(tables).stg_schedule)
 
 
 def session_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load race sessions' lap, stint and pit records into keyed tables, and return what those hold."""
-    tables = Folder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return load_session_records(Lake.temporary(spark), tables.read("raw_session_records"), tables.read("raw_sessions"))
 
 
 def stint_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tyre wear in each race stint, as seconds lost per clean lap."""
-    tables = Folder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     records = sessions.race_records(tables.read("raw_session_records"), tables.read("raw_sessions"))
     return sessions.stint_degradation(records)

@@ -33,10 +33,19 @@ class Lake:
         self._read_only = read_only
         self._recovery = threading.Lock()
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, seed_dir: str | None = None, read_only: bool = False) -> "Lake":
+        """The lake at ``root``, which remembers the last ``seed_dir`` that it was given."""
+        if seed_dir:
+            file_system, location = files.locate(spark, seed_dir)
+            files.write_text(spark, f"{root}/_seed", file_system.makeQualified(location).toString())
+        seed_dir = files.read_text(spark, f"{root}/_seed")
+        return cls(spark, root, Folder(spark, seed_dir) if seed_dir else None, read_only)
+
     @classmethod
     def temporary(cls, spark: SparkSession, data_dir: str | None = None) -> "Lake":
         """A lake in the shared scratch space, for running a job without touching the tables in ``data_dir``."""
-        return cls(spark, scratch.new_folder(spark), Folder(spark, data_dir) if data_dir else None)
+        return cls(spark, scratch.new_folder(spark), open_tables(spark, data_dir) if data_dir else None)
 
     def has(self, name: str) -> bool:
         """Whether the table has been written here."""
@@ -74,7 +83,7 @@ class Lake:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows. A retry may add them again, so this is for tables in which repeated rows count once."""
         self._require_writable()
-        if self.has(name):
+        if self._settle(name):
             writer_for(with_blocks(rows)).mode("append").parquet(self._folder(name))
         else:
             self.write(name, rows)
@@ -114,15 +123,17 @@ class Lake:
         files.write_text(self.spark, self._journal_file(name), "")
 
     def _scan(self, name: str) -> DataFrame | None:
+        schema = self._settle(name)
+        return self._parquet(name, schema) if schema else None
+
+    def _settle(self, name: str) -> StructType | None:
+        """A written table's schema, after completing any swap that was interrupted."""
         schema = self._schema(name)
-        if schema is None:
-            return None
-        if not self._read_only:
+        if schema and not self._read_only:
             with self._recovery:
-                interrupted = files.read_text(self.spark, self._journal_file(name))
-                if interrupted:
+                if interrupted := files.read_text(self.spark, self._journal_file(name)):
                     self._swap_in(name, self._parquet(interrupted, schema))
-        return self._parquet(name, schema)
+        return schema
 
     def _initial(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -130,10 +141,12 @@ class Lake:
         return self._seed.read(name) if self._seed else empty_table(self.spark, TABLES[name])
 
     def _claim(self, name: str) -> None:
-        """Open a table's journal, refusing a folder that something else has put there."""
+        """Mark a table as unfinished and open its journal, refusing a folder that something else put there."""
         self._require_writable()
-        if not files.exists(self.spark, self._journal_file(name)) and files.exists(self.spark, self._folder(name)):
-            raise FileExistsError(f"{self._folder(name)} exists and is not a table of this lake")
+        if files.exists(self.spark, self._folder(name)):
+            if not files.exists(self.spark, self._journal_file(name)):
+                raise FileExistsError(f"{self._folder(name)} exists and is not a table of this lake")
+            files.write_text(self.spark, self._schema_file(name), "")
         files.write_text(self.spark, self._journal_file(name), "")
 
     def _require_writable(self) -> None:
@@ -157,6 +170,13 @@ class Lake:
         return f"{self.root}/_journal/{name}"
 
 
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The source tables in a plain folder or in a lake, for reading."""
+    if files.exists(spark, f"{data_dir}/_journal"):
+        return Lake.open(spark, data_dir, read_only=True)
+    return Folder(spark, data_dir)
+
+
 @dataclass(frozen=True)
 class _ScopedTables:
     spark: SparkSession

@@ -18,20 +18,29 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files.
-
-    With ``series_id`` or ``season``, tables are cut down to those at the scan. No mart looks beyond its
-    own series and season, so its rows for them stay the same.
-    """
+    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files."""
 
     spark: SparkSession
     path: str
-    series_id: int | None = None
-    season: int | None = None
 
     def read(self, name: str) -> DataFrame:
-        rows = read_files(self.spark, name, f"{self.path}/{name}.parquet")
-        for column, value in (("series_id", self.series_id), ("season", self.season)):
+        return read_files(self.spark, name, f"{self.path}/{name}.parquet")
+
+
+class Narrowed:
+    """Tables cut down at the scan to one ``series_id``, one ``season`` or both.
+
+    No mart looks beyond its own series and season, so its rows for them stay the same.
+    """
+
+    def __init__(self, tables: Tables, series_id: int | None = None, season: int | None = None):
+        self.spark = tables.spark
+        self._tables = tables
+        self._wanted = {"series_id": series_id, "season": season}
+
+    def read(self, name: str) -> DataFrame:
+        rows = self._tables.read(name)
+        for column, value in self._wanted.items():
             if value is not None and column in rows.columns:
                 rows = rows.where(f"{column} = {value:d}")
         return rows

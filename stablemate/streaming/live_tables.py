@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stablemate.keys import RACE, SEASON, START
-from stablemate.operators import head_to_head, pace, sessions, staging
+from stablemate.operators import head_to_head, loads, pace, sessions, staging
 from stablemate.operators.reports import races
 from stablemate.sources.lake import Lake
 from stablemate.sources.layout import Scope
-from stablemate.streaming.batches import follow
+from stablemate.streaming.batches import Log, follow
 
 RACE_SCORES = "live_race_scores"
 LAP_PACE = "live_lap_pace"
 SESSION_PACE = "live_session_pace"
 
+RESULTS_LOG = Log("streamed_results", SEASON, loads.current_rows)
+LAPS_LOG = Log("streamed_laps", RACE, loads.current_rows)
+SESSION_LAPS_LOG = Log("streamed_session_laps", ["session_key"], sessions.current_records)
+
 
 def follow_race_scores(raw_results: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep ``live_race_scores`` at each pairing's score. A pairing found only in replaced loads vanishes."""
@@ -21,7 +25,7 @@ def follow_race_scores(raw_results: DataFrame, lake: Lake, interval: str | None
     def update(raw: DataFrame, seasons: Scope) -> None:
         lake.replace(RACE_SCORES, races.scores(head_to_head.race_outcomes(staging.results(raw))), seasons)
 
-    return follow(raw_results, lake, RACE_SCORES, SEASON, update, interval)
+    return follow(raw_results, lake, RESULTS_LOG, update, interval)
 
 
 def follow_lap_pace(raw_laps: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -34,7 +38,7 @@ def follow_lap_pace(raw_laps: DataFrame, lake: Lake, interval: str | None = None
         starts = staging.results(lake.read("raw_results", touched)).selectExpr(*START, *pace.ENTRANT)
         lake.replace(LAP_PACE, pace.clean_laps(staging.laps(raw), starts), touched)
 
-    return follow(raw_laps, lake, LAP_PACE, RACE, update, interval)
+    return follow(raw_laps, lake, LAPS_LOG, update, interval)
 
 
 def follow_session_pace(records: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -43,4 +47,4 @@ def follow_session_pace(records: DataFrame, lake: Lake, interval: str | None = N
     def update(laps: DataFrame, touched: Scope) -> None:
         lake.replace(SESSION_PACE, sessions.windowed_pace(sessions.current_records(laps)), touched)
 
-    return follow(records.where("record_type = 'lap'"), lake, SESSION_PACE, ["session_key"], update, interval)
+    return follow(records.where("record_type = 'lap'"), lake, SESSION_LAPS_LOG, update, interval)

@@ -38,3 +38,14 @@ def test_failed_races_are_listed_and_set_the_exit_status(spark, folders, tmp_pat
 
     assert rows(spark.read.parquet(report)) == [(7, 2026, [2])]
     assert rows(Lake(spark, lake).read("raw_results"), "round") == [(1,)]
+
+
+def test_queries_read_a_lake_together_with_its_remembered_seed(spark, folders, season_dir, tmp_path):
+    lake, landing, _ = folders
+    report = str(tmp_path / "report")
+
+    assert cli.main(["merge", lake, landing, "--format", "json", "--seed", season_dir]) == 0
+    assert cli.main(["query", "mart_race_h2h", lake, "--report", report]) == 0
+
+    merged = rows(spark.read.parquet(report), "round", "driver_2_finish", "driver_2_dnf_category")
+    assert merged == [(1, 2, "finished"), (2, 2, "finished"), (3, 19, "crash")]

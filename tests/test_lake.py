@@ -61,6 +61,15 @@ def test_an_interrupted_swap_loses_no_neighbouring_rows(spark, lake, notes, scop
     assert rows(Lake(spark, lake.root).read("notes")) == [STORED[0], (2026, 1, "new"), *STORED[2:]]
 
 
+def test_rows_appended_after_an_interrupted_swap_are_not_lost_to_its_completion(lake, notes, scope):
+    with stopping_at("_swap_in", "notes"):
+        lake.replace("notes", notes((2026, 1, "new")), scope((2026, 1)))
+
+    lake.append("notes", notes((2026, 3, "added")))
+
+    assert {(2026, 1, "new"), (2026, 3, "added")} <= set(rows(lake.read("notes")))
+
+
 def test_scoped_reads_prune_partitions(lake, scope):
     for narrowed in (lake.read("notes", scope((2026, 9000))), lake.read_series("notes", 9000)):
         assert rows(narrowed) == [STORED[3]]

@@ -1,4 +1,7 @@
-"""Each ``land`` adds one file and starts the stream anew, so every step also resumes from saved progress."""
+"""Each ``land`` adds one file and starts the stream anew, so every step also resumes from saved progress.
+
+Logs are compacted after every second batch here, which must not change any result.
+"""
 
 import uuid
 
@@ -8,14 +11,16 @@ import pytest
 from stablemate.operators import loads, sessions
 from stablemate.plans.models import Models
 from stablemate.sources.tables import Folder, stream_files
-from stablemate.streaming import live_tables, raw_tables
+from stablemate.streaming import batches, live_tables, raw_tables
 from tests.support.compare import assert_same, rows
 from tests.support.feeds import SourceTables, day, finished, timed
 from tests.support.stops import stopping_at
 
 
 @pytest.fixture
-def lander(spark, tables, tmp_path):
+def lander(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+
     def make(table, follow, lake):
         def land(batch=None):
             if batch or tables.rows[table]:
@@ -82,6 +87,7 @@ def test_a_corrected_load_withdraws_what_the_earlier_one_scored(tables, lake_of,
     tables.load("results", 1, [finished("a_zed", position=2, points=18)], at=400, part="a")
     land()
     assert scores() == []
+    assert rows(lake.read(live_tables.RESULTS_LOG.table), "_ingested_at") == [(day(400),)]
 
     tables.load("results", 1, [finished("c_cox", position=1)], at=400, part="b")
     tables.load("results", 1, [finished("a_zed"), finished("d_dee")], at=2)
