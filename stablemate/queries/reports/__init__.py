@@ -114,7 +114,7 @@ def pace_consistency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_time_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teammates' total time in each race over the clean laps that both completed."""
-    return Reports.over(spark, data_dir).race_time_gap
+    return Reports.over(spark, data_dir).keep("stg_laps", "stg_results", "dim_races").race_time_gap
 
 
 def pairing_rounds(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
