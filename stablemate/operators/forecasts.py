@@ -7,8 +7,8 @@ odds are ones that could have been given before the start.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from stablemate.joins import join_null_safe
@@ -18,7 +18,10 @@ from stablemate.operators.relational import aggregate, over
 from stablemate.operators.teammates import per_driver
 from stablemate.sources.scratch import materialize
 
-REGULARIZATION = 0.01
+# A model corrects the log-odds of a simple baseline. A prior of this precision holds the corrections near
+# zero until there are enough cases to support them.
+BASELINE_LOG_ODDS = "ln(baseline / (1 - baseline))"
+PRIOR_PRECISION = 30
 
 # Weights are rounded so that the order in which tasks add up gradients cannot show in the odds.
 WEIGHT_PLACES = 6
@@ -148,8 +151,14 @@ def _fit(training: DataFrame, features: Sequence[str], outcome: str, intercept:
     if not (hits and misses):
         return f"ln({hits + 1} / {misses + 1})" if intercept else "0D"
     labelled = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        training.selectExpr(*features, f"double({outcome}) AS label")
+        training.selectExpr(*features, f"double({outcome}) AS label", f"{BASELINE_LOG_ODDS} AS head_start")
     )
-    model = LogisticRegression(regParam=REGULARIZATION, fitIntercept=intercept).fit(labelled)
+    # Spark weighs the penalty against the mean loss, so it is divided by the information in the cases.
+    penalty = PRIOR_PRECISION * (hits + misses) / (hits * misses)
+    regression = GeneralizedLinearRegression(
+        family="binomial", offsetCol="head_start", regParam=penalty, fitIntercept=intercept
+    )
+    model = regression.fit(labelled)
     weights = zip([model.intercept, *model.coefficients.toArray()], ["1", *features], strict=True)
-    return " + ".join(f"{weight:.{WEIGHT_PLACES}f}D * {feature}" for weight, feature in weights)
+    corrections = (f"{weight:.{WEIGHT_PLACES}f}D * {feature}" for weight, feature in weights)
+    return " + ".join([BASELINE_LOG_ODDS, *corrections])
