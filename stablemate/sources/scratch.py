@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stablemate.sources import files
 
+# The folder that this process made for each materialized table. Only these are ever removed.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession) -> str:
     """Make a folder of our own under ``spark.checkpoint.dir``. It is removed when the application ends."""
@@ -21,24 +25,38 @@ def new_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage and tells the planner their true size."""
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession))
+    return _write_and_read(rows.sparkSession, rows)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove materialized tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            _remove(table.sparkSession, folder)
 
 
 @contextmanager
 def held(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a long-running stream leaves nothing behind."""
-    folder = new_folder(spark)
+    table = _write_and_read(spark, rows)
     try:
-        yield _write_and_read(spark, rows, folder)
+        yield table
     finally:
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        release(table)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    folder = new_folder(spark)
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[table] = folder
+    return table
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:
