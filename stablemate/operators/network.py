@@ -7,7 +7,7 @@ from stablemate.joins import lookup
 from stablemate.keys import IDS
 from stablemate.operators.relational import aggregate
 from stablemate.operators.teammates import per_driver
-from stablemate.sources.scratch import materialize
+from stablemate.sources.scratch import materialize, release
 
 RATING_PASSES = 20
 PASSES_PER_CHECKPOINT = 4
@@ -36,9 +36,12 @@ def component_stars(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). Chains shrink geometrically, the number of edges never grows, and
     neighbours are only ever reduced to their minimum, so a hub is never gathered in one task.
     """
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    stars = edges
+    while not _are_stars(stars):
+        superseded, stars = stars, materialize(_small_star(_large_star(stars)))
+        if superseded is not edges:
+            release(superseded)
+    return stars
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -73,12 +76,14 @@ def ratings(qualifying_h2h: DataFrame, passes: int = RATING_PASSES) -> DataFrame
     pairs = materialize(aggregate(duels, IDS, "count(*) AS meetings", "sum((1 - sign(gap_ms)) / 2) AS d1_score"))
     ends = pairs.selectExpr("*", "explode(array(driver_1_id, driver_2_id)) AS driver_id")
 
-    drivers = _rating_pass(pairs.selectExpr("*", *for_both(strength="1D")))
+    drivers = saved = _rating_pass(pairs.selectExpr("*", *for_both(strength="1D")))
     for done in range(1, passes):
         if done % PASSES_PER_CHECKPOINT == 0:
             drivers = materialize(drivers)
+            release(saved)
+            saved = drivers
         rated_pairs = aggregate(
-            lookup(ends, drivers.hint("shuffle_hash"), ["driver_id"]),
+            lookup(ends, drivers, ["driver_id"]),
             pairs.columns,
             *for_both(strength="max(if(driver_id = driver_{n}_id, strength, NULL))"),
         )

@@ -74,12 +74,14 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return aggregate(middle, keys, f"avg({value}) AS {name}")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, kind: str = "int"
+) -> DataFrame:
     """Number each group's rows from 1, as ``row_number`` does, without giving a group to one task.
 
     The rows are cut into sorted slices. Each slice numbers its own rows and adds the number of rows
     that their group has in earlier slices. Slice borders come from a sample, so they are fixed by
-    writing the slices once.
+    writing the slices once. ``kind`` is the numbers' type, ``int`` or ``bigint``.
     """
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
@@ -88,5 +90,5 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     )
     numbered = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
     return join_null_safe(numbered, offsets, piece, "inner").selectExpr(
-        *rows.columns, f"int(_before + _place) AS {name}"
+        *rows.columns, f"{kind}(_before + _place) AS {name}"
     )
