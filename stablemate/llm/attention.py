@@ -114,7 +114,7 @@ def fit(instances: np.ndarray, per_bag: np.ndarray, labels: np.ndarray, seed: in
     starts = offsets_of(per_bag)
     momenta, energies = [np.zeros_like(array) for array in weights], [np.zeros_like(array) for array in weights]
     for step in range(1, STEPS + 1):
-        bags = random.integers(len(labels), size=BAGS_PER_STEP)
+        bags = random.choice(len(labels), min(len(labels), BAGS_PER_STEP), replace=False)
         rows = np.repeat(starts[bags], per_bag[bags]) + places_of(per_bag[bags])
         slopes = gradients(weights, (instances[rows] - mean) / spread, per_bag[bags], labels[bags])
         slopes = slopes._replace(
