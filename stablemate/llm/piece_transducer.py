@@ -65,6 +65,7 @@ def compile_model(path: str | Path) -> "Transducer":
         _Lexicon(merges.buildable if merges else pieces, weights, np.int32([fallbacks[byte] for byte in range(256)])),
         merges,
         pa.array(surfaces, pa.large_binary()),
+        {piece_id for text, piece_id in pieces.items() if text.startswith(" ")},
         normaliser.add_dummy_prefix,
         normaliser.remove_extra_whitespaces,
     )
@@ -74,9 +75,15 @@ class Transducer:
     """A compiled model. It is read from texts to ids for encoding, and the other way round for decoding."""
 
     def __init__(
-        self, lexicon: "_Lexicon", merges: "_MergeFilter | None", surfaces: pa.Array, prefixes: bool, squeezes: bool
+        self,
+        lexicon: "_Lexicon",
+        merges: "_MergeFilter | None",
+        surfaces: pa.Array,
+        marked: set[int],
+        prefixes: bool,
+        squeezes: bool,
     ):
-        self._lexicon, self._merges, self._surfaces = lexicon, merges, surfaces
+        self._lexicon, self._merges, self._surfaces, self._marked = lexicon, merges, surfaces, marked
         self._prefixes, self._squeezes = prefixes, squeezes
 
     def normalise(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -139,19 +146,20 @@ class Transducer:
         data, offsets = utf8_of(self._surfaces.take(np.where(is_unknown, 0, ids)))
         texts = [None] * len(paths)
         for row in np.flatnonzero(is_readable):
-            start, end = offsets[bounds[row]], offsets[bounds[row + 1]]
-            while start < end and self._is_dummy_prefix(ids, data, offsets, start):
-                start += 1
-                if not self._squeezes:
-                    break
-            texts[row] = _decode_utf8(data[start:end].tobytes())
+            first, last = bounds[row], bounds[row + 1]
+            start = offsets[first] + self._prefix_length(ids[first:last])
+            texts[row] = _decode_utf8(data[start : offsets[last]].tobytes())
         return pa.array(texts, pa.string())
 
-    def _is_dummy_prefix(self, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, at: int) -> bool:
-        """Whether a leading byte is a piece's word mark, as opposed to a space spelled by a fallback byte."""
-        if data[at] != ord(" ") or not (self._prefixes or self._squeezes):
-            return False
-        return ids[np.searchsorted(offsets, at, "right") - 1] != self._lexicon.fallbacks[ord(" ")]
+    def _prefix_length(self, ids: np.ndarray) -> int:
+        """How many word marks at the start of a path stand for no space: the first, or one per piece if squeezed."""
+        length = 0
+        for piece_id in ids if self._prefixes or self._squeezes else ():
+            is_marked = piece_id in self._marked
+            length += is_marked
+            if len(self._surfaces[piece_id].as_py()) > (is_marked and self._squeezes):
+                break
+        return length
 
 
 def _decode_utf8(data: bytes) -> str:
