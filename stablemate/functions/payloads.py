@@ -1,27 +1,35 @@
 """Strict JSON parsing with declared schemas.
 
 On its own, ``from_json`` ignores text after the first value and takes a lone object for a list of
-one. Parsing ``[<text>,null]`` instead exposes both: the closing null is only reached, in second
-place, if the text is exactly one value of the declared kind.
+one. Parsing ``[<text>,<seal>]`` instead exposes both: the seal is only reached, in second place, if
+the text is exactly one value of the declared kind. It is drawn at random, so no text can hold it and
+close the frame from inside.
 """
 
+import secrets
+
 STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+_SEAL = secrets.token_hex(16)
+
 
 def parse_framed(text: str, data_type: str) -> str:
-    """Parse JSON inside the frame. Select this as a column, then read it with the functions below."""
-    return f"from_json(concat('[', {text}, ',null]'), 'ARRAY<{data_type}>', {STRICT})"
+    """Parse an object or a list of objects in the frame. Select this as a column and read it with the rest below."""
+    seal = f'{{"_seal":"{_SEAL}"}}'
+    seal = f"[{seal}]" if data_type.startswith("ARRAY") else seal
+    sealed_type = data_type.replace("STRUCT<", "STRUCT<_seal: STRING, ", 1).replace(", >", ">")
+    return f"from_json(concat('[', {text}, ',{seal}]'), 'ARRAY<{sealed_type}>', {STRICT})"
 
 
 def framed_value(framed: str) -> str:
-    """The parsed value, or null if the text was malformed."""
-    return f"if({_is_well_formed(framed)}, get({framed}, 0), NULL)"
+    """The parsed object, or null if the text was malformed."""
+    return f"if({_is_sealed(framed, f'get({framed}, 1)')}, get({framed}, 0), NULL)"
 
 
 def is_entry_list(framed: str) -> str:
     """Whether the text was a well-formed, non-empty list of objects."""
-    entries = f"get({framed}, 0)"
-    return f"({_is_well_formed(framed)} AND array_size({entries}) > 0 AND forall({entries}, e -> e IS NOT NULL))"
+    entries, is_well_formed = f"get({framed}, 0)", _is_sealed(framed, f"get(get({framed}, 1), 0)")
+    return f"({is_well_formed} AND array_size({entries}) > 0 AND forall({entries}, e -> e IS NOT NULL))"
 
 
 def as_json(value: str) -> str:
@@ -29,5 +37,5 @@ def as_json(value: str) -> str:
     return f"to_json({value}, map('ignoreNullFields', 'false'))"
 
 
-def _is_well_formed(framed: str) -> str:
-    return f"array_size({framed}) = 2 AND get({framed}, 1) IS NULL"
+def _is_sealed(framed: str, seal: str) -> str:
+    return f"array_size({framed}) = 2 AND {seal}._seal <=> '{_SEAL}'"
