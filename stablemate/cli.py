@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stablemate.jobs import ingest, lookups, narratives, publish, session_records, warehouse
+from stablemate.jobs import ingest, lookups, narratives, publish, session_records, upkeep, warehouse
 from stablemate.jobs.refresh import Refresh
+from stablemate.operators import tyres
 from stablemate.operators.reports.selection import Selection
 from stablemate.plans.models import MARTS
 from stablemate.queries.catalog import all_queries
@@ -36,7 +37,7 @@ ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "query"},
     "data": {"help": "a lake, or a folder of <table>.parquet"},
     "stream": {"choices": STREAMS},
-    "dataset": {"choices": publish.DATASETS, "metavar": "dataset"},
+    "dataset": {"choices": (*publish.DATASETS, publish.ROUND_PICKER), "metavar": "dataset"},
     "season": {"type": int},
     "first_round": {"type": int},
     "last_round": {"type": int, "nargs": "?", "help": "inclusive; the first one if left out"},
@@ -44,9 +45,11 @@ ARGUMENTS = {
     "--format": {"choices": ("parquet", "orc", "json"), "default": "parquet", "help": "of the landed files"},
     "--today": {"type": date.fromisoformat, "help": "yyyy-mm-dd; the current UTC date if left out"},
     "--writer": {"type": load_writer, "help": "text writer as package.module:attribute; no recaps if left out"},
-    "--writer-tasks": {"type": int, "help": "most calls to the writer at a time"},
+    "--pause": {"type": float, "default": narratives.PACED.pause, "help": "least seconds between two writer calls"},
+    "--writer-tasks": {"type": int, "help": "most calls to the writer at a time, with --pause 0"},
+    "--wave-size": {"type": int, "default": narratives.PACED.wave_size, "help": "calls between two saves of answers"},
     "--force": {"action": "store_true", "help": "write recaps even where the cached one still holds"},
-    "--with-reports": {"action": "store_true", "help": "publish the report datasets as well as the marts"},
+    "--with-reports": {"action": "store_true", "help": "also publish report datasets that are not served yet"},
     "--model": {"choices": warehouse.MODELS, "metavar": "NAME", "help": "build only this model"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int},
@@ -140,10 +143,26 @@ def _build_stale(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return Outcome()
 
 
+def _build_stints(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Rebuild the stint pace mart, and compare teammates' tyre wear."""
+    return Outcome(tyres.management(session_records.build_stint_pace(_lake(spark, options))))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Move replaced loads and unusable rows out of the raw tables."""
+    rows = upkeep.compact_raw_tables(_lake(spark, options))
+    return Outcome(rows.groupBy("feed", "destination", "reason").count())
+
+
+def _rejects(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Record the values and entries that staging rejects, and count them."""
+    return Outcome(upkeep.record_rejects(_lake(spark, options)))
+
+
 def _recaps(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Write the season recaps that are missing or out of date, and list those that failed."""
     run = narratives.generate_narratives(
-        _lake(spark, options), options.writer, _today(options).year, options.season, options.force, options.writer_tasks
+        _lake(spark, options), options.writer, _today(options).year, options.season, options.force, _pacing(options)
     )
     return Outcome(run.outcomes.where("status = 'error'"), not run.counts["error"]) if run else Outcome()
 
@@ -179,7 +198,8 @@ def _parser() -> argparse.ArgumentParser:
         for argument in (*arguments.split(), "--rows", "--report"):
             subparser.add_argument(argument, **ARGUMENTS[argument])
 
-    refresh_options = "--seed --format --today --writer --writer-tasks --with-reports"
+    writer_options = "--writer --pause --writer-tasks --wave-size"
+    refresh_options = f"--seed --format --today {writer_options} --with-reports"
     add("refresh", _refresh, f"lake landing serving {refresh_options}")
     add("backfill", _backfill, f"lake landing serving season first_round last_round {refresh_options}")
     add("ingest", _ingest, "lake landing season first_round last_round --seed --format")
@@ -189,7 +209,10 @@ def _parser() -> argparse.ArgumentParser:
     add("load-sessions", _load_sessions, "lake landing --seed --format")
     add("build", _build, "lake --seed --model")
     add("build-stale", _build_stale, "lake --seed")
-    add("recaps", _recaps, "lake --seed --writer --writer-tasks --season --force --today")
+    add("build-stints", _build_stints, "lake --seed")
+    add("compact", _compact, "lake --seed")
+    add("rejects", _rejects, "lake --seed")
+    add("recaps", _recaps, f"lake --seed {writer_options} --season --force --today")
     add("publish", _publish, "lake serving --seed")
     add("show", _show, "serving dataset --series --season --team --pairing --round")
     listing = "\n".join(f"{name:26}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items())
@@ -204,7 +227,11 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
 def _refresher(spark: SparkSession, options: argparse.Namespace) -> Refresh:
     datasets = publish.DATASETS if options.with_reports else MARTS
     serving = Lake(spark, options.serving)
-    return Refresh(_lake(spark, options), serving, _today(options), options.writer, options.writer_tasks, datasets)
+    return Refresh(_lake(spark, options), serving, _today(options), options.writer, _pacing(options), datasets)
+
+
+def _pacing(options: argparse.Namespace) -> narratives.Pacing:
+    return narratives.Pacing(options.pause, options.writer_tasks, options.wave_size)
 
 
 def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

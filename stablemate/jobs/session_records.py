@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from stablemate.operators import sessions
+from stablemate.operators import sessions, staging, tyres
 from stablemate.operators.relational import union_all
 from stablemate.session import concurrently
 from stablemate.sources.lake import Lake
 from stablemate.sources.layout import Scope
 
 RECORD_TABLES = {"lap": "session_laps", "stint": "session_stints", "pit": "session_pit_stops"}
+STINT_PACE = "mart_stint_pace"
 
 
 def load_session_records(lake: Lake, records: DataFrame, listed_sessions: DataFrame) -> DataFrame:
@@ -25,3 +26,13 @@ def load_session_records(lake: Lake, records: DataFrame, listed_sessions: DataFr
         return lake.read(table)
 
     return union_all(concurrently(lake.spark, upsert, RECORD_TABLES))
+
+
+def build_stint_pace(lake: Lake) -> DataFrame:
+    """Rebuild ``mart_stint_pace``, every driver's clean laps by stint and compound, from both timing sources."""
+    listed = lake.read("raw_sessions")
+    records = union_all(map(lake.read, ["raw_session_records", *filter(lake.has, RECORD_TABLES.values())]))
+    laps = sessions.stint_laps(sessions.race_records(records, listed))
+    bridge = sessions.bridge(listed, staging.schedule(lake.read("raw_schedule")))
+    lake.write(STINT_PACE, tyres.stint_pace(laps, bridge, staging.cars(lake.read("raw_results"))))
+    return lake.read(STINT_PACE)

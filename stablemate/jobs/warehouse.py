@@ -23,6 +23,7 @@ MODELS = (*STAGING, *STORED_MODELS)
 # The stored models that feeds can change, by whether a row belongs to one season or to a whole series.
 SEASON_MODELS = (*RACE_MARTS, "dim_races", *SUMMARY_MARTS)
 SERIES_MODELS = ("dim_drivers", "dim_constructors")
+FEED_MODELS = (*SEASON_MODELS, *SERIES_MODELS)
 
 
 class Build(NamedTuple):
@@ -53,26 +54,32 @@ def build_model(lake: Lake, name: str) -> DataFrame:
     return models[name]
 
 
-def rebuild(lake: Lake, scope: Scope | None = None) -> Models:
-    """Rebuild and store all dimensions and marts, or their rows for the series in ``scope``."""
-    models = _build(lake, STORED_MODELS, scope)
+def rebuild(lake: Lake, scope: Scope | None = None, names: Sequence[str] = STORED_MODELS) -> Models:
+    """Rebuild and store dimensions and marts, or their rows for the series in ``scope``.
+
+    A model that has only ever been built for a scope does not count as stored until it is built whole.
+    """
+    models = _build(lake, names, scope)
     _mark_fresh(lake, scope)
     return models
 
 
-def stored_models(lake: Lake, scope: Scope | None = None) -> Reports:
-    """The models as the lake stores them. Those that it lacks are computed from its raw tables."""
+def stored_models(lake: Lake, scope: Scope | None = None, rebuilt: Sequence[str] = ()) -> Reports:
+    """The models that the lake holds whole or has just ``rebuilt`` for the scope. Others come from its raw tables."""
     models = Reports(lake.within(scope))
-    for name in filter(lake.has, STORED_MODELS):
-        models[name] = lake.read(name, scope)
+    for name in STORED_MODELS:
+        if name in rebuilt or lake.has(name):
+            models[name] = lake.read(name, scope)
     return models
 
 
-def store(models: Models, lake: Lake, names: Sequence[str], scope: Scope | None = None) -> None:
+def store(
+    models: Models, lake: Lake, names: Sequence[str], scope: Scope | None = None, starts_empty: bool = False
+) -> None:
     """Write models that do not depend on each other, and let later models read the written tables."""
 
     def write(name: str) -> DataFrame:
-        lake.replace(name, models[name], scope)
+        lake.replace(name, models[name], scope, starts_empty)
         return lake.read(name, scope)
 
     for name, rows in zip(names, concurrently(lake.spark, write, names), strict=True):
@@ -82,7 +89,8 @@ def store(models: Models, lake: Lake, names: Sequence[str], scope: Scope | None
 def rebuild_stale_seasons(lake: Lake) -> None:
     """Bring the stored models up to date for the seasons that loads have changed since they were built.
 
-    Every mart's key holds the season, so this gives the same tables as a full rebuild.
+    Every mart's key holds the season, so this gives the same tables as a full rebuild. Marts that are not stored whole
+    are built in full.
     """
     _build_if_missing(lake)
     if not lake.has(ingest.STALE_SEASONS):
@@ -90,8 +98,8 @@ def rebuild_stale_seasons(lake: Lake) -> None:
     stale = Scope(lake.read(ingest.STALE_SEASONS))
     if not stale.is_empty:
         _build(lake, SEASON_MODELS, stale)
-        series = Scope(stale.keys.selectExpr(*SERIES))
-        store(Models(lake.within(series)), lake, list(filter(lake.has, SERIES_MODELS)), series)
+        series = stale.widened_to(SERIES)
+        store(Models(lake.within(series)), lake, SERIES_MODELS, series)
         _mark_fresh(lake)
 
 
@@ -114,8 +122,8 @@ def rebuild_touched_seasons(lake: Lake, responses: DataFrame) -> DataFrame:
     sizes = count_per_key(
         SEASON,
         loads_changed=changes,
-        race_pairs=lake.read_partitions("mart_race_h2h", touched),
-        pace_laps=lake.read_partitions("mart_lap_pace", touched),
+        race_pairs=lake.read_around("mart_race_h2h", touched),
+        pace_laps=lake.read_around("mart_lap_pace", touched),
     )
     return sizes.where("loads_changed > 0").join(movement, SEASON, "left").fillna(0)
 
@@ -129,9 +137,8 @@ def _build(lake: Lake, names: Sequence[str], scope: Scope | None = None) -> Mode
 
 
 def _build_if_missing(lake: Lake) -> None:
-    if not all(map(lake.has, SEASON_MODELS)):
-        _build(lake, SEASON_MODELS)
-        _mark_fresh(lake)
+    if not all(map(lake.has, FEED_MODELS)):
+        rebuild(lake, names=FEED_MODELS)
 
 
 def _mark_fresh(lake: Lake, scope: Scope | None = None) -> None:
@@ -140,7 +147,7 @@ def _mark_fresh(lake: Lake, scope: Scope | None = None) -> None:
 
 
 def _verdicts(lake: Lake, seasons: Scope, name: str) -> DataFrame:
-    scorecards = lake.read_partitions("mart_season_summary", seasons)
+    scorecards = lake.read_around("mart_season_summary", seasons)
     return scorecards.selectExpr(*PAIRING, f"struct({', '.join(VERDICTS)}) AS {name}")
 
 

@@ -51,5 +51,5 @@ def head_to_head(qualifying_h2h: DataFrame, race_h2h: DataFrame) -> DataFrame:
     duels = qualifying_h2h.where("both_set_time")
     qualifying = aggregate(
         duels, IDS, "count_if(gap_ms < 0) AS d1_quali_wins", "count_if(gap_ms > 0) AS d2_quali_wins"
-    ).join(exact_median(duels, IDS, "gap_ms", "median_gap_ms"), IDS)
+    ).join(exact_median(duels, IDS, "gap_ms", "median_gap_ms", bucket_bits=6), IDS)
     return races.join(qualifying, IDS, "left").fillna(0, ["d1_quali_wins", "d2_quali_wins"])

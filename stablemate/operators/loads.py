@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from stablemate.functions.payloads import is_entry_list, parse_framed
+from stablemate.joins import lookup
 from stablemate.keys import RACE, SLOT
 from stablemate.operators.relational import aggregate, newest_per_key, union_all
 from stablemate.sources.schemas import FEEDS, IDENTIFIED_ENTRY, OPAQUE_ENTRY, raw_table
@@ -62,7 +63,7 @@ def rows_of(raw: DataFrame, loads: DataFrame, keys: Sequence[str] = RACE) -> Dat
     Rows are salted by their source file, and each load lists just the salts of its usable rows. An ordinary
     race thus costs one join row, while the payloads of a huge one spread over the cluster to be parsed.
     """
-    wanted = loads.selectExpr("*", "explode(_salts) AS _salt").drop("_salts").hint("shuffle_hash")
+    wanted = loads.selectExpr("*", "explode(_salts) AS _salt").drop("_salts").hint("merge")
     return raw.selectExpr("*", f"{SALT} AS _salt").join(wanted, [*keys, "_ingested_at", "_salt"]).drop("_salt")
 
 
@@ -73,6 +74,11 @@ def explode_entries(raw: DataFrame, entry_type: str) -> DataFrame:
     return parsed.selectExpr(*(column for column in raw.columns if column != "raw_data"), entries)
 
 
+def newest_entries(entries: DataFrame) -> DataFrame:
+    """Of entries from any loads, those of each race's current one. Only usable rows have entries."""
+    return lookup(entries, aggregate(entries, RACE, "max(_ingested_at) AS _ingested_at"), [*RACE, "_ingested_at"])
+
+
 def load_sizes(feeds: DataFrame) -> DataFrame:
     """Per slot of :func:`all_feeds`, the current load's ``loaded_at`` and its number of ``entries``."""
     rows = aggregate(count_entries(feeds), [*SLOT, "_ingested_at", "_source_file"], "max(entries) AS entries")

@@ -14,6 +14,9 @@ SLOW_LAP_FACTOR = 1.5
 # Consistency falls from 100 to 0 as the interquartile range grows to this percentage of the median.
 ZERO_SCORE_SPREAD_PERCENT = 6
 
+# A median is first narrowed down to 2^9 milliseconds, about half a second.
+MEDIAN_BUCKET_BITS = 9
+
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 ENTRANT = ["driver_code", "constructor_id", "constructor_name"]
 
@@ -21,15 +24,18 @@ ENTRANT = ["driver_code", "constructor_id", "constructor_name"]
 def clean_laps(laps: DataFrame, starts: DataFrame, slow_lap_factor: float = SLOW_LAP_FACTOR) -> DataFrame:
     """Timed laps of everyone in ``starts``, up to a multiple of the whole field's median.
 
-    ``starts`` has one row per race and driver, and its other columns are added to the laps. The median
-    is attached to it and not to the laps, so that laps are never shuffled by race alone.
+    ``starts`` has one row per race and driver, and its other columns are added to the laps. Whatever is known per race
+    is attached to it and not to the laps, which therefore stay where staging put them: partitioned by race and driver.
     """
     timed = laps.where("lap_time_s IS NOT NULL").selectExpr(*START, "lap_number", "lap_time_s", "position")
-    lap_ms = to_millis("lap_time_s")
-    field = timed.join(starts.hint("shuffle_hash"), START, "left_semi").selectExpr(*RACE, f"{lap_ms} AS lap_ms")
-    starts = lookup(starts, exact_median(field, RACE, "lap_ms", "median_ms"), RACE)
-    judged = timed.join(starts.hint("shuffle_hash"), START)
-    return judged.where(f"{lap_ms} <= {slow_lap_factor} * median_ms").drop("median_ms")
+    timed = timed.selectExpr("*", f"{to_millis('lap_time_s')} AS lap_ms").hint("merge")
+
+    def field_with(per_race: DataFrame) -> DataFrame:
+        return timed.join(lookup(starts, per_race, RACE), START)
+
+    field = timed.join(starts, START, "left_semi")
+    judged = field_with(exact_median(field, RACE, "lap_ms", "median_ms", MEDIAN_BUCKET_BITS, field_with))
+    return judged.where(f"lap_ms <= {slow_lap_factor} * median_ms").drop("lap_ms", "median_ms")
 
 
 def lap_pace(laps: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:

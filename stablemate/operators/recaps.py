@@ -1,5 +1,6 @@
 """Season recaps: the facts behind them, their prompts, bulk writing and a check of the result."""
 
+import time
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -127,16 +128,17 @@ def cache_misses(prompts: DataFrame, cache: DataFrame, force: bool = False) -> D
     return misses.selectExpr(*PAIRING, "reason", "prompt_hash")
 
 
-def write_recaps(prompts: DataFrame, writer: Writer, tasks: int | None = None) -> DataFrame:
+def write_recaps(prompts: DataFrame, writer: Writer, tasks: int | None = None, pause: float = 0) -> DataFrame:
     """Have ``writer`` answer every prompt on the executors. A failure fills ``error`` for its own row only.
 
-    ``tasks`` limits how many calls run at once, for a writer with a rate limit. The writer is called
-    each time the result is computed, so store the result before using it twice.
+    ``tasks`` limits how many calls run at once. With a ``pause``, one task makes them all and waits that many seconds
+    before each. The writer is called each time the result is computed, so store the result before using it twice.
     """
     kept = [*PAIRING, "prompt_hash"]
     added = ("narrative_text", "model_id", "error")
 
     def attempt(row: dict) -> tuple[str | None, str, str | None]:
+        time.sleep(pause)
         try:
             text = writer(RecapRequest(**row))
             if not isinstance(text, str):
@@ -153,7 +155,7 @@ def write_recaps(prompts: DataFrame, writer: Writer, tasks: int | None = None) -
 
     schema = prompts.selectExpr(*kept, *(f"string(NULL) AS {name}" for name in added)).schema
     requests = prompts.selectExpr(*kept, "prompt")
-    tasks = tasks or prompts.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 if pause else tasks or prompts.sparkSession.sparkContext.defaultParallelism
     return requests.repartition(tasks, "prompt_hash").mapInArrow(write, schema)
 
 

@@ -1,13 +1,13 @@
 """Building blocks that stay distributed when one group holds a large share of all rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stablemate.joins import join_null_safe
-from stablemate.sources.scratch import materialize
+from stablemate.joins import join_null_safe, lookup
+from stablemate.sources.scratch import derived_from, materialize
 
 # Window frames.
 WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -58,37 +58,60 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return aggregate(rows, keys, f"max_by(struct({values}), {version}) AS _row").selectExpr(*keys, "_row.*")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's exact median of a non-null column: the mean of the middle two for an even count.
+def exact_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    bucket_bits: int,
+    joined_to: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Each group's exact median of a non-null whole number: the mean of the middle two for an even count.
 
-    Equal values are first counted across the cluster. Timings repeat at millisecond resolution, so
-    what is then ranked per group is limited by the range of the times, not by the size of the field.
+    Values are first counted across the cluster in buckets that are ``2 ** bucket_bits`` wide, and then one by one
+    in the middle buckets alone. What a group ranks in one task is thus limited by the values' range, not by its size.
+    ``joined_to`` gives the rows with the columns of a table of groups, for a caller that can do so without a shuffle.
     """
-    histogram = aggregate(rows, [*keys, value], "count(*) AS _count")
-    ranked = histogram.selectExpr(
-        "*",
-        f"sum(_count) {over(keys, f'{value} ROWS UNBOUNDED PRECEDING')} AS _through",
-        f"sum(_count) {over(keys, f'{value} {WHOLE_GROUP}')} AS _total",
+
+    def middle(counts: DataFrame, order: str, below: str, total: str) -> DataFrame:
+        through = f"{below} + sum(_count) {over(keys, f'{order} ROWS UNBOUNDED PRECEDING')}"
+        ranked = counts.selectExpr("*", f"{through} AS _through", f"{total} AS _all")
+        return ranked.where("2 * _through >= _all AND 2 * (_through - _count) <= _all")
+
+    bucket = f"shiftright({value}, {bucket_bits})"
+    buckets = aggregate(rows.selectExpr(*keys, f"{bucket} AS _bucket"), [*keys, "_bucket"], "count(*) AS _count")
+    spans = aggregate(
+        middle(buckets, "_bucket", "0", f"sum(_count) {over(keys, f'_bucket {WHOLE_GROUP}')}"),
+        keys,
+        "min(_bucket) AS _low",
+        "max(_bucket) AS _high",
+        "min(_through - _count) AS _below",
+        "max(_all) AS _total",
     )
-    middle = ranked.where("2 * _through >= _total AND 2 * (_through - _count) <= _total")
-    return aggregate(middle, keys, f"avg({value}) AS {name}")
+    central = (joined_to(spans) if joined_to else lookup(rows, spans, keys)).where(f"{bucket} IN (_low, _high)")
+    values = aggregate(central, [*keys, value, "_below", "_total"], "count(*) AS _count")
+    return aggregate(middle(values, value, "_below", "_total"), keys, f"avg({value}) AS {name}")
 
 
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, kind: str = "int"
 ) -> DataFrame:
-    """Number each group's rows from 1, as ``row_number`` does, without giving a group to one task.
+    """Number each group's rows from 1, as ``row_number`` does, as an ``int`` or a ``bigint``."""
+    numbered = running_total(rows, keys, order, "1", name)
+    return derived_from(numbered, numbered.withColumn(name, F.col(name).cast(kind)))
+
 
-    The rows are cut into sorted slices. Each slice numbers its own rows and adds the number of rows
-    that their group has in earlier slices. Slice borders come from a sample, so they are fixed by
-    writing the slices once. ``kind`` is the numbers' type, ``int`` or ``bigint``.
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add up a non-null value through each row of its group, without giving a group to one task.
+
+    The rows are cut into sorted slices. Each slice sums its own rows and adds what their group has in earlier slices.
+    Slice borders come from a sample, so they are fixed by writing the slices once.
     """
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
-    offsets = aggregate(sliced, piece, "count(*) AS _size").selectExpr(
-        *piece, f"sum(_size) {over(keys, '_slice')} - _size AS _before"
-    )
-    numbered = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
-    return join_null_safe(numbered, offsets, piece, "inner").selectExpr(
-        *rows.columns, f"{kind}(_before + _place) AS {name}"
-    )
+    earlier_slices = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_size")
+    offsets = aggregate(sliced, piece, f"sum({value}) AS _size").select(*piece, earlier_slices.alias("_before"))
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.withColumn("_within", F.sum(F.expr(value)).over(so_far))
+    totals = join_null_safe(summed, offsets, piece, "inner").selectExpr(*rows.columns, f"_before + _within AS {name}")
+    return derived_from(sliced, totals)

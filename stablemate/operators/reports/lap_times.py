@@ -46,24 +46,28 @@ def consistency_stats(pace_summary: DataFrame, race_h2h: DataFrame) -> DataFrame
 def time_gap(lap_pace: DataFrame, race_h2h: DataFrame) -> DataFrame:
     """Teammates' total time per race over the clean laps that both have. A positive gap favours driver 1.
 
-    One car's laps, at most a race distance, are packed into a map from lap number to time, so cars are
-    joined and not laps. Each two are matched once, in the order of their codes, then turned to fit the pairing.
+    One car's laps, at most a race distance, are packed into a map from lap number to time, and a team's few cars into
+    one row, so laps are read once and never joined. Each two cars are matched once, in the order of their codes, then
+    turned to fit the pairing.
     """
     numbered = f"collect_list(struct(lap_number, {to_millis('lap_time_s')})) FILTER (WHERE lap_number IS NOT NULL)"
     car = [*TEAM_RACE, "driver_id", "driver_code", "round_label"]
-    cars = aggregate(lap_pace, car, f"map_from_entries({numbered}) AS laps")
-
-    def side(name: str) -> DataFrame:
-        renamed = (f"driver_code AS {name}_code", f"round_label AS {name}_label", f"laps AS {name}_laps")
-        return cars.selectExpr(*TEAM_RACE, *renamed)
+    listed = lap_pace.where("constructor_id IS NOT NULL AND driver_code IS NOT NULL")
+    teams = aggregate(
+        aggregate(listed, car, f"map_from_entries({numbered}) AS laps"),
+        [*TEAM_RACE, "round_label"],
+        "collect_list(struct(driver_code, laps)) AS cars",
+    )
+    duels = teams.selectExpr("*", "inline(cars) AS (low_code, low_laps)").selectExpr(
+        "*", "inline(filter(cars, car -> car.driver_code > low_code)) AS (high_code, high_laps)"
+    )
 
     def shared_time(own: str, other: str) -> str:
         times = f"map_values(map_zip_with({own}_laps, {other}_laps, (lap, own, other) -> nvl2(other, own, NULL)))"
         return f"sum(aggregate({times}, 0L, (total, time) -> total + coalesce(time, 0))) AS {own}_total"
 
-    duels = side("low").join(side("high"), TEAM_RACE).where("low_code < high_code")
     totals = aggregate(
-        duels.selectExpr("*", "coalesce(low_label, high_label) AS round_label"),
+        duels,
         [*TEAM_RACE, "round_label", "low_code", "high_code"],
         shared_time("low", "high"),
         shared_time("high", "low"),

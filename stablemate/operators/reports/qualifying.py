@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from stablemate.functions.sides import for_both
-from stablemate.keys import DUEL, PAIRING
+from stablemate.keys import DUEL, IDS, PAIRING, TEAM_SEASON
 from stablemate.operators import tallies
-from stablemate.operators.relational import aggregate
+from stablemate.operators.relational import EARLIER_ROWS, WHOLE_GROUP, aggregate, over
 from stablemate.operators.teammates import with_codes
 
 
@@ -31,3 +31,35 @@ def delta(qualifying_h2h: DataFrame) -> DataFrame:
         "faster_driver_code",
         *for_both(label="concat(driver_{n}_code, ' (', string(driver_{n}_time_ms), ' ms)')"),
     )
+
+
+def form_shift(qualifying_h2h: DataFrame) -> DataFrame:
+    """Split two teammates' season where a mean gap before and one after fit their gaps best, by least squares.
+
+    Each part needs two sessions, and the earliest of equally good splits wins. With k of n gaps before the split, the
+    best one has the greatest (n * their sum - k * the sum of all)^2 / (k * (n - k)). It is compared as a whole part
+    and a remainder, so that rounding cannot decide.
+    """
+    duo = [*TEAM_SEASON, *IDS]
+    before, season = over(duo, f"round {EARLIER_ROWS}"), over(duo, f"round {WHOLE_GROUP}")
+    sums = qualifying_h2h.where("both_set_time").selectExpr(
+        *duo,
+        "round",
+        f"count(*) {before} AS k",
+        f"sum(gap_ms) {before} AS early",
+        f"count(*) {season} AS n",
+        f"sum(gap_ms) {season} AS total",
+    )
+    contrast, parts = "CAST(n * early - k * total AS DECIMAL(18))", "(k * (n - k))"
+    rest = f"{contrast} * {contrast} % {parts}"
+    fit = f"struct(({contrast} * {contrast} - {rest}) / {parts}, double({rest}) / {parts}, -k)"
+    split = "struct(round AS shift_round, early / k AS gap_before_ms, (total - early) / (n - k) AS gap_after_ms)"
+    is_allowed = "k >= 2 AND n - k >= 2"
+    best = f"max_by(if({is_allowed}, {split}, NULL), if({is_allowed}, {fit}, NULL)) AS best"
+    return aggregate(sums, duo, "count(*) AS rounds_compared", best).selectExpr(
+        *duo,
+        "rounds_compared",
+        "best.*",
+        "best.gap_after_ms - best.gap_before_ms AS shift_ms",
+        "best.gap_after_ms * best.gap_before_ms < 0 AS lead_changed",
+    )

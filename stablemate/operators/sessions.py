@@ -1,5 +1,7 @@
 """A second timing source, which knows sessions and cars but neither rounds nor drivers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ IS_RACE = "session_name = 'Race'"
 RECORD_TYPES = ("lap", "stint", "pit")
 WINDOW_MINUTES = 5
 
+# A median is first narrowed down to 2^24 nanoseconds, about a sixtieth of a second.
+MEDIAN_BUCKET_BITS = 24
+
+VERSION = [*SESSION_RECORD, "_ingested_at"]
+STINT = [*CAR, "stint_number", "compound", "lap_start", "lap_end"]
+WINDOW = ["session_key", "window_start"]
+
 
 def numbered_races(sessions: DataFrame) -> DataFrame:
     """Race sessions with a ``derived_round``: their place in the season by start time."""
@@ -46,30 +55,41 @@ def race_records(records: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def stint_degradation(records: DataFrame) -> DataFrame:
-    """Tyre wear per stint of :func:`race_records`: the least-squares slope of lap time over its clean laps.
+    """Tyre :func:`wear` in every stint of :func:`race_records`."""
+    return wear(stint_laps(records), STINT)
+
 
-    Laps into or out of the pits are not clean, nor are those well above the session's median. The sums
-    are exact, so a stint without a trend has a slope of exactly zero.
+def stint_laps(records: DataFrame) -> DataFrame:
+    """The clean laps of each stint of :func:`race_records`; one row without a lap for a stint that has none.
+
+    Laps into or out of the pits are not clean, nor are those well above the session's median.
     """
-    typed = materialize(_typed(records).drop("started"))
+    typed = materialize(_typed(records).drop("started", "_ingested_at"))
     laps = typed.where("record_type = 'lap' AND nanos IS NOT NULL")
     pit_laps = typed.where("record_type = 'pit'")
     racing = laps.where("NOT leaves_pit").join(pit_laps, [*CAR, "record_number"], "left_anti")
     racing = racing.selectExpr(*CAR, "record_number AS lap", "nanos")
 
-    stint = [*CAR, "stint_number", "compound", "lap_start", "lap_end"]
-    stints = typed.where("record_type = 'stint'").withColumnRenamed("record_number", "stint_number").selectExpr(*stint)
-    stints = lookup(stints, exact_median(laps, ["session_key"], "nanos", "median"), ["session_key"], "left")
+    stints = typed.where("record_type = 'stint'").withColumnRenamed("record_number", "stint_number").selectExpr(*STINT)
+    medians = exact_median(laps, ["session_key"], "nanos", "median", MEDIAN_BUCKET_BITS)
+    stints = lookup(stints, medians, ["session_key"], "left")
 
     same_car = " AND ".join(f"stints.{column} = laps.{column}" for column in CAR)
     is_clean_lap = f"{same_car} AND lap BETWEEN lap_start AND lap_end AND nanos <= {SLOW_LAP_FACTOR} * median"
-    points = (
+    return (
         stints.alias("stints")
         .join(racing.hint("merge").alias("laps"), F.expr(is_clean_lap), "left")
-        .selectExpr("stints.*", "CAST(bigint(lap) - lap_start AS DECIMAL(10)) AS x", "CAST(nanos AS DECIMAL(19)) AS y")
+        .selectExpr(*(f"stints.{name}" for name in STINT), "lap", "bigint(lap) - lap_start + 1 AS stint_lap", "nanos")
     )
+
+
+def wear(laps: DataFrame, stint: Sequence[str]) -> DataFrame:
+    """Per stint, the mean of its clean laps and the least-squares slope of lap time over them.
+
+    The sums are exact, so a stint without a trend has a slope of exactly zero.
+    """
     return aggregate(
-        points,
+        laps.selectExpr(*stint, "CAST(stint_lap - 1 AS DECIMAL(10)) AS x", "CAST(nanos AS DECIMAL(19)) AS y"),
         stint,
         "count(y) AS clean_laps",
         "double(sum(y)) / (1E9 * nullif(count(y), 0)) AS mean_lap_s",
@@ -78,15 +98,18 @@ def stint_degradation(records: DataFrame) -> DataFrame:
     )
 
 
-def windowed_pace(records: DataFrame) -> DataFrame:
-    """Laps, cars and lap times per session and five minutes of UTC, over :func:`current_records`."""
+def timed_laps(records: DataFrame) -> DataFrame:
+    """Lap records with their duration and the five minutes of UTC in which they began, each null if unreadable."""
     window = f"floor(started / {60 * WINDOW_MINUTES}) * {WINDOW_MINUTES}"
-    laps = _typed(records.where("record_type = 'lap'")).selectExpr(
-        *CAR, "nanos", f"timestampadd(MINUTE, {window}, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS window_start"
-    )
+    window_start = f"timestampadd(MINUTE, {window}, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS window_start"
+    return _typed(records.where("record_type = 'lap'")).selectExpr(*VERSION, "nanos", window_start)
+
+
+def windowed_pace(laps: DataFrame) -> DataFrame:
+    """Laps, cars and lap times per session and window, over the current versions of :func:`timed_laps`."""
     return aggregate(
         laps.where("nanos IS NOT NULL AND window_start IS NOT NULL"),
-        ["session_key", "window_start"],
+        WINDOW,
         "count(*) AS laps",
         "count(DISTINCT driver_number) AS cars",
         "min(nanos) / 1E9 AS fastest_lap_s",
@@ -107,7 +130,7 @@ def _typed(records: DataFrame) -> DataFrame:
         *(f"{whole_number(f'record.{bound}')} AS {bound}" for bound in ("lap_start", "lap_end")),
     )
     return (
-        records.selectExpr(*SESSION_RECORD, f"{parse_framed('raw_data', schemas.SESSION_FIELDS)} AS parsed")
-        .selectExpr(*SESSION_RECORD, f"{framed_value('parsed')} AS record")
-        .selectExpr(*SESSION_RECORD, f"inline(array(struct({', '.join(fields)})))")
+        records.selectExpr(*VERSION, f"{parse_framed('raw_data', schemas.SESSION_FIELDS)} AS parsed")
+        .selectExpr(*VERSION, f"{framed_value('parsed')} AS record")
+        .selectExpr(*VERSION, f"inline(array(struct({', '.join(fields)})))")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from stablemate.functions.exact import to_seconds
 from stablemate.functions.values import decimal_number, iso_date, lap_millis, stop_seconds, whole_number
-from stablemate.keys import RACE, SEASON
+from stablemate.keys import RACE, SEASON, START
 from stablemate.operators.loads import ENTRY_ORDER, current_rows, explode_entries
 from stablemate.operators.relational import first_per_key
 from stablemate.sources import schemas
@@ -25,6 +25,12 @@ TEAM_FIELDS = {
     "constructor_name": "entry.Constructor.name",
 }
 LOAD_TIME = {"_ingested_at": "_ingested_at"}
+LAP = [*START, "lap_number"]
+
+
+def qualifying_millis(text: str) -> str:
+    """A qualifying time in milliseconds, as an INT."""
+    return f"try_cast({lap_millis(text)} AS INT)"
 
 
 def qualifying(raw: DataFrame) -> DataFrame:
@@ -33,7 +39,7 @@ def qualifying(raw: DataFrame) -> DataFrame:
         **DRIVER_FIELDS,
         **TEAM_FIELDS,
         "position": whole_number("entry.position"),
-        **{f"q{part}_time_ms": f"try_cast({lap_millis(f'entry.Q{part}')} AS INT)" for part in (1, 2, 3)},
+        **{f"q{part}_time_ms": qualifying_millis(f"entry.Q{part}") for part in (1, 2, 3)},
     }
     entries = _flatten(current_rows(raw), schemas.QUALIFYING_ENTRY, fields | LOAD_TIME, ["driver_id"])
     best = "coalesce(q3_time_ms, q2_time_ms, q1_time_ms) AS best_time_ms"
@@ -47,6 +53,11 @@ def results(raw: DataFrame) -> DataFrame:
 
 def results_per_load(rows: DataFrame, load: Sequence[str]) -> DataFrame:
     """:func:`results` for rows of any loads, current or not, which the ``load`` columns tell apart."""
+    return first_results(result_entries(rows, load), load)
+
+
+def result_entries(rows: DataFrame, load: Sequence[str] = RACE) -> DataFrame:
+    """Every entry of some raw result rows, typed, with its place in its load. This also works on a stream."""
     fields = {
         **DRIVER_FIELDS,
         **TEAM_FIELDS,
@@ -56,7 +67,18 @@ def results_per_load(rows: DataFrame, load: Sequence[str]) -> DataFrame:
         "status": "entry.status",
         "laps_completed": whole_number("entry.laps"),
     }
-    return _flatten(rows, schemas.RESULT_ENTRY, fields | LOAD_TIME, ["driver_id"], load)
+    return _typed(rows, schemas.RESULT_ENTRY, fields | LOAD_TIME, load)
+
+
+def first_results(entries: DataFrame, load: Sequence[str] = RACE) -> DataFrame:
+    """Each driver's first of :func:`result_entries` in each load."""
+    return _first(entries, [*load, "driver_id"])
+
+
+def cars(raw: DataFrame) -> DataFrame:
+    """The driver, team and car ``number``, as text, of every row of :func:`results`."""
+    fields = {"driver_id": DRIVER_FIELDS["driver_id"], "constructor_id": TEAM_FIELDS["constructor_id"]}
+    return _flatten(current_rows(raw), schemas.CAR_ENTRY, fields | {"number": "entry.number"}, ["driver_id"])
 
 
 def driver_standings(raw: DataFrame) -> DataFrame:
@@ -73,6 +95,16 @@ def driver_standings(raw: DataFrame) -> DataFrame:
 
 def laps(raw: DataFrame) -> DataFrame:
     """One row per driver and lap. A lap whose time is unreadable stays, without seconds."""
+    return _first(lap_entries(current_rows(raw)), LAP)
+
+
+def laps_by_driver(raw: DataFrame) -> DataFrame:
+    """The :func:`laps` that name a driver, partitioned as :func:`first_laps` says."""
+    return first_laps(lap_entries(current_rows(raw)))
+
+
+def lap_entries(rows: DataFrame) -> DataFrame:
+    """Every entry of some raw lap rows, typed, with its place in its load. This also works on a stream."""
     fields = {
         "lap_number": whole_number("entry.lap_number"),
         "driver_id": "entry.driver_id",
@@ -80,7 +112,17 @@ def laps(raw: DataFrame) -> DataFrame:
         "time_str": "entry.time",
         "lap_time_s": to_seconds(lap_millis("entry.time")),
     }
-    return _flatten(current_rows(raw), schemas.LAP_ENTRY, fields | LOAD_TIME, ["lap_number", "driver_id"])
+    return _typed(rows, schemas.LAP_ENTRY, fields | LOAD_TIME, RACE)
+
+
+def first_laps(entries: DataFrame) -> DataFrame:
+    """Time and position of each driver's laps, from the :func:`lap_entries` of current loads.
+
+    They are shuffled once, by race and driver. Dropping repeats, joining starters and summing up a driver's race can
+    all use that partitioning. Laps without a driver, of which a race may have any number, are left out before.
+    """
+    named = entries.where(" AND ".join(f"{key} IS NOT NULL" for key in START)).drop("time_str", "_ingested_at")
+    return _first(named.repartition(*START), LAP)
 
 
 def pit_stops(raw: DataFrame) -> DataFrame:
@@ -115,7 +157,13 @@ def _flatten(
     rows: DataFrame, entry_type: str, fields: Mapping[str, str], entry_key: Sequence[str], load: Sequence[str] = RACE
 ) -> DataFrame:
     """Read ``fields`` from every entry and keep the first entry per load and ``entry_key``."""
-    typed = explode_entries(rows, entry_type).selectExpr(
-        *load, *ENTRY_ORDER, *(f"{value} AS {name}" for name, value in fields.items())
-    )
-    return first_per_key(typed, [*load, *entry_key], *ENTRY_ORDER).selectExpr(*load, *fields)
+    return _first(_typed(rows, entry_type, fields, load), [*load, *entry_key])
+
+
+def _typed(rows: DataFrame, entry_type: str, fields: Mapping[str, str], load: Sequence[str]) -> DataFrame:
+    values = (f"{value} AS {name}" for name, value in fields.items())
+    return explode_entries(rows, entry_type).selectExpr(*load, *ENTRY_ORDER, *values)
+
+
+def _first(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    return first_per_key(entries, key, *ENTRY_ORDER).selectExpr(*entries.drop(*ENTRY_ORDER).columns)

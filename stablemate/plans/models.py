@@ -134,7 +134,9 @@ class Models:
 
     @cached_property
     def mart_lap_pace(self) -> DataFrame:
-        return pace.lap_pace(self.stg_laps, self.stg_results, self.dim_races)
+        """From ``stg_laps`` if that is at hand, or else from laps that are staged in the partitioning it needs."""
+        laps = vars(self).get("stg_laps") or staging.laps_by_driver(self.tables.read("raw_laps"))
+        return pace.lap_pace(laps, self.stg_results, self.dim_races)
 
     @cached_property
     def mart_lap_pace_summary(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Season recaps, from their facts to their text."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stablemate.functions.payloads import as_json
@@ -7,12 +9,15 @@ from stablemate.jobs import narratives
 from stablemate.joins import join_null_safe
 from stablemate.keys import PAIRING
 from stablemate.operators import recaps
+from stablemate.operators.relational import aggregate
 from stablemate.plans.models import RECAP_MART
 from stablemate.plans.reports import Reports
 from stablemate.queries import AS_OF
-from stablemate.sources.lake import Lake
+from stablemate.sources.lake import Lake, open_tables
 from stablemate.sources.scratch import materialize
-from stablemate.writers import StandInWriter, Writer, load_writer
+from stablemate.writers import FactSheetWriter, StandInWriter, Writer, load_writer
+
+logger = logging.getLogger(__name__)
 
 # The session setting that names a text writer, as package.module:attribute.
 WRITER_SETTING = "spark.stablemate.writer"
@@ -53,7 +58,11 @@ def narrative_model_text(spark: SparkSession, data_dir: str, writer: Writer | No
     ``stablemate.writers:ChatWriter``. With neither, the text comes from the rule-based ``FactSheetWriter``,
     which is no language model, and ``model_id`` says so.
     """
-    writer = writer or load_writer(spark.conf.get(WRITER_SETTING, "stablemate.writers:FactSheetWriter"))
+    if writer is None and (configured := spark.conf.get(WRITER_SETTING, None)):
+        writer = load_writer(configured)
+    if writer is None:
+        logger.warning("%s is not set, so recaps come from fixed sentences and no language model.", WRITER_SETTING)
+        writer = FactSheetWriter()
     return materialize(recaps.write_recaps(narrative_prompts(spark, data_dir), writer))
 
 
@@ -66,13 +75,37 @@ def generate_narratives(spark: SparkSession, data_dir: str, writer: Writer | Non
     prompts = materialize(narrative_prompts(spark, data_dir))
 
     def run(name: str) -> DataFrame:
-        outcomes = narratives.update_recaps(lake, prompts, writer or StandInWriter()).outcomes
-        return outcomes.selectExpr(*PAIRING, f"status AS {name}")
+        done = narratives.update_recaps(lake, prompts, writer or StandInWriter(), pacing=narratives.UNPACED)
+        return done.outcomes.selectExpr(*PAIRING, f"status AS {name}")
 
     runs = run("first_run").join(run("second_run"), PAIRING)
     return join_null_safe(runs, lake.read(RECAP_MART), PAIRING, "full").fillna("untouched", ["first_run", "second_run"])
 
 
+def resume_narratives(spark: SparkSession, data_dir: str, pause: float = 0) -> DataFrame:
+    """A drill of the recap job: a run that is broken off midway, and one that finishes from what was stored.
+
+    It shows for each pairing whether its answer survived the stop, and that none that did is paid for again.
+    """
+    stopped = Lake.temporary(spark, data_dir)
+    prompts, writer = materialize(narrative_prompts(spark, data_dir)), StandInWriter()
+    half = max(prompts.where("driver_1_code != driver_2_code").count() // 2, 1)
+    pacing = narratives.Pacing(pause, wave_size=min(half, narratives.PACED.wave_size))
+    for answers in narratives.stored_waves(stopped, narratives.judge_prompts(stopped, prompts), writer, pacing):
+        if not answers.where("error IS NULL").isEmpty():
+            break
+
+    lake = Lake(spark, stopped.root, open_tables(spark, data_dir))
+    saved = narratives.judge_prompts(lake, prompts).selectExpr(*PAIRING, "prompt IS NULL AS saved_before_stop")
+    resumed = aggregate(
+        narratives.update_recaps(lake, prompts, writer, pacing=pacing).outcomes,
+        PAIRING,
+        "int(count_if(status != 'cached')) AS calls_after_stop",
+        "if(any(status = 'error'), 'error', 'generated') AS outcome",
+    )
+    return saved.join(resumed, PAIRING).join(lake.read(RECAP_MART).drop("generated_at"), PAIRING, "left")
+
+
 def narrative_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each cached recap has the form that its prompt asked for, to catch a model drifting."""
     return recaps.format_check(Reports.over(spark, data_dir).mart_season_narrative)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stablemate.operators.reports import overview, pit_stops, reliability
+from stablemate.operators.reports import overview, pit_stops, qualifying, reliability
 from stablemate.operators.reports.selection import EVERYTHING, Selection
 from stablemate.plans.reports import Reports
 
@@ -27,6 +27,11 @@ def quali_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return Reports.over(spark, data_dir).quali_delta
 
 
+def quali_form_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The race at which the qualifying balance between two teammates shifted, and by how much."""
+    return qualifying.form_shift(Reports.over(spark, data_dir).mart_qualifying_h2h)
+
+
 def race_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pairing's race wins and points."""
     return Reports.over(spark, data_dir).race_stats
@@ -114,7 +119,7 @@ def pace_consistency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_time_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teammates' total time in each race over the clean laps that both completed."""
-    return Reports.over(spark, data_dir).keep("stg_laps", "stg_results", "dim_races").race_time_gap
+    return Reports.over(spark, data_dir).keep("stg_results", "dim_races").race_time_gap
 
 
 def pairing_rounds(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -4,8 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stablemate.jobs import publish, warehouse
+from stablemate.jobs import publish, upkeep, warehouse
+from stablemate.jobs.narratives import UNPACED
 from stablemate.jobs.refresh import Refresh
+from stablemate.joins import lookup
+from stablemate.keys import PAIRING, SERIES
 from stablemate.plans.models import STAGING
 from stablemate.plans.reports import Reports
 from stablemate.queries import AS_OF
@@ -32,7 +35,30 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_refresh(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Take each series' current race from landed answers to published marts, with placeholder recaps."""
     lake, serving = Lake.temporary(spark, data_dir), Lake.temporary(spark)
-    return Refresh(lake, serving, today, StandInWriter()).scheduled(lake.read("api_responses"))
+    return _trial(lake, serving, today).scheduled(lake.read("api_responses"))
+
+
+def refresh_served_pages(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Publish everything, run the recurring refresh, and show each pairing's page with its series' outcome."""
+    lake, serving = Lake.temporary(spark, data_dir), Lake.temporary(spark)
+    publish.publish_reports(Reports(lake).keep(*STAGING), serving)
+    outcomes = _trial(lake, serving, today).scheduled(lake.read("api_responses")).selectExpr(*SERIES, "outcome")
+    pages = publish.served_pages(serving)
+    return lookup(pages, outcomes, SERIES, "left").selectExpr(
+        *PAIRING, "coalesce(outcome, 'idle') AS outcome", *pages.drop(*PAIRING).columns
+    )
+
+
+def compact_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive replaced loads, quarantine unusable rows, drop repeats, and tell where each raw row went."""
+    return upkeep.compact_raw_tables(Lake.temporary(spark, data_dir))
+
+
+def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the values that staging cannot read or misreads, and the repeated entries that it drops."""
+    lake = Lake.temporary(spark, data_dir)
+    upkeep.record_rejects(lake)
+    return lake.read(upkeep.REJECTS)
 
 
 def backfill_refresh(
@@ -40,5 +66,8 @@ def backfill_refresh(
 ) -> DataFrame:
     """Take a range of races from landed answers to published marts, with placeholder recaps."""
     lake, serving = Lake.temporary(spark, data_dir), Lake.temporary(spark)
-    responses = lake.read("api_responses")
-    return Refresh(lake, serving, AS_OF, StandInWriter()).backfill(responses, season, first_round, last_round)
+    return _trial(lake, serving, AS_OF).backfill(lake.read("api_responses"), season, first_round, last_round)
+
+
+def _trial(lake: Lake, serving: Lake, today: date) -> Refresh:
+    return Refresh(lake, serving, today, StandInWriter(), UNPACED)

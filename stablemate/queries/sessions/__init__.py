@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stablemate.jobs.session_records import load_session_records
-from stablemate.operators import sessions
+from stablemate.jobs.session_records import build_stint_pace, load_session_records
+from stablemate.operators import sessions, tyres
 from stablemate.plans.models import Models
 from stablemate.sources.lake import Lake, open_tables
 
@@ -30,3 +30,8 @@ def stint_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     records = sessions.race_records(tables.read("raw_session_records"), tables.read("raw_sessions"))
     return sessions.stint_degradation(records)
+
+
+def tyre_management_h2h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which teammate lost less time per lap on the same tyre compound in each race."""
+    return tyres.management(build_stint_pace(Lake.temporary(spark, data_dir)))

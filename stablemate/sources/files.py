@@ -16,6 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, relative to that folder."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A file's content, or None if there is no such file."""
     file_system, location = locate(spark, path)

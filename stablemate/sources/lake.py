@@ -1,29 +1,31 @@
-"""A folder of partitioned Parquet tables that jobs write, with keyed replacement that survives a stop."""
+"""A folder of partitioned Parquet tables that jobs write. A change either happens whole or not at all."""
 
-import json
-import threading
-import uuid
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stablemate.sources import files, scratch
-from stablemate.sources.layout import Scope, partition_columns, series_filter, with_blocks, without_blocks, writer_for
+from stablemate.sources.layout import Scope, holds_series, partition_columns, with_blocks, without_blocks, writer_for
+from stablemate.sources.manifests import Manifest, UnfinishedTableError, read_manifests, write_manifest
 from stablemate.sources.schemas import TABLES
 from stablemate.sources.tables import Folder, Tables, empty_table
 
 
 class Lake:
-    """Plain Parquet tables under ``root``, written by one job at a time.
+    """Parquet tables under ``root``, written by one job at a time.
 
     A source table that has not been written here yet is read from ``seed``, which is never changed,
     or is empty without one. A process that only serves the tables opens the lake ``read_only``.
 
-    Two marker files per table make restarts safe. ``<table>/_schema.json`` is written last, so a table
-    without it is unfinished. ``_journal/<table>`` names staged partitions while they are being swapped
-    in, so that an interrupted swap can be completed before the table is next used. A run removes only what
-    it staged itself, so one that was stopped leaves a folder under ``_staged``.
+    A change writes its partitions once, to a *generation* folder that is not in use, and then a manifest that lists
+    them in place of the old ones. Until then everyone reads the old table, so a failure needs no repair. Nothing is
+    deleted. A generation is written over once the last two versions are done with it, which lets a reader outlast
+    one change.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None, read_only: bool = False):
@@ -31,7 +33,6 @@ class Lake:
         self.root = root.rstrip("/")
         self._seed = seed
         self._read_only = read_only
-        self._recovery = threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, seed_dir: str | None = None, read_only: bool = False) -> "Lake":
@@ -48,26 +49,35 @@ class Lake:
         return cls(spark, scratch.new_folder(spark), open_tables(spark, data_dir) if data_dir else None)
 
     def has(self, name: str) -> bool:
-        """Whether the table has been written here."""
-        return self._schema(name) is not None
+        """Whether the whole table has been written here."""
+        return self._manifest(name).is_whole
 
     def read(self, name: str, scope: Scope | None = None) -> DataFrame:
-        """A table, or only its rows in ``scope``; partitions outside the scope are not scanned."""
+        """A table, or only its rows in ``scope``. One that was built only in part needs a scope."""
+        rows = self.read_around(name, scope)
+        return scope.inside(rows) if scope and scope.applies_to(rows.columns) else rows
+
+    def read_around(self, name: str, scope: Scope | None) -> DataFrame:
+        """At least the rows in ``scope``, by filters that reach the scan. This saves a join if the caller has one."""
         rows = self.read_partitions(name, scope)
-        return scope.inside(rows) if scope and scope.applies_to(rows) else rows
+        return rows.where(scope.bounds) if scope and scope.applies_to(rows.columns) else rows
 
     def read_partitions(self, name: str, scope: Scope | None) -> DataFrame:
-        """At least the table's rows in ``scope``. This saves a join where the caller narrows them anyway."""
-        stored = self._scan(name)
-        if stored is None:
+        """All rows of the partitions that ``scope`` falls into."""
+        manifest = self._manifest(name)
+        if manifest.schema is None:
             return self._initial(name)
-        return without_blocks(stored.where(scope.partition_filter) if scope and scope.applies_to(stored) else stored)
+        if scope and scope.applies_to(StructType.fromJson(manifest.schema).names):
+            return self._scan(name, manifest, scope.reaches)
+        return self._scan(name, self._whole(name, manifest), lambda folder: True)
 
     def read_series(self, name: str, series_id: int) -> DataFrame:
-        """One series' rows of a written table, found by filters alone."""
-        stored = self._scan(name)
-        rows = with_blocks(self._initial(name)) if stored is None else stored
-        return without_blocks(rows.where(series_filter(series_id)))
+        """One series' rows, found by filters alone."""
+        manifest = self._manifest(name)
+        if manifest.schema is None:
+            return self._initial(name).where(f"series_id = {series_id:d}")
+        rows = self._scan(name, manifest, lambda folder: holds_series(folder, series_id))
+        return rows.where(f"series_id = {series_id:d}")
 
     def within(self, scope: Scope | None) -> Tables:
         """All tables, narrowed to a scope."""
@@ -75,104 +85,97 @@ class Lake:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._claim(name)
-        rows = with_blocks(rows)
-        writer_for(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(name))
-        files.write_text(self.spark, self._schema_file(name), rows.schema.json())
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows. A retry may add them again, so this is for tables in which repeated rows count once."""
-        self._require_writable()
-        if self._settle(name):
-            writer_for(with_blocks(rows)).mode("append").parquet(self._folder(name))
-        else:
-            self.write(name, rows)
+        self._change(name, rows, kept=(), is_whole=True)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that starts empty, such as a log, and return them as stored."""
+        if name in TABLES:
+            raise ValueError(f"{name} is a source table, whose rows are replaced by key")
+        before = set(self._manifest(name).folders)
+        after = self._change(name, rows, kept=sorted(before), is_whole=True)
+        return self._scan(name, after, lambda folder: folder not in before)
 
-    def replace(self, name: str, rows: DataFrame, scope: Scope | None) -> None:
+    def replace(self, name: str, rows: DataFrame, scope: Scope | None, starts_empty: bool = True) -> None:
         """Put ``rows`` in place of what :meth:`read` gives for ``scope``, rewriting only the partitions concerned.
 
-        All ``rows`` must lie in the scope. A key of the scope that has no new rows loses its old ones.
+        All ``rows`` must lie in the scope. A key of the scope that has no new rows loses its old ones. If a new table
+        does not rightly start empty, its other keys are still to be built, and it is marked as not whole.
         """
-        self._require_writable()
-        if scope is None or not scope.applies_to(rows):
+        manifest = self._manifest(name)
+        if scope is None or not scope.applies_to(rows.columns):
             self.write(name, rows)
-        elif (stored := self._scan(name)) is None:
-            self.write(name, scope.outside(self._initial(name)).unionByName(rows) if name in TABLES else rows)
+        elif manifest.schema is None and name in TABLES:
+            self.write(name, scope.outside(self._initial(name)).unionByName(rows))
+        elif manifest.schema is None:
+            self._change(name, rows, kept=(), is_whole=starts_empty)
         elif not scope.is_empty:
-            stored = stored.where(scope.partition_filter)
-            self._rewrite_partitions(name, stored, scope.outside(stored).unionByName(with_blocks(rows)))
-
-    def _rewrite_partitions(self, name: str, old: DataFrame, new: DataFrame) -> None:
-        stage = f"_staged/{uuid.uuid4().hex}"
-        new.write.parquet(self._folder(stage))
-        staged = self._parquet(stage, old.schema)
-
-        # An overwrite only reaches partitions that receive rows, so those left without any are cleared first.
-        names = list(partition_columns(old.columns))
-        for emptied in old.select(names).distinct().subtract(staged.select(names).distinct()).collect():
-            partition = "/".join(f"{column}={emptied[column]}" for column in names)
-            staged.drop(*names).limit(0).write.mode("overwrite").parquet(self._folder(f"{name}/{partition}"))
-
-        files.write_text(self.spark, self._journal_file(name), stage)
-        self._swap_in(name, staged)
-        file_system, location = files.locate(self.spark, self._folder(stage))
-        file_system.delete(location, True)
-
-    def _swap_in(self, name: str, staged: DataFrame) -> None:
-        writer_for(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder(name))
-        files.write_text(self.spark, self._journal_file(name), "")
-
-    def _scan(self, name: str) -> DataFrame | None:
-        schema = self._settle(name)
-        return self._parquet(name, schema) if schema else None
-
-    def _settle(self, name: str) -> StructType | None:
-        """A written table's schema, after completing any swap that was interrupted."""
-        schema = self._schema(name)
-        if schema and not self._read_only:
-            with self._recovery:
-                if interrupted := files.read_text(self.spark, self._journal_file(name)):
-                    self._swap_in(name, self._parquet(interrupted, schema))
-        return schema
-
-    def _initial(self, name: str) -> DataFrame:
-        if name not in TABLES:
-            raise FileNotFoundError(f"{name} has not been built in {self.root}")
-        return self._seed.read(name) if self._seed else empty_table(self.spark, TABLES[name])
+            neighbours = scope.outside(self._scan(name, manifest, scope.reaches))
+            self.replace_partitions(name, neighbours.unionByName(rows), scope)
 
-    def _claim(self, name: str) -> None:
-        """Mark a table as unfinished and open its journal, refusing a folder that something else put there."""
-        self._require_writable()
-        if files.exists(self.spark, self._folder(name)):
-            if not files.exists(self.spark, self._journal_file(name)):
-                raise FileExistsError(f"{self._folder(name)} exists and is not a table of this lake")
-            files.write_text(self.spark, self._schema_file(name), "")
-        files.write_text(self.spark, self._journal_file(name), "")
+    def replace_partitions(self, name: str, rows: DataFrame, scope: Scope) -> None:
+        """Put ``rows`` in place of what :meth:`read_partitions` gives of a written table."""
+        manifest = self._manifest(name)
+        kept = [folder for folder in manifest.folders if not scope.reaches(folder)]
+        self._change(name, rows, kept, manifest.is_whole)
 
-    def _require_writable(self) -> None:
+    def _change(self, name: str, rows: DataFrame, kept: Sequence[str], is_whole: bool) -> Manifest:
         if self._read_only:
             raise PermissionError(f"{self.root} was opened read-only")
+        versions = read_manifests(self.spark, self._folder(name)) or [self._claim(name)]
+        in_use = {folder.partition("/")[0] for manifest in versions for folder in manifest.folders}
+        generation = next(f"g{number}" for number in count() if f"g{number}" not in in_use)
 
-    def _schema(self, name: str) -> StructType | None:
-        text = files.read_text(self.spark, self._schema_file(name))
-        return StructType.fromJson(json.loads(text)) if text else None
+        rows = with_blocks(rows)
+        writer = writer_for(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self._folder(name)}/{generation}")
+        pattern = "/".join([generation, *(f"{column}=*" for column in partition_columns(rows.columns))])
+        folders = (*kept, *files.list_names(self.spark, self._folder(name), pattern))
+        manifest = Manifest(versions[0].version + 1, rows.schema.jsonValue(), folders, is_whole)
+        self._swap_in(name, manifest)
+        return manifest
+
+    def _claim(self, name: str) -> Manifest:
+        """Mark the lake and a new table's folder as ours before any data goes there."""
+        file_system, location = files.locate(self.spark, f"{self.root}/_lake")
+        file_system.mkdirs(location)
+        write_manifest(self.spark, self._folder(name), Manifest())
+        return Manifest()
+
+    def _swap_in(self, name: str, manifest: Manifest) -> None:
+        write_manifest(self.spark, self._folder(name), manifest)
+
+    def _manifest(self, name: str) -> Manifest:
+        return next(iter(read_manifests(self.spark, self._folder(name))), Manifest())
+
+    def _whole(self, name: str, manifest: Manifest) -> Manifest:
+        if not manifest.is_whole:
+            raise UnfinishedTableError(f"{name} has only been built for some series in {self.root}; run a full build")
+        return manifest
+
+    def _scan(self, name: str, manifest: Manifest, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The chosen partitions. Spark finds partition values below one base folder, so generations are read apart."""
+        schema, generations = StructType.fromJson(manifest.schema).toNullable(), defaultdict(list)
+        for folder in filter(is_wanted, manifest.folders):
+            generations[folder.partition("/")[0]].append(f"{self._folder(name)}/{folder}")
+        parts = [
+            self.spark.read.schema(schema).option("basePath", f"{self._folder(name)}/{generation}").parquet(*paths)
+            for generation, paths in generations.items()
+        ]
+        rows = reduce(DataFrame.union, parts) if parts else empty_table(self.spark, schema.toDDL())
+        return without_blocks(rows.selectExpr(*schema.names))
 
-    def _parquet(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._folder(name)).selectExpr(*schema.names)
+    def _initial(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise FileNotFoundError(f"{name} has not been built in {self.root}")
+        return self._seed.read(name) if self._seed else empty_table(self.spark, TABLES[name])
 
     def _folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _schema_file(self, name: str) -> str:
-        return f"{self.root}/{name}/_schema.json"
-
-    def _journal_file(self, name: str) -> str:
-        return f"{self.root}/_journal/{name}"
-
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The source tables in a plain folder or in a lake, for reading."""
-    if files.exists(spark, f"{data_dir}/_journal"):
+    if files.exists(spark, f"{data_dir}/_lake"):
         return Lake.open(spark, data_dir, read_only=True)
     return Folder(spark, data_dir)
 

@@ -1,9 +1,11 @@
 """How stored tables are partitioned, and which partitions a set of keys falls into."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Row
+from pyspark.sql import functions as F
 
 from stablemate.joins import lookup
 
@@ -40,9 +42,14 @@ def without_blocks(rows: DataFrame) -> DataFrame:
     return rows.drop(*(name for name, (source, _) in PARTITION_COLUMNS.items() if name != source))
 
 
-def series_filter(series_id: int) -> str:
-    """A condition for one series that also rules out the other blocks' partitions."""
-    return f"series_id = {series_id:d} AND series_block = {series_id:d} DIV {SERIES_PER_BLOCK}"
+def partition_values(folder: str) -> dict[str, str]:
+    """The partition columns and values that a folder's path names."""
+    return dict(part.split("=") for part in folder.split("/") if "=" in part)
+
+
+def holds_series(folder: str, series_id: int) -> bool:
+    """Whether a partition folder is one of a series' block. Spark's ``DIV`` rounds towards zero."""
+    return partition_values(folder).get("series_block") == str(int(Fraction(series_id, SERIES_PER_BLOCK)))
 
 
 def writer_for(rows: DataFrame) -> DataFrameWriter:
@@ -64,17 +71,24 @@ def writer_for(rows: DataFrame) -> DataFrameWriter:
 class Scope:
     """The part of the data that a job works on: some series, seasons, races, pairings or sessions.
 
-    ``keys`` is read several times, so it should be cheap to compute. It stays on the cluster; only
-    the names of the partitions it falls into are collected.
+    ``keys`` is read several times, so it should be cheap to compute. It stays on the cluster; only one row for each
+    partition that it falls into is collected, which is less than listing that partition's files takes.
     """
 
     def __init__(self, keys: DataFrame):
         self.keys = keys
         self.columns = keys.columns
+        self._numbers = [name for name, kind in keys.dtypes if kind in ("int", "bigint")]
 
-    def applies_to(self, rows: DataFrame) -> bool:
-        """Whether the rows have this scope's key. A lookup shared by all series does not."""
-        return set(self.columns) <= set(rows.columns)
+    def widened_to(self, columns: Sequence[str]) -> "Scope":
+        """The scope of the coarser keys, such as the seasons of some races."""
+        wider = Scope(self.keys.selectExpr(*columns))
+        wider._extents = self._extents
+        return wider
+
+    def applies_to(self, columns: Sequence[str]) -> bool:
+        """Whether a table with these columns has this scope's key. A lookup shared by all series does not."""
+        return set(self.columns) <= set(columns)
 
     def inside(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.keys, self.columns, "left_semi").selectExpr(*rows.columns)
@@ -82,20 +96,31 @@ class Scope:
     def outside(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.keys, self.columns, "left_anti").selectExpr(*rows.columns)
 
+    def reaches(self, folder: str) -> bool:
+        """Whether one of the keys falls into a partition folder."""
+        values = partition_values(folder)
+        return tuple(values[name] for name in partition_columns(self.columns)) in self._partitions
+
     @property
     def is_empty(self) -> bool:
-        return not self._partitions
+        return not self._extents
 
-    @property
-    def partition_filter(self) -> str:
-        """A condition on partition columns that holds for every partition with one of the keys."""
+    @cached_property
+    def bounds(self) -> str:
+        """A condition that all keys meet and that Parquet statistics can answer: the range of each number."""
         if self.is_empty:
             return "false"
-        names = ", ".join(partition_columns(self.columns))
-        wanted = ", ".join(f"'{partition}'" for partition in self._partitions)
-        return f"concat_ws('/', {names}) IN ({wanted})"
+        least = {name: min(row[f"least_{name}"] for row in self._extents) for name in self._numbers}
+        greatest = {name: max(row[f"greatest_{name}"] for row in self._extents) for name in self._numbers}
+        return " AND ".join(f"{name} >= {least[name]} AND {name} <= {greatest[name]}" for name in self._numbers)
+
+    @cached_property
+    def _partitions(self) -> set[tuple[str, ...]]:
+        return {tuple(str(row[name]) for name in partition_columns(self.columns)) for row in self._extents}
 
     @cached_property
-    def _partitions(self) -> list[str]:
-        values = ", ".join(partition_columns(self.columns).values())
-        return [row[0] for row in self.keys.selectExpr(f"concat_ws('/', {values})").distinct().collect()]
+    def _extents(self) -> list[Row]:
+        least = (F.min(name).alias(f"least_{name}") for name in self._numbers)
+        greatest = (F.max(name).alias(f"greatest_{name}") for name in self._numbers)
+        by_partition = with_blocks(self.keys.dropna()).groupBy(*partition_columns(self.columns))
+        return by_partition.agg(*least, *greatest).collect()

@@ -54,6 +54,7 @@ CIRCUIT = _object("circuitId", "circuitName", Location=_object("locality", "coun
 
 QUALIFYING_ENTRY = _object("position", "Q1", "Q2", "Q3", Driver=DRIVER, Constructor=CONSTRUCTOR)
 RESULT_ENTRY = _object("grid", "position", "points", "status", "laps", Driver=DRIVER, Constructor=CONSTRUCTOR)
+CAR_ENTRY = _object("number", Driver=_object("driverId"), Constructor=_object("constructorId"))
 STANDINGS_ENTRY = _object("position", "points", "wins", Driver=DRIVER, Constructors=_list(CONSTRUCTOR))
 LAP_ENTRY = _object("lap_number", "driver_id", "position", "time")
 PIT_STOP_ENTRY = _object("driverId", "stop", "lap", "time", "duration")

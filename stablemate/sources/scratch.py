@@ -35,6 +35,12 @@ def release(*tables: DataFrame) -> None:
             _remove(table.sparkSession, folder)
 
 
+def derived_from(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Return rows that are the only reader of a materialized table, so that releasing them removes it."""
+    _FOLDERS[rows] = _FOLDERS.pop(table)
+    return rows
+
+
 @contextmanager
 def held(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a long-running stream leaves nothing behind."""

@@ -1,31 +1,42 @@
-"""Race scores, clean laps and session pace, kept current from streams of raw rows."""
+"""Race scores, clean laps and session pace, kept current from streams of raw rows.
+
+JSON is parsed once, on arrival. The logs hold typed rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stablemate.keys import RACE, SEASON, START
+from stablemate.keys import CAR, RACE, SEASON, START
 from stablemate.operators import head_to_head, loads, pace, sessions, staging
 from stablemate.operators.reports import races
+from stablemate.sources import scratch
 from stablemate.sources.lake import Lake
 from stablemate.sources.layout import Scope
 from stablemate.streaming.batches import Log, follow
 
+RACE_OUTCOMES = "live_race_outcomes"
 RACE_SCORES = "live_race_scores"
 LAP_PACE = "live_lap_pace"
 SESSION_PACE = "live_session_pace"
 
-RESULTS_LOG = Log("streamed_results", SEASON, loads.current_rows)
-LAPS_LOG = Log("streamed_laps", RACE, loads.current_rows)
-SESSION_LAPS_LOG = Log("streamed_session_laps", ["session_key"], sessions.current_records)
+RESULTS_LOG = Log("streamed_results", RACE, loads.newest_entries)
+LAPS_LOG = Log("streamed_laps", RACE, loads.newest_entries)
+SESSION_LAPS_LOG = Log("streamed_session_laps", [*CAR, "record_number"], sessions.current_records)
 
 
 def follow_race_scores(raw_results: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep ``live_race_scores`` at each pairing's score. A pairing found only in replaced loads vanishes."""
+    """Keep ``live_race_scores`` at each pairing's score. A pairing found only in replaced loads vanishes.
+
+    Only the touched races are paired up again. Their seasons' scores are then summed from the stored outcomes.
+    """
 
-    def update(raw: DataFrame, seasons: Scope) -> None:
-        lake.replace(RACE_SCORES, races.scores(head_to_head.race_outcomes(staging.results(raw))), seasons)
+    def update(entries: DataFrame, touched: Scope) -> None:
+        results = staging.first_results(loads.newest_entries(entries))
+        lake.replace(RACE_OUTCOMES, head_to_head.race_outcomes(results), touched)
+        seasons = touched.widened_to(SEASON)
+        lake.replace(RACE_SCORES, races.scores(lake.read(RACE_OUTCOMES, seasons)), seasons)
 
-    return follow(raw_results, lake, RESULTS_LOG, update, interval)
+    return follow(staging.result_entries(raw_results), lake, RESULTS_LOG, update, interval)
 
 
 def follow_lap_pace(raw_laps: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -34,17 +45,28 @@ def follow_lap_pace(raw_laps: DataFrame, lake: Lake, interval: str | None = None
     Any arrival can move its race's median, so all laps of a touched race are judged again.
     """
 
-    def update(raw: DataFrame, touched: Scope) -> None:
+    def update(entries: DataFrame, touched: Scope) -> None:
         starts = staging.results(lake.read("raw_results", touched)).selectExpr(*START, *pace.ENTRANT)
-        lake.replace(LAP_PACE, pace.clean_laps(staging.laps(raw), starts), touched)
+        with scratch.held(lake.spark, starts) as starts:
+            laps = staging.first_laps(loads.newest_entries(entries))
+            lake.replace(LAP_PACE, pace.clean_laps(laps, starts), touched)
 
-    return follow(raw_laps, lake, LAPS_LOG, update, interval)
+    return follow(staging.lap_entries(raw_laps), lake, LAPS_LOG, update, interval)
 
 
 def follow_session_pace(records: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep ``live_session_pace`` at each session's five-minute figures. A correction can empty a window."""
+    """Keep ``live_session_pace`` at each session's five-minute figures. A correction can empty a window.
+
+    Only the windows that hold any version of an arrived lap are worked out again.
+    """
 
-    def update(laps: DataFrame, touched: Scope) -> None:
-        lake.replace(SESSION_PACE, sessions.windowed_pace(sessions.current_records(laps)), touched)
+    def update(versions: DataFrame, touched: Scope) -> None:
+        changed = versions.where("window_start IS NOT NULL").selectExpr(*sessions.WINDOW).distinct()
+        with scratch.held(lake.spark, changed) as changed:
+            windows = Scope(changed)
+            logged = lake.read_around(SESSION_LAPS_LOG.table, touched.widened_to(["session_key"]))
+            contenders = logged.join(windows.inside(logged), SESSION_LAPS_LOG.keys, "left_semi")
+            laps = windows.inside(sessions.current_records(contenders))
+            lake.replace(SESSION_PACE, sessions.windowed_pace(laps), windows)
 
-    return follow(records.where("record_type = 'lap'"), lake, SESSION_LAPS_LOG, update, interval)
+    return follow(sessions.timed_laps(records), lake, SESSION_LAPS_LOG, update, interval)

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import uuid
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,3 +35,33 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def executed_nodes(result: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run a plan, and give the name and metrics of each step that ran. A reused shuffle counts once."""
+    result.collect()
+    nodes, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, metrics, children = node.nodeName(), node.metrics().toList(), node.children()
+        values = (metrics.apply(place) for place in range(metrics.size()))
+        nodes.append((name, {metric._1(): metric._2().value() for metric in values}))
+        waiting += [children.apply(place) for place in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+    return nodes
+
+
+@contextlib.contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that is filled with the ids of the Spark jobs that the block ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs += context.statusTracker().getJobIdsForGroup(group)

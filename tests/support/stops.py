@@ -5,8 +5,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from stablemate.sources.lake import Lake
+from stablemate.sources.manifests import read_manifests
 
 
 @contextlib.contextmanager
@@ -14,16 +16,28 @@ def stopping_at(method: str, table: str) -> Iterator[None]:
     """Expect the enclosed job to die when it calls a method of a lake for one table."""
     original = getattr(Lake, method)
 
-    def interrupted(lake: Lake, name: str, *arguments: object) -> object:
+    def interrupted(lake: Lake, name: str, *arguments: object, **options: object) -> object:
         if name == table:
             raise InterruptedError("stopped by the test")
-        return original(lake, name, *arguments)
+        return original(lake, name, *arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Lake, method, interrupted)
         yield
 
 
-def data_files(lake: Lake, pattern: str) -> set[Path]:
-    """Spark names every file it writes anew, so an equal set means that nothing was rewritten."""
-    return set(Path(lake.root).glob(f"{pattern}/**/*.parquet"))
+def data_files(lake: Lake, tables: str, partition: str = "") -> set[Path]:
+    """The files that make up some tables. Spark names every file anew, so an equal set means nothing was rewritten."""
+    return {
+        file
+        for table in Path(lake.root).glob(tables)
+        for manifest in read_manifests(lake.spark, str(table))[:1]
+        for folder in manifest.folders
+        if partition in folder
+        for file in (table / folder).glob("*.parquet")
+    }
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose tasks fail once they are being written."""
+    return rows.repartition(2).where("assert_true(rand() < 0, 'failed by the test') IS NULL")

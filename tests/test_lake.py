@@ -6,9 +6,10 @@ import pytest
 from stablemate.sources import files, scratch
 from stablemate.sources.lake import Lake
 from stablemate.sources.layout import Scope
+from stablemate.sources.manifests import MANIFEST_FILES, UnfinishedTableError
 from tests.support.compare import rows
-from tests.support.plans import plan
-from tests.support.stops import data_files, stopping_at
+from tests.support.plans import counting_jobs, plan
+from tests.support.stops import data_files, failing, stopping_at
 
 STORED = [(2025, 1, "old"), (2026, 1, "old"), (2026, 2, "neighbour"), (2026, 9000, "far")]
 
@@ -44,7 +45,7 @@ def test_replacing_keys_rewrites_only_their_partitions(lake, notes, scope):
 
     assert rows(lake.read("notes")) == [STORED[0], (2026, 1, "new"), *STORED[2:], (2027, 1, "new")]
     assert len(before & data_files(lake, "notes")) == 2
-    assert not data_files(lake, "_staged")
+    assert set(Path(lake.root).rglob("*.parquet")) == before | data_files(lake, "notes")
 
 
 def test_a_key_without_new_rows_loses_its_old_ones(lake, notes, scope):
@@ -52,28 +53,77 @@ def test_a_key_without_new_rows_loses_its_old_ones(lake, notes, scope):
     assert rows(lake.read("notes")) == STORED[2:]
 
 
-def test_an_interrupted_swap_loses_no_neighbouring_rows(spark, lake, notes, scope):
-    with stopping_at("_swap_in", "notes"):
-        lake.replace("notes", notes((2026, 1, "new")), scope((2026, 1)))
-    # Leave the partition as a commit does that has dropped the old files but not yet moved in the new.
-    notes().drop("season").write.mode("overwrite").parquet(f"{lake.root}/notes/season=2026/series_block=0")
+def test_emptying_many_partitions_takes_no_job_for_each(spark, lake, notes, scope):
+    seasons = range(1980, 2010)
+    lake.append("notes", notes(*((season, 1, "old") for season in seasons)))
+
+    with counting_jobs(spark) as jobs:
+        lake.replace("notes", notes(), scope(*((season, 1) for season in seasons)))
 
-    assert rows(Lake(spark, lake.root).read("notes")) == [STORED[0], (2026, 1, "new"), *STORED[2:]]
+    assert rows(lake.read("notes")) == STORED
+    assert 0 < len(jobs) < 10
 
 
-def test_rows_appended_after_an_interrupted_swap_are_not_lost_to_its_completion(lake, notes, scope):
+def test_an_interrupted_change_leaves_the_table_as_it_was_until_it_is_repeated(spark, lake, notes, scope):
     with stopping_at("_swap_in", "notes"):
-        lake.replace("notes", notes((2026, 1, "new")), scope((2026, 1)))
+        lake.replace("notes", notes((2026, 1, "new")), scope((2025, 1), (2026, 1)))
+    restarted = Lake(spark, lake.root)
+    assert rows(restarted.read("notes")) == STORED
+
+    restarted.append("notes", notes((2027, 3, "added")))
+    restarted.replace("notes", notes((2026, 1, "new")), scope((2025, 1), (2026, 1)))
+    assert rows(restarted.read("notes")) == [(2026, 1, "new"), *STORED[2:], (2027, 3, "added")]
+
+
+def test_a_failed_write_leaves_the_old_table_or_the_seed(lake_of, season_dir):
+    lake = lake_of(season_dir)
+    for size in (4, 2):
+        with pytest.raises(Exception, match="failed by the test"):
+            lake.write("status_mapping", failing(lake.read("status_mapping")))
+        assert lake.read("status_mapping").count() == size
+        lake.write("status_mapping", lake.read("status_mapping").limit(2))
+
+
+@pytest.mark.parametrize("length", [0, 40])
+def test_a_manifest_that_was_cut_short_leaves_the_version_before(lake, notes, length):
+    lake.write("notes", notes((2026, 1, "new")))
+    newest = Path(lake.root, "notes", MANIFEST_FILES[0])
+    newest.write_bytes(newest.read_bytes()[:length])
+    assert rows(lake.read("notes")) == STORED
 
-    lake.append("notes", notes((2026, 3, "added")))
 
-    assert {(2026, 1, "new"), (2026, 3, "added")} <= set(rows(lake.read("notes")))
+def test_a_table_that_lost_its_manifests_is_not_taken_for_unwritten(lake_of, season_dir):
+    lake = lake_of(season_dir)
+    lake.write("status_mapping", lake.read("status_mapping").limit(2))
+    for name in MANIFEST_FILES:
+        Path(lake.root, "status_mapping", name).write_text("")
+    with pytest.raises(UnfinishedTableError):
+        lake.read("status_mapping")
 
 
-def test_scoped_reads_prune_partitions(lake, scope):
+def test_a_table_built_only_in_part_is_not_read_as_a_whole(lake, notes, scope):
+    for series_id in (1, 2):
+        lake.replace("part", notes((2026, series_id, "new")), scope((2026, series_id)), starts_empty=False)
+
+    assert not lake.has("part")
+    assert rows(lake.read("part", scope((2026, 1)))) == [(2026, 1, "new")]
+    with pytest.raises(UnfinishedTableError):
+        lake.read("part")
+
+
+def test_a_reader_outlasts_a_change_and_old_generations_are_reused(lake, notes):
+    for version in range(5):
+        reader, before = lake.read("notes"), rows(lake.read("notes"))
+        lake.write("notes", notes((2026, version, "new")))
+        assert rows(reader) == before
+    assert len(list(Path(lake.root).rglob("*.parquet"))) == 3
+
+
+def test_scoped_reads_open_only_their_partitions(lake, scope):
     for narrowed in (lake.read("notes", scope((2026, 9000))), lake.read_series("notes", 9000)):
         assert rows(narrowed) == [STORED[3]]
-        assert "series_block" in plan(narrowed).partition("PartitionFilters:")[2].splitlines()[0]
+        assert ["season=2026/series_block=2" in path for path in narrowed.inputFiles()] == [True]
+        assert "(series_id,9000)" in plan(narrowed).partition("PushedFilters:")[2].splitlines()[0]
 
 
 def test_source_tables_come_from_the_seed_until_written(lake_of, season_dir):
@@ -88,7 +138,7 @@ def test_a_folder_that_the_lake_did_not_write_is_never_overwritten(lake, notes):
     foreign.parent.mkdir()
     foreign.write_text("keep")
 
-    with pytest.raises(FileExistsError):
+    with pytest.raises(UnfinishedTableError, match="not a table of this lake"):
         lake.write("photos", notes())
     assert foreign.read_text() == "keep"
 
@@ -110,6 +160,15 @@ def test_held_rows_are_removed_after_their_block(spark):
     assert not any(files.exists(spark, path) for path in written)
 
 
+def test_only_materialized_tables_can_be_released(spark, lake):
+    stored = lake.read("notes")
+    copy = scratch.materialize(stored)
+    written = copy.inputFiles()
+    scratch.release(stored, copy, copy)
+    assert not any(files.exists(spark, path) for path in written)
+    assert rows(stored) == STORED
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,7 +8,8 @@ from stablemate.operators.reports.selection import Selection
 from stablemate.plans.models import MARTS
 from stablemate.plans.reports import REPORTS, Reports
 from stablemate.queries.reports import lap_pace_filtered
-from tests.support.plans import plan
+from tests.support.feeds import finished, timed
+from tests.support.plans import NO_COALESCING, configured, executed_nodes, largest_task_share, plan
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,25 @@ def test_each_feed_is_unpacked_once_however_often_it_is_used(spark, sample_dir,
     executed = set(re.findall(r"Generate \((\d+)\)", text.partition("== Initial Plan ==")[0]))
     unpacking = re.findall(r"\((\d+)\) Generate.*\nInput.*\nArguments: posexplode", text)
     assert len(executed.intersection(unpacking)) == feeds
+
+
+@pytest.mark.parametrize("dataset", ["mart_lap_pace_summary", "race_time_gap"])
+def test_laps_are_shuffled_once_as_rows(spark, sample_dir, dataset):
+    laps = Reports.over(spark, sample_dir).stg_laps.count()
+    nodes = executed_nodes(Reports.over(spark, sample_dir)[dataset])
+    shuffled = [metrics["shuffleRecordsWritten"] for name, metrics in nodes if name == "Exchange"]
+    assert sum(count > laps / 2 for count in shuffled) == 1
+
+
+@pytest.mark.parametrize("dataset", MARTS)
+def test_no_join_is_forced_to_hold_a_growing_side_in_memory(reports, dataset):
+    assert "ShuffledHashJoin" not in plan(reports[dataset])
+
+
+def test_the_laps_of_one_huge_race_stay_spread(spark, tables, models_of):
+    drivers = [f"d{number}_x" for number in range(400)]
+    tables.load("results", 1, [finished(driver_id) for driver_id in drivers])
+    for driver_id in drivers:
+        tables.load("laps", 1, timed(driver_id, *["1:30.000"] * 10), part=driver_id)
+    with configured(spark, NO_COALESCING):
+        assert largest_task_share(models_of(tables).mart_lap_pace) < 0.25

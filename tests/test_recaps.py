@@ -2,9 +2,12 @@
 
 import hashlib
 import json
+import time
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from stablemate.jobs import narratives
 from stablemate.keys import IDS, PAIRING
@@ -17,6 +20,7 @@ from tests.support.compare import only, rows, sql_result
 from tests.support.feeds import SEASON, SERIES_ID, day, finished
 from tests.support.plans import configured
 from tests.support.season import worked_season
+from tests.support.stops import stopping_at
 
 OLD_RECAP = ("<p>old</p>", "quill-1", "0" * 64, day(0))
 
@@ -104,6 +108,60 @@ def test_each_miss_is_sent_once_and_a_failure_keeps_the_old_recap(tables, lake_o
     assert rows(lake.read("mart_season_narrative")) == after_first
 
 
+def logging_writer(path):
+    def writer(request):
+        with path.open("a") as log:
+            log.write(f"{request.series_id} {time.monotonic()}\n")
+        return "<p>new</p>"
+
+    writer.model_id = "quill-2"
+    return writer
+
+
+def many_prompts(prompts, series):
+    return prompts.limit(1).withColumn("series_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(series))))
+
+
+def test_a_restart_sends_only_the_prompts_whose_answers_were_not_stored(lake_of, prompts, tmp_path):
+    lake, prompts, pacing = lake_of(), many_prompts(prompts, 7), narratives.Pacing(pause=0, wave_size=2)
+    waves = narratives.stored_waves(
+        lake, narratives.judge_prompts(lake, prompts), logging_writer(tmp_path / "first"), pacing
+    )
+    next(waves)
+    with stopping_at("_swap_in", narratives.CACHE):
+        next(waves)
+
+    restart = narratives.update_recaps(lake, prompts, logging_writer(tmp_path / "second"), pacing=pacing)
+
+    first, second = (sorted((tmp_path / run).read_text().split()[::2]) for run in ("first", "second"))
+    assert (first, second) == (list("1234"), list("34567"))
+    assert restart.counts == {"generated": 5, "cached": 2, "error": 0}
+    assert lake.read("mart_season_narrative").count() == 7
+
+
+def test_the_pause_holds_between_any_two_calls_of_a_job(lake_of, prompts, tmp_path):
+    pacing = narratives.Pacing(pause=0.2, tasks=4, wave_size=4)
+    narratives.update_recaps(lake_of(), many_prompts(prompts, 6), logging_writer(tmp_path / "calls"), pacing=pacing)
+    times = sorted(map(float, (tmp_path / "calls").read_text().split()[1::2]))
+    assert len(times) == 6 and min(later - earlier for earlier, later in pairwise(times)) >= 0.2
+
+
+def test_a_drill_saves_some_answers_and_pays_only_for_the_others(spark, season_dir):
+    drill = queries.resume_narratives(spark, season_dir)
+    assert rows(drill, "narrative_text", "saved_before_stop", "calls_after_stop", "outcome") == [
+        ("<p>ZED vs ANN, 2026</p>", True, 0, "generated"),
+        ("<p>ZED vs COX, 2026</p>", False, 1, "generated"),
+    ]
+
+
+def test_a_merge_makes_only_the_recaps_of_changed_facts_due(lake_of, prompts):
+    tables = worked_season()
+    tables.answer("results", 3, [finished("a_zed", 1, 2, 18), finished("c_cox", 6, 1, 25)])
+    lake = lake_of(tables)
+    due = narratives.recaps_due_after_merge(lake, lake.read("api_responses"), prompts, SEASON)
+    assert rows(due, "driver_2_code", "reason") == [("COX", "changed")]
+
+
 def test_the_job_takes_a_season_and_a_force_switch_and_needs_a_writer(season, lake_of):
     lake = lake_of()
     for mart in (*RACE_MARTS, *SUMMARY_MARTS):

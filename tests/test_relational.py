@@ -1,6 +1,7 @@
 import random
 import statistics
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,12 +11,13 @@ from tests.support.compare import assert_same, rows
 from tests.support.plans import NO_COALESCING, configured, largest_task_share
 
 
-def test_median_matches_brute_force_for_odd_even_and_repeated_values(spark):
+@pytest.mark.parametrize("bucket_bits", [0, 2, 9])
+def test_median_matches_brute_force_for_odd_even_and_repeated_values(spark, bucket_bits):
     draw = random.Random(3)
     groups = {size: [draw.randint(-3, 9) for _ in range(size)] for size in range(1, 40)}
     values = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key INT, value BIGINT")
 
-    medians = relational.exact_median(values, ["key"], "value", "median")
+    medians = relational.exact_median(values, ["key"], "value", "median", bucket_bits)
 
     assert dict(rows(medians)) == {key: statistics.median(group) for key, group in groups.items()}
 

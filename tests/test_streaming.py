@@ -3,12 +3,13 @@
 Logs are compacted after every second batch here, which must not change any result.
 """
 
+import json
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
-from stablemate.operators import loads, sessions
+from stablemate.operators import loads, pace, sessions
 from stablemate.plans.models import Models
 from stablemate.sources.tables import Folder, stream_files
 from stablemate.streaming import batches, live_tables, raw_tables
@@ -52,6 +53,8 @@ def test_a_delivery_is_stored_once_whole_and_withdrawn_if_spoilt(tables, lake_of
     land()
     assert stored() == [(1, day(2), 2), (2, day(2), 1)]
     assert lake.read("raw_laps").count() == 2
+    contents = loads.load_contents(loads.all_feeds(lake.read))
+    assert rows(contents, "feed", "entries", "drivers") == [("laps", 2, 2), ("results", 1, 1)]
 
     tables.answer("laps", 1, None, at=2, offset=100, attempt=2, status=503)
     tables.answer("results", 2, None, at=2, attempt=2, status=503)
@@ -94,6 +97,11 @@ def test_a_corrected_load_withdraws_what_the_earlier_one_scored(tables, lake_of,
     land()
     assert scores() == [("COX", 0, 18.0)]
 
+    tables.load("results", 2, [finished("a_zed", position=1, points=25), finished("c_cox", position=2)])
+    land()
+    assert scores() == [("COX", 1, 43.0)]
+    assert "raw_data" not in lake.read(live_tables.RESULTS_LOG.table).columns
+
 
 def test_laps_change_sides_when_an_arrival_moves_the_median(tables, lake_of, lander):
     tables.load("results", 1, [finished("a_zed"), finished("b_ann")])
@@ -112,6 +120,9 @@ def test_laps_change_sides_when_an_arrival_moves_the_median(tables, lake_of, lan
         land()
     land()
     assert kept() == [(60.0,), (61.0,), (120.0,)]
+    totals = [row[3:] for row in rows(pace.lap_totals(lake.read(live_tables.LAP_PACE)))]
+    assert totals == [("a_zed", "alpha", 3, 241, 60, 120), ("b_ann", "alpha", 2, 221, 110, 111)]
+    assert "raw_data" not in lake.read(live_tables.LAPS_LOG.table).columns
 
 
 def test_session_pace_ends_like_a_batch_run_whatever_the_borders(spark, unruly_dir, lake_of, lander):
@@ -123,7 +134,29 @@ def test_session_pace_ends_like_a_batch_run_whatever_the_borders(spark, unruly_d
     for batch in (shuffled[300:], shuffled[:150], shuffled[100:350]):
         land(batch)
 
-    assert_same(lake.read(live_tables.SESSION_PACE), sessions.windowed_pace(sessions.current_records(records)))
+    laps = sessions.timed_laps(sessions.current_records(records))
+    assert_same(lake.read(live_tables.SESSION_PACE), sessions.windowed_pace(laps))
+
+
+def test_a_corrected_lap_renews_only_the_windows_that_it_leaves_and_enters(tables, lake_of, lander):
+    lake = lake_of()
+    land = lander("raw_session_records", live_tables.follow_session_pace, lake)
+
+    def record(number, minute, at):
+        lap = {"date_start": f"2026-03-01T14:{minute:02}:00+00:00", "lap_duration": 90}
+        tables.rows["raw_session_records"].append((1, "lap", 44, number, json.dumps(lap), day(at)))
+
+    for number, minute in enumerate((1, 6, 11)):
+        record(number, minute, at=1)
+    land()
+    # Mark the stored figures, to see which of them the next batch works out again.
+    lake.write(live_tables.SESSION_PACE, lake.read(live_tables.SESSION_PACE).replace(1, 99, "laps"))
+    record(0, 7, at=2)
+    land()
+
+    windows = rows(lake.read(live_tables.SESSION_PACE), "window_start", "laps")
+    assert [(start.minute, laps) for start, laps in windows] == [(5, 2), (10, 99)]
+    assert "raw_data" not in lake.read(live_tables.SESSION_LAPS_LOG.table).columns
 
 
 def test_with_an_interval_the_stream_waits_for_files(spark, tables, lake_of, tmp_path):

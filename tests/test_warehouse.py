@@ -50,17 +50,20 @@ def test_a_refresh_removes_vanished_rows_spares_other_seasons_and_survives_a_sto
     tables.answer("qualifying", 4, [qualified("d_dee")])
     lake = lake_of(tables)
     assert warehouse.build_warehouse(lake).passed
-    earlier_season = data_files(lake, "mart_*/season=2025")
+    earlier_season = data_files(lake, "mart_*", "season=2025")
 
     ingest.merge_deliveries(lake, lake.read("api_responses"))
     with stopping_at("_swap_in", "mart_race_h2h"):
         warehouse.rebuild_stale_seasons(lake)
+    with stopping_at("_swap_in", "mart_race_h2h"):
+        warehouse.build_model(lake, "mart_race_h2h")
+    assert lake.read("mart_race_h2h").count() == 4
     warehouse.rebuild_stale_seasons(lake)
 
     assert rows(lake.read("mart_season_summary"), "season", "driver_2_code") == [(2025, "ANN"), (2026, "ANN")]
     assert lake.read("mart_sprint_h2h").isEmpty()
     assert only(lake.read("dim_drivers"), driver_code="DEE")
-    assert data_files(lake, "mart_*/season=2025") == earlier_season
+    assert data_files(lake, "mart_*", "season=2025") == earlier_season != set()
     assert lake.read(ingest.STALE_SEASONS).isEmpty()
 
 
