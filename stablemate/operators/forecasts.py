@@ -4,24 +4,27 @@ A case's features come only from its qualifying and grid and from earlier races
 odds are ones that could have been given before the start.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stablemate.joins import join_null_safe
 from stablemate.keys import IDS, RACE, SERIES, START, TEAM_RACE
 from stablemate.operators.dimensions import FINISHED, with_dnf_category
-from stablemate.operators.relational import aggregate, over
+from stablemate.operators.relational import aggregate, over, running_total
 from stablemate.operators.teammates import per_driver
+from stablemate.session import concurrently
 from stablemate.sources.scratch import materialize
 
-# A model corrects the log-odds of a simple baseline. A prior of this precision holds the corrections near
-# zero until there are enough cases to support them.
+# A model corrects the log-odds of a simple baseline. A prior holds the corrections near zero until there are enough
+# cases to support them. Of these precisions, the one that best foretells the last completed season is used.
 BASELINE_LOG_ODDS = "ln(baseline / (1 - baseline))"
-PRIOR_PRECISION = 30
+PRIOR_PRECISIONS = (1000, 100, 10)
 
 # Weights are rounded so that the order in which tasks add up gradients cannot show in the odds.
 WEIGHT_PLACES = 6
@@ -102,26 +105,23 @@ def retirement_risk(results: DataFrame, statuses: DataFrame, first_held_out_seas
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """Per ``scorer``, how well its probabilities ``p`` foretold what ``happened``.
-
-    ``auc`` counts ties as half. It ranks probabilities to six places, which limits the rows to be ordered.
-    """
+    """Per ``scorer``, how well its probabilities ``p`` foretold what ``happened``. ``auc`` counts ties as half."""
     levels = aggregate(
-        scored.selectExpr("*", "rint(p * 1E6) AS level"),
-        ["scorer", "level"],
+        scored,
+        ["scorer", "p"],
         "count_if(happened) AS hits",
         "count_if(NOT happened) AS misses",
         "sum(p) AS expected",
         "sum(pow(p - int(happened), 2)) AS squared_error",
     )
     return aggregate(
-        levels.selectExpr("*", f"sum(misses) {over(['scorer'], 'level')} - misses / 2 AS outranked"),
+        running_total(levels, ["scorer"], [F.col("p")], "misses", "misses_so_far"),
         ["scorer"],
         "sum(hits + misses) AS cases",
         "sum(hits) / sum(hits + misses) AS observed_share",
         "sum(expected) / sum(hits + misses) AS mean_probability",
         "sum(squared_error) / sum(hits + misses) AS mean_squared_error",
-        "try_divide(sum(hits * outranked), double(sum(hits)) * sum(misses)) AS auc",
+        "try_divide(sum(hits * (misses_so_far - misses / 2)), double(sum(hits)) * sum(misses)) AS auc",
     )
 
 
@@ -135,7 +135,9 @@ def _forecast(
     intercept: bool,
 ) -> Forecast:
     cases = materialize(cases)
-    log_odds = _fit(cases.where(f"season < {first_held_out_season:d}"), features, outcome, intercept)
+    training = cases.where(f"season < {first_held_out_season:d}")
+    fit = partial(_fit, features=features, outcome=outcome, intercept=intercept)
+    log_odds = fit(training, _best_precision(training, outcome, fit))
     held_out = cases.where(f"season >= {first_held_out_season:d}").selectExpr(
         "*", f"1 / (1 + exp(-({log_odds}))) AS {probability}"
     )
@@ -145,16 +147,30 @@ def _forecast(
     return Forecast(held_out.selectExpr(*key, outcome, probability), quality(scored))
 
 
-def _fit(training: DataFrame, features: Sequence[str], outcome: str, intercept: bool) -> str:
-    """The fitted log-odds as an expression over the features, so that scoring is plain SQL."""
+def _best_precision(training: DataFrame, outcome: str, fit: Callable[[DataFrame, float], str]) -> float:
+    """The prior with the least squared error on the last training season, fitted on those before; else the first."""
+    first, last = training.selectExpr("min(season)", "max(season)").first()
+    if first == last:
+        return PRIOR_PRECISIONS[0]
+    trials = concurrently(training.sparkSession, partial(fit, training.where(f"season < {last}")), PRIOR_PRECISIONS)
+    errors = (f"round(avg(pow(1 / (1 + exp(-({odds}))) - int({outcome}), 2)), {WEIGHT_PLACES})" for odds in trials)
+    found = training.where(f"season = {last}").selectExpr(*errors).first()
+    return PRIOR_PRECISIONS[found.index(min(found))]
+
+
+def _fit(training: DataFrame, precision: float, features: Sequence[str], outcome: str, intercept: bool) -> str:
+    """The fitted log-odds as an expression over the features, so that scoring is plain SQL.
+
+    Cases that all ended alike give their smoothed rate, which is even odds if there are none.
+    """
     hits, misses = training.selectExpr(f"count_if({outcome})", f"count_if(NOT {outcome})").first()
     if not (hits and misses):
-        return f"ln({hits + 1} / {misses + 1})" if intercept else "0D"
+        return f"ln({hits + 1} / {misses + 1})"
     labelled = VectorAssembler(inputCols=list(features), outputCol="features").transform(
         training.selectExpr(*features, f"double({outcome}) AS label", f"{BASELINE_LOG_ODDS} AS head_start")
     )
     # Spark weighs the penalty against the mean loss, so it is divided by the information in the cases.
-    penalty = PRIOR_PRECISION * (hits + misses) / (hits * misses)
+    penalty = precision * (hits + misses) / (hits * misses)
     regression = GeneralizedLinearRegression(
         family="binomial", offsetCol="head_start", regParam=penalty, fitIntercept=intercept
     )

@@ -23,13 +23,13 @@ def approx_field_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def race_winner_model(spark: SparkSession, data_dir: str, first_held_out_season: int = AS_OF.year) -> DataFrame:
-    """The odds of driver 1 finishing ahead in each current race. The held-out error is logged."""
-    return _logged(_race_winner(Models.over(spark, data_dir), first_held_out_season))
+    """The odds of driver 1 finishing ahead in each current race, with the held-out error as column metadata."""
+    return _reported(_race_winner(Models.over(spark, data_dir), first_held_out_season))
 
 
 def dnf_risk_model(spark: SparkSession, data_dir: str, first_held_out_season: int = AS_OF.year) -> DataFrame:
-    """Each current start's risk of not finishing. The held-out quality is logged."""
-    return _logged(_retirement_risk(Models.over(spark, data_dir), first_held_out_season))
+    """Each current start's risk of not finishing, with the held-out quality as column metadata."""
+    return _reported(_retirement_risk(Models.over(spark, data_dir), first_held_out_season))
 
 
 def forecast_quality(spark: SparkSession, data_dir: str, first_held_out_season: int = AS_OF.year) -> DataFrame:
@@ -48,8 +48,8 @@ def _retirement_risk(models: Models, first_held_out_season: int) -> forecasts.Fo
     return forecasts.retirement_risk(models.stg_results, models.dim_dnf_status, first_held_out_season)
 
 
-def _logged(forecast: forecasts.Forecast) -> DataFrame:
-    if logger.isEnabledFor(logging.INFO):
-        for scorer in forecast.quality.collect():
-            logger.info("Held-out quality: %s", scorer.asDict())
-    return forecast.odds
+def _reported(forecast: forecasts.Forecast) -> DataFrame:
+    """The odds. Their held-out quality is logged, and travels with them as metadata of the probability column."""
+    figures = {row.scorer: row.asDict() for row in forecast.quality.collect()}
+    logger.info("Held-out quality: %s", figures)
+    return forecast.odds.withMetadata(forecast.odds.columns[-1], {"held_out_quality": figures})

@@ -10,6 +10,7 @@ from stablemate.operators import forecasts
 from stablemate.plans.models import Models
 from stablemate.queries import statistics as queries
 from tests.support.compare import only, rows, sql_result
+from tests.support.feeds import finished
 
 HELD_OUT = 2026
 
@@ -105,6 +106,17 @@ def test_without_training_cases_the_odds_are_even(season):
     assert rows(risk.odds, "retired", "p_retire") == [(False, 0.5)] * 4 + [(True, 0.5)] * 2
 
 
+def test_training_cases_that_all_ended_alike_give_their_smoothed_rate(spark, tables, tmp_path):
+    for season, number in ((2025, 1), (2025, 2), (2026, 1)):
+        tables.load("results", number, [finished("a_zed", position=1), finished("b_ann", position=2)], season=season)
+
+    odds = queries.race_winner_model(spark, tables.write(tmp_path))
+
+    assert only(odds)["p_d1_wins"] == pytest.approx(0.75)
+    reported = odds.schema["p_d1_wins"].metadata["held_out_quality"]
+    assert reported["model"]["mean_squared_error"] == pytest.approx(0.0625)
+
+
 def test_every_case_gets_odds_however_much_is_missing(spark, unruly_dir):
     races = rows(sql_result("mart_race_h2h", unruly_dir), "season", "driver_1_finish", "driver_2_finish")
     starts = rows(sql_result("stg_results", unruly_dir), "season", "driver_id")
@@ -118,7 +130,7 @@ def test_every_case_gets_odds_however_much_is_missing(spark, unruly_dir):
 
 
 def test_quality_figures_match_their_definitions(spark):
-    cases = [(0.1, False), (0.4, True), (0.4, False), (0.4, False), (0.7, False), (0.9, True)]
+    cases = [(0.1, False), (0.4, True), (0.4, False), (0.4, False), (0.7, False), (0.7 + 1e-12, True)]
     scored = spark.createDataFrame([("model", *case) for case in cases], "scorer STRING, p DOUBLE, happened BOOLEAN")
     contests = [(hit, miss) for (hit, yes), (miss, no) in itertools.product(cases, cases) if yes and not no]
 
