@@ -23,7 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from stablemate.llm.arrays import binary_of, lengths_of, nest, offsets_of, places_of, slices_of, utf8_of
+from stablemate.llm.arrays import lengths_of, nest, offsets_of, places_of, slices_of, utf8_of
+from stablemate.llm.word_memo import cut_before_spaces
 
 WORD_MARK = "▁"
 
@@ -93,13 +94,7 @@ class Transducer:
         texts = pc.replace_substring(texts, WORD_MARK, " ").cast(pa.binary())
         if self._prefixes:
             texts = pc.if_else(pc.equal(texts, b""), texts, pc.binary_join_element_wise(b"", texts, b" "))
-
-        data, offsets = utf8_of(texts)
-        opens_word = np.zeros(len(data) + 1, bool)
-        opens_word[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
-        opens_word[offsets] = True
-        starts = np.flatnonzero(opens_word)
-        return binary_of(data, starts), np.diff(np.searchsorted(starts, offsets))
+        return cut_before_spaces(texts, lambda byte: byte != ord(" "))
 
     def shortest_paths(self, words: pa.Array) -> pa.ListArray:
         """The pieces on each normalised word's cheapest path. Of equal paths, the longest last piece wins."""

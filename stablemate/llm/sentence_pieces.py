@@ -7,18 +7,14 @@ path for its repeats.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stablemate.llm.arrays import offsets_of, utf8_of
+from stablemate.llm.arrays import offsets_of
 from stablemate.llm.frames import bound_arrow_batches, derive
 from stablemate.llm.piece_transducer import Transducer
-
-# How many bytes of distinct words a task remembers the paths of, and how many words one lattice holds.
-REMEMBERED_BYTES = 8 << 20
-WORDS_PER_LATTICE = 1 << 13
+from stablemate.llm.word_memo import WordMemo
 
 
 def encode_pieces(docs: DataFrame, transducer: Transducer) -> DataFrame:
@@ -31,10 +27,10 @@ def encode_pieces(docs: DataFrame, transducer: Transducer) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        paths = _KnownPaths(transducer)
+        paths = WordMemo(transducer.shortest_paths, pa.list_(pa.int32()))
         for texts in batches:
             words, per_text = transducer.normalise(texts)
-            by_word = paths.of(words)
+            by_word = paths.results_for(words)
             offsets = pa.array(by_word.offsets.to_numpy()[offsets_of(per_text)])
             yield pa.ListArray.from_arrays(offsets, by_word.values, mask=texts.is_null())
 
@@ -59,27 +55,3 @@ def decode_pieces(rows: DataFrame, transducer: Transducer) -> DataFrame:
         return transducer.invert(paths)
 
     return rows.withColumn("decoded", decode("piece_ids"))
-
-
-class _KnownPaths:
-    """The paths of the words that a task has seen. When full it keeps the earliest, which include the frequent ones."""
-
-    def __init__(self, transducer: Transducer):
-        self._transducer = transducer
-        self._words, self._paths = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
-
-    def of(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct = coded.dictionary
-        found = [
-            self._transducer.shortest_paths(distinct.slice(start, WORDS_PER_LATTICE))
-            for start in range(known, len(distinct), WORDS_PER_LATTICE)
-        ]
-        paths = pa.concat_arrays([self._paths, *found])
-
-        kept = len(distinct)
-        if distinct.total_values_length > REMEMBERED_BYTES:
-            kept = np.searchsorted(utf8_of(distinct)[1], REMEMBERED_BYTES // 2, "right") - 1
-        self._words, self._paths = distinct[:kept], paths[:kept]
-        return paths.take(coded.indices[known:])

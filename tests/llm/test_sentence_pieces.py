@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from stablemate.llm import queries, sentence_pieces
+from stablemate.llm import queries, word_memo
 from stablemate.llm.arrays import slices_of
 from stablemate.llm.piece_transducer import compile_model
 from stablemate.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -100,7 +100,7 @@ def test_unreadable_ids_decode_to_null(spark, transducer):
 
 
 def test_forgetting_words_changes_nothing(spark, transducer, library, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "REMEMBERED_BYTES", 600)
+    monkeypatch.setattr(word_memo, "REMEMBERED_BYTES", 600)
     chance = random.Random(3)
     vocabulary = prose(chance, 300)
     docs = documents(spark, (" ".join(chance.choices(vocabulary, k=20)) for _ in range(100))).coalesce(1)
