@@ -172,12 +172,15 @@ def _candidate_clusters(members: DataFrame) -> DataFrame:
 
 
 def _verify_blocks(members: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare the blocks of candidate clusters. A task holds one host block and streams its guests past it."""
+    """Compare the blocks of candidate clusters. A task holds one host block and streams its guests past it.
+
+    Blocks are sorted, so that a task that is run again picks the same spanning forest.
+    """
     blocks = (
         members.withColumn("part", F.pmod("member", F.ceil("cluster.weight")))
         .repartition("cluster", "part")
         .groupBy("cluster", "part")
-        .agg(F.collect_list(F.struct("node", "shingles")).alias("sets"))
+        .agg(F.sort_array(F.collect_list(F.struct("node", "shingles"))).alias("sets"))
     )
     visits = candidates.selectExpr("host", "guest", "explode(sequence(0, ceil(host.weight) - 1)) AS host_part")
     hosts = lookup(blocks.toDF("host", "host_part", "sets"), visits, ["host", "host_part"], "left_semi")

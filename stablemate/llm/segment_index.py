@@ -7,7 +7,8 @@ shingle away, through one-deletion neighbourhoods. A similar set cannot escape a
 allocated, so they go where the inverted lists are shortest.
 
 A *member* is a distinct set in one band. Index entries are about as many as shingles, so they are shuffled as
-arrays, one row for each batch and hash bucket, and a bucket's task sorts them.
+arrays, one row for each batch and hash bucket. A bucket's task thins out long lists as their entries arrive, so
+its memory does not depend on how many sets share a segment.
 """
 
 import math
@@ -25,8 +26,8 @@ from stablemate.llm.words import shingle_sets
 
 ENTRIES_PER_BUCKET = 1 << 20
 MIN_BUCKETS = 64
-# A list with more entries than this in one batch is hot. The others stay out of its bucket.
-CROWD = 16
+# A list is hot if it has more entries than this in one batch, or in its bucket. One entry then stands for all.
+CROWD_IN_BATCH, CROWD_IN_BUCKET = 16, 1024
 
 
 @dataclass(frozen=True)
@@ -99,11 +100,15 @@ def free_segments(texts: DataFrame, width: int, bands: Bands, shingles_in_all: i
             members = (np.repeat(digests, counts) + band)[segments.owners[held]]
             yield _pack(signatures % buckets, marks=marks, members=members)
 
-    def count_unique(bucket: pa.Table) -> pa.Table:
-        marks, members = _unpack(bucket, "marks", "members")
-        starts = offsets_of(run_lengths(marks))[:-1]
-        least, greatest = np.minimum.reduceat(members, starts), np.maximum.reduceat(members, starts)
-        return pa.table(list(np.unique(least[least == greatest], return_counts=True)), ["member", "free"])
+    def count_unique(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in bucket:
+            marks, members = _unpack(batch, "marks", "members")
+            marks, least, greatest = _merged(held, [marks, members, members])
+            starts = offsets_of(run_lengths(marks))[:-1]
+            held = [marks[starts], np.minimum.reduceat(least, starts), np.maximum.reduceat(greatest, starts)]
+        _, least, greatest = held
+        yield pa.record_batch(list(np.unique(least[least == greatest], return_counts=True)), ["member", "free"])
 
     entries = texts.select("text").mapInArrow(index, "bucket long, marks array<int>, members array<long>")
     counted = entries.groupBy("bucket").applyInArrow(count_unique, "member long, free long")
@@ -124,13 +129,10 @@ def shared_lists(members: DataFrame, bands: Bands, shingles_in_all: int) -> Data
         for batch in batches:
             segments = _Segments(batch["shingles"], batch["band"].to_numpy(), bands)
             origins, signatures = segments.with_deletions()
+            holders = batch["member"].to_numpy()[segments.owners[origins]]
             order = np.argsort(signatures)
-            runs = run_lengths(signatures[order])
             crowds, is_surplus = np.empty(len(order), np.int32), np.empty(len(order), bool)
-            crowds[order] = np.repeat(np.where(runs > CROWD, runs, 0), runs)
-            is_surplus[order] = places_of(runs) >= CROWD
-
-            holders = batch["member"].to_numpy()[segments.owners[origins]]
+            crowds[order], is_surplus[order] = _crowding(signatures[order], holders[order], CROWD_IN_BATCH)
             yield _pack(
                 np.where(is_surplus, holders, signatures >> 1) % buckets,
                 signatures=signatures,
@@ -139,21 +141,16 @@ def shared_lists(members: DataFrame, bands: Bands, shingles_in_all: int) -> Data
                 crowds=crowds,
             )
 
-    def match(bucket: pa.Table) -> pa.Table:
-        signatures, holders, segments, crowds = _unpack(bucket, "signatures", "members", "segments", "crowds")
-        is_deletion = signatures & 1
-        runs = run_lengths(signatures >> 1)
-        starts = offsets_of(runs)[:-1]
-        crowd = np.maximum.reduceat(crowds, starts).astype(np.int64) * buckets
-        deletions = np.add.reduceat(is_deletion, starts)
-        memberships = _digests(scramble(scramble(holders) + is_deletion.view(np.uint64)), runs)
-        names = np.where(crowd > 0, signatures[starts], memberships)
-
-        whole, cut = np.repeat(runs - deletions + crowd, runs), np.repeat(deletions + crowd, runs)
-        equal, near = np.where(is_deletion, 0, whole - 1), np.where(is_deletion, whole, cut)
-        postings = np.repeat(names & ~1, runs) | is_deletion
-        hits = pa.table([holders, segments, postings, equal, near], ["member", "segment", "posting", "equal", "near"])
-        return hits.filter(equal + near > 0)
+    def match(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in bucket:
+            *arrived, crowds = _unpack(batch, "signatures", "members", "segments", "crowds")
+            held = _merged(held, [*arrived, crowds.astype(np.int64) * buckets])
+            crowds, is_surplus = _crowding(held[0], held[1], CROWD_IN_BUCKET)
+            held[3] = np.maximum(held[3], crowds)
+            yield _hits(*(values[is_surplus] for values in held))
+            held = [values[~is_surplus] for values in held]
+        yield _hits(*held)
 
     entries = members.select("member", "band", "shingles").mapInArrow(
         index, "bucket long, signatures array<long>, members array<long>, segments array<int>, crowds array<int>"
@@ -165,6 +162,27 @@ def shared_lists(members: DataFrame, bands: Bands, shingles_in_all: int) -> Data
     return by_member.agg(F.collect_list(F.struct("segment", "posting", "equal", "near")).alias("hits"))
 
 
+def _crowding(signatures: np.ndarray, holders: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted entries, the length of their list if it is hot, else 0, and whether another one stands for them."""
+    runs = run_lengths(signatures)
+    crowds = np.repeat(np.where(runs > most, runs, 0), runs)
+    return crowds, (crowds > 0) & (holders != np.repeat(np.minimum.reduceat(holders, offsets_of(runs)[:-1]), runs))
+
+
+def _hits(signatures: np.ndarray, holders: np.ndarray, segments: np.ndarray, crowds: np.ndarray) -> pa.RecordBatch:
+    """Those of some sorted entries that meet another. Around a hot list, all are taken to."""
+    is_deletion, runs = signatures & 1, run_lengths(signatures >> 1)
+    starts = offsets_of(runs)[:-1]
+    crowd, deletions = np.maximum.reduceat(crowds, starts), np.add.reduceat(is_deletion, starts)
+    memberships = _digests(scramble(scramble(holders) + is_deletion.view(np.uint64)), runs)
+    postings = np.repeat(np.where(crowd > 0, signatures[starts], memberships) & ~1, runs) | is_deletion
+
+    whole, cut = np.repeat(runs - deletions + crowd, runs), np.repeat(deletions + crowd, runs)
+    equal, near = np.where(is_deletion, 0, whole - 1), np.where(is_deletion, whole, cut)
+    hits = {"member": holders, "segment": segments, "posting": postings, "equal": equal, "near": near}
+    return pa.record_batch(hits).filter(equal + near > 0)
+
+
 def cheapest_probes(shingles: Column, band: Column, hits: Column, bands: Bands) -> Column:
     """The lists that a member must probe when its units are allocated greedily by cost.
 
@@ -256,8 +274,12 @@ def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[order[offsets_of(counts)[:-1]]], **arrays})
 
 
-def _unpack(bucket: pa.Table, *names: str) -> list[np.ndarray]:
-    """A bucket's entries, sorted by the first of the named columns."""
-    columns = [np.concatenate([rows.flatten().to_numpy() for rows in bucket[name].chunks]) for name in names]
+def _unpack(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [batch[name].flatten().to_numpy() for name in names]
+
+
+def _merged(held: list[np.ndarray], arrived: list[np.ndarray]) -> list[np.ndarray]:
+    """The columns of two lots of entries together, sorted by the first."""
+    columns = [np.concatenate(both) for both in zip(held, arrived, strict=True)] if held else arrived
     order = np.argsort(columns[0])
     return [values[order] for values in columns]
