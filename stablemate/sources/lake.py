@@ -1,9 +1,7 @@
 """A folder of partitioned Parquet tables that jobs write. A change either happens whole or not at all."""
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,7 +121,7 @@ class Lake:
             raise PermissionError(f"{self.root} was opened read-only")
         versions = read_manifests(self.spark, self._folder(name)) or [self._claim(name)]
         in_use = {folder.partition("/")[0] for manifest in versions for folder in manifest.folders}
-        generation = next(f"g{number}" for number in count() if f"g{number}" not in in_use)
+        generation = next(folder for number in count() if (folder := f"generation={number}") not in in_use)
 
         rows = with_blocks(rows)
         writer = writer_for(rows).mode("overwrite").option("partitionOverwriteMode", "static")
@@ -153,15 +151,11 @@ class Lake:
         return manifest
 
     def _scan(self, name: str, manifest: Manifest, is_wanted: Callable[[str], bool]) -> DataFrame:
-        """The chosen partitions. Spark finds partition values below one base folder, so generations are read apart."""
-        schema, generations = StructType.fromJson(manifest.schema).toNullable(), defaultdict(list)
-        for folder in filter(is_wanted, manifest.folders):
-            generations[folder.partition("/")[0]].append(f"{self._folder(name)}/{folder}")
-        parts = [
-            self.spark.read.schema(schema).option("basePath", f"{self._folder(name)}/{generation}").parquet(*paths)
-            for generation, paths in generations.items()
-        ]
-        rows = reduce(DataFrame.union, parts) if parts else empty_table(self.spark, schema.toDDL())
+        table, schema = self._folder(name), StructType.fromJson(manifest.schema).toNullable()
+        if paths := [f"{table}/{folder}" for folder in manifest.folders if is_wanted(folder)]:
+            rows = self.spark.read.schema(schema).option("basePath", table).parquet(*paths)
+        else:
+            rows = empty_table(self.spark, schema.toDDL())
         return without_blocks(rows.selectExpr(*schema.names))
 
     def _initial(self, name: str) -> DataFrame:
