@@ -6,18 +6,22 @@ ever appended to. A run that is repeated or races with another may store a count
 
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sized
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stablemate.llm.arrays import offsets_of
 from stablemate.llm.frames import annotate, bound_arrow_batches, save_step
+from stablemate.llm.word_memo import WordMemo, cut_before_spaces
 from stablemate.sources import files
 from stablemate.sources.scratch import release
 from stablemate.sources.tables import empty_table
@@ -46,16 +50,42 @@ class TokenizerVersion:
         package = tokenizers if self.is_json else sentencepiece
         return hashlib.sha256(f"{package.__name__} {package.__version__}\n".encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[list[str]], Iterator[int]]:
+    def counter(self) -> Callable[[pa.Array], pa.Array]:
         """Load the tokenizer to count on one core, without added special tokens, truncation or padding."""
         if not self.is_json:
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: map(len, processor.encode(texts, num_threads=1))
+            return partial(_lengths, partial(processor.encode, num_threads=1))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        count = partial(_lengths, partial(tokenizer.encode_batch_fast, add_special_tokens=False))
+        return partial(_summed_over_words, WordMemo(count, pa.int64())) if _keeps_words_apart(tokenizer) else count
+
+
+def _lengths(encode: Callable[[list[str]], list[Sized]], texts: pa.Array) -> pa.Array:
+    calls = batched(texts.cast(pa.large_string()).to_pylist(), TEXTS_PER_CALL)
+    return pa.array([len(tokens) for call in calls for tokens in encode(list(call))], pa.int64())
+
+
+def _keeps_words_apart(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether a text can be cut between a visible ASCII character and a space without changing any token.
+
+    The byte-level pre-tokenizer always splits there. Nothing before it may look across, and nothing be random.
+    """
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not getattr(tokenizer.model, "dropout", None)
+        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+    )
+
+
+def _summed_over_words(counts: WordMemo, texts: pa.Array) -> pa.Array:
+    words, per_text = cut_before_spaces(texts, lambda byte: (byte > ord(" ")) & (byte <= ord("~")))
+    return pa.array(np.diff(offsets_of(counts.results_for(words).to_numpy())[offsets_of(per_text)]))
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerVersion, cache: str) -> DataFrame:
@@ -88,10 +118,7 @@ def store_missing_counts(docs: DataFrame, tokenizer: TokenizerVersion, cache: st
 
     @F.arrow_udf("long")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = tokenizer.counter()
-        for batch in batches:
-            calls = batched(batch.to_pylist(), TEXTS_PER_CALL)
-            yield pa.array([n_tokens for call in calls for n_tokens in count(list(call))], pa.int64())
+        yield from map(tokenizer.counter(), batches)
 
     if missed := misses.count():
         fetched = texts.join(misses, misses.columns, "left_semi").dropDuplicates(misses.columns)
