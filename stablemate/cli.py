@@ -154,6 +154,13 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return Outcome(rows.groupBy("feed", "destination", "reason").count())
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Print the folders of a lake or serving folder that earlier runs left and that can be deleted."""
+    for folder in Lake(spark, options.lake, read_only=True).unused_folders():
+        print(folder)
+    return Outcome()
+
+
 def _rejects(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Record the values and entries that staging rejects, and count them."""
     return Outcome(upkeep.record_rejects(_lake(spark, options)))
@@ -211,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     add("build-stale", _build_stale, "lake --seed")
     add("build-stints", _build_stints, "lake --seed")
     add("compact", _compact, "lake --seed")
+    add("unused", _unused, "lake")
     add("rejects", _rejects, "lake --seed")
     add("recaps", _recaps, f"lake --seed {writer_options} --season --force --today")
     add("publish", _publish, "lake serving --seed")

@@ -1,5 +1,6 @@
 """A folder of partitioned Parquet tables that jobs write. A change either happens whole or not at all."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -13,6 +14,8 @@ from stablemate.sources.manifests import Manifest, UnfinishedTableError, read_ma
 from stablemate.sources.schemas import TABLES
 from stablemate.sources.tables import Folder, Tables, empty_table
 
+GENERATIONS = "generation=*"
+
 
 class Lake:
     """Parquet tables under ``root``, written by one job at a time.
@@ -20,10 +23,10 @@ class Lake:
     A source table that has not been written here yet is read from ``seed``, which is never changed,
     or is empty without one. A process that only serves the tables opens the lake ``read_only``.
 
-    A change writes its partitions once, to a *generation* folder that is not in use, and then a manifest that lists
-    them in place of the old ones. Until then everyone reads the old table, so a failure needs no repair. Nothing is
-    deleted. A generation is written over once the last two versions are done with it, which lets a reader outlast
-    one change.
+    A change writes its partitions once, to a new *generation* folder, and then a manifest that lists them in place of
+    the old ones. Until then everyone reads the old table, so a failure needs no repair. A generation is in use as long
+    as one of the last two versions lists it, which lets a reader outlast one change. A run then removes the
+    generations that it wrote itself. Those of other runs are never touched; :meth:`unused_folders` lists them.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None, read_only: bool = False):
@@ -31,6 +34,7 @@ class Lake:
         self.root = root.rstrip("/")
         self._seed = seed
         self._read_only = read_only
+        self._own_generations: dict[str, set[str]] = defaultdict(set)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, seed_dir: str | None = None, read_only: bool = False) -> "Lake":
@@ -116,21 +120,39 @@ class Lake:
         kept = [folder for folder in manifest.folders if not scope.reaches(folder)]
         self._change(name, rows, kept, manifest.is_whole)
 
+    def unused_folders(self) -> list[str]:
+        """The generations that no table needs any more. They can be deleted while no job is writing."""
+        tables = {path.partition("/")[0] for path in files.list_names(self.spark, self.root, f"*/{GENERATIONS}")}
+        return sorted(
+            f"{folder}/{generation}"
+            for folder in map(self._folder, tables)
+            for generation in self._generations(folder) - _in_use(read_manifests(self.spark, folder))
+        )
+
     def _change(self, name: str, rows: DataFrame, kept: Sequence[str], is_whole: bool) -> Manifest:
         if self._read_only:
             raise PermissionError(f"{self.root} was opened read-only")
-        versions = read_manifests(self.spark, self._folder(name)) or [self._claim(name)]
-        in_use = {folder.partition("/")[0] for manifest in versions for folder in manifest.folders}
-        generation = next(folder for number in count() if (folder := f"generation={number}") not in in_use)
+        table = self._folder(name)
+        before = next(iter(read_manifests(self.spark, table)), None) or self._claim(name)
+        taken = self._generations(table)
+        generation = next(new for number in count(before.version + 1) if (new := f"generation={number}") not in taken)
 
         rows = with_blocks(rows)
-        writer = writer_for(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self._folder(name)}/{generation}")
+        writer_for(rows).parquet(f"{table}/{generation}")
+        self._own_generations[name].add(generation)
         pattern = "/".join([generation, *(f"{column}=*" for column in partition_columns(rows.columns))])
-        folders = (*kept, *files.list_names(self.spark, self._folder(name), pattern))
-        manifest = Manifest(versions[0].version + 1, rows.schema.jsonValue(), folders, is_whole)
-        self._swap_in(name, manifest)
-        return manifest
+        folders = (*kept, *files.list_names(self.spark, table, pattern))
+        after = Manifest(before.version + 1, rows.schema.jsonValue(), folders, is_whole)
+        self._swap_in(name, after)
+
+        for superseded in self._own_generations[name] - _in_use([before, after]):
+            file_system, location = files.locate(self.spark, f"{table}/{superseded}")
+            file_system.delete(location, True)
+            self._own_generations[name].remove(superseded)
+        return after
+
+    def _generations(self, table_folder: str) -> set[str]:
+        return set(files.list_names(self.spark, table_folder, GENERATIONS))
 
     def _claim(self, name: str) -> Manifest:
         """Mark the lake and a new table's folder as ours before any data goes there."""
@@ -167,6 +189,10 @@ class Lake:
         return f"{self.root}/{name}"
 
 
+def _in_use(versions: Sequence[Manifest]) -> set[str]:
+    return {folder.partition("/")[0] for manifest in versions for folder in manifest.folders}
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The source tables in a plain folder or in a lake, for reading."""
     if files.exists(spark, f"{data_dir}/_lake"):

@@ -111,12 +111,15 @@ def test_a_table_built_only_in_part_is_not_read_as_a_whole(lake, notes, scope):
         lake.read("part")
 
 
-def test_a_reader_outlasts_a_change_and_old_generations_are_reused(lake, notes):
+def test_a_reader_outlasts_a_change_and_a_run_removes_only_its_own_generations(spark, lake, notes):
+    later_run = Lake(spark, lake.root)
     for version in range(5):
-        reader, before = lake.read("notes"), rows(lake.read("notes"))
-        lake.write("notes", notes((2026, version, "new")))
+        reader, before = later_run.read("notes"), rows(later_run.read("notes"))
+        later_run.write("notes", notes((2026, version, "new")))
         assert rows(reader) == before
-    assert len(list(Path(lake.root).rglob("*.parquet"))) == 3
+
+    assert sorted(path.name[-1] for path in Path(lake.root, "notes").glob("generation=*")) == ["1", "5", "6"]
+    assert later_run.unused_folders() == [f"{lake.root}/notes/generation=1"]
 
 
 def test_scoped_reads_open_only_their_partitions(lake, scope):
