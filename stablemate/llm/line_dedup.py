@@ -70,15 +70,16 @@ def _first_occurrences(texts: DataFrame, units_of: Callable[[Column], Column], m
         .select(F.struct("doc", "number").alias("place"), units_of(F.col("line")).alias("units"))
     )
     length = F.size("units")
-    halves = F.transform(
-        F.sequence(F.shiftright(length - 1, 1), F.shiftright(length, 1)),
-        lambda half: F.array(F.xxhash64(F.slice("units", 1, half)), F.xxhash64(half, F.slice("units", -half, half))),
-    )
+
+    def halves(size: Column) -> Column:
+        return F.array(F.xxhash64(F.slice("units", 1, size)), F.xxhash64(size, F.slice("units", -size, size)))
+
+    for_shorter = F.when(length % 2 == 0, halves(F.shiftright(length - 1, 1))).otherwise(F.array())
     hashed = lines.select(
         "place",
         F.xxhash64("units").alias("digest"),
         F.hash("units").alias("second_digest"),
-        F.when(length >= min_length, F.flatten(halves)).alias("halves"),
+        F.when(length >= min_length, F.concat(halves(F.shiftright(length, 1)), for_shorter)).alias("halves"),
     )
     firsts = hashed.groupBy("digest", "second_digest").agg(F.min(F.struct("place", "halves")).alias("first"))
     return firsts.select("first.*")
@@ -165,4 +166,5 @@ def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
             "n_removed": F.coalesce(F.array_size(lines) - F.array_size(staying), F.lit(0)).cast("long"),
         }
 
-    return derive(marked, _lines(), results).drop(numbers)
+    # Exploding a list of one keeps a later filter from being pushed below the split, and repeating it for every line.
+    return derive(marked, F.explode(F.array(_lines())), results).drop(numbers)

@@ -18,8 +18,8 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def words_of(text: Column) -> Column:
-    """A text's words as an array."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """A text's words as an array. Splitting at one plain character is much faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def has_words(text: Column) -> Column:

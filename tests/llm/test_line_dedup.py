@@ -50,6 +50,7 @@ def test_one_edit_is_a_repeat_and_two_are_not(spark):
     result = drop_repeated_lines(documents(spark, texts))
     assert rows(result) == [(0, texts[0], 2, 0), (1, "\nshort two", 4, 2), (2, "", 2, 2), (3, texts[3], 2, 0)]
     assert "Python" not in plan(result)
+    assert plan(result.where("text != ''")).count("split(") == 1
 
 
 @pytest.mark.parametrize(
