@@ -29,6 +29,10 @@ from stablemate.sources.scratch import release
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 18
 SLAB_SHINGLES = 1 << 12
+# About how many blocks one task compares with a block, before the work is split.
+BLOCKS_PER_LANE = 4
+# Up to this many keys of wanted documents, some 200 bytes each, are broadcast to spare all texts a shuffle.
+BROADCAST_KEYS = 500_000
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -93,7 +97,8 @@ def _contested(texts: DataFrame, originals: DataFrame, width: int, bands: Bands)
     def shingles_of(batch: pa.Array) -> pa.Array:
         return nest(*shingle_sets(batch, width))
 
-    fetched = lookup(texts.toDF("node", "text"), wanted, ["node"]).dropDuplicates(["node"])
+    keys = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
+    fetched = texts.toDF("node", "text").join(keys, "node").dropDuplicates(["node"])
     sets = fetched.select("node", "members", shingles_of("text").alias("shingles"))
     members = save_step(sets.select("node", F.inline("members"), "shingles", F.size("shingles").alias("size")))
     release(wanted)
@@ -151,11 +156,12 @@ def _links(anchored: DataFrame, bands: Bands) -> DataFrame:
     members = lookup(anchored, clusters, ["anchor", "linked"])
 
     to_anchors = anchored.where("linked").selectExpr("node", "anchor_node AS other")
-    edges = _verify_blocks(members, _candidate_clusters(members), bands.threshold).union(to_anchors)
+    candidates = save_step(_candidate_clusters(members))
+    edges = _verify_blocks(members, candidates, bands.threshold).union(to_anchors)
     links = save_step(
         edges.where("node != other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low").distinct()
     )
-    release(anchored, clusters)
+    release(anchored, clusters, candidates)
     return links
 
 
@@ -174,7 +180,8 @@ def _candidate_clusters(members: DataFrame) -> DataFrame:
 def _verify_blocks(members: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """Compare the blocks of candidate clusters. A task holds one host block and streams its guests past it.
 
-    Blocks are sorted, so that a task that is run again picks the same spanning forest.
+    A host with many guests is copied to several lanes, which share them. Blocks are sorted, so that a task that is run
+    again picks the same spanning forest.
     """
     blocks = (
         members.withColumn("part", F.pmod("member", F.ceil("cluster.weight")))
@@ -182,14 +189,16 @@ def _verify_blocks(members: DataFrame, candidates: DataFrame, threshold: Fractio
         .groupBy("cluster", "part")
         .agg(F.sort_array(F.collect_list(F.struct("node", "shingles"))).alias("sets"))
     )
-    visits = candidates.selectExpr("host", "guest", "explode(sequence(0, ceil(host.weight) - 1)) AS host_part")
-    hosts = lookup(blocks.toDF("host", "host_part", "sets"), visits, ["host", "host_part"], "left_semi")
-    guests = lookup(visits, blocks.toDF("guest", "part", "sets"), ["guest"]).where("host != guest OR part <= host_part")
+    busy = candidates.groupBy("host").agg(F.ceil(F.sum("guest.weight") / BLOCKS_PER_LANE).alias("lanes"))
+    visits = lookup(candidates, busy, ["host"]).selectExpr("*", "explode(sequence(0, ceil(host.weight) - 1)) AS part")
+    hosts = blocks.toDF("host", "part", "sets").join(busy, "host")
+    guests = lookup(visits, blocks.toDF("guest", "guest_part", "sets"), ["guest"])
+    guests = guests.where("host != guest OR guest_part <= part")
     arrivals = (
-        hosts.selectExpr("host", "host_part", "false AS is_guest", "sets")
-        .union(guests.selectExpr("host", "host_part", "true", "sets"))
-        .repartition("host", "host_part")
-        .sortWithinPartitions("host", "host_part", "is_guest")
+        hosts.selectExpr("host", "part", "explode(sequence(0, lanes - 1)) AS lane", "false AS is_guest", "sets")
+        .union(guests.selectExpr("host", "part", "pmod(xxhash64(guest, guest_part), lanes)", "true", "sets"))
+        .repartition("host", "part", "lane")
+        .sortWithinPartitions("host", "part", "lane", "is_guest")
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
