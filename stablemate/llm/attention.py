@@ -110,7 +110,9 @@ def fit(instances: np.ndarray, per_bag: np.ndarray, labels: np.ndarray, seed: in
     if not len(labels):
         return AttentionModel(np.zeros(instances.shape[1]), np.ones(instances.shape[1]), weights)
 
-    mean, spread = instances.mean(axis=0, dtype=float), np.maximum(instances.std(axis=0), LEAST_SPREAD)
+    mean = instances.mean(axis=0, dtype=float)
+    variance = np.einsum("ij,ij->j", instances, instances, dtype=float) / len(instances) - mean**2
+    spread = np.sqrt(np.maximum(variance, LEAST_SPREAD**2))
     starts = offsets_of(per_bag)
     momenta, energies = [np.zeros_like(array) for array in weights], [np.zeros_like(array) for array in weights]
     for step in range(1, STEPS + 1):

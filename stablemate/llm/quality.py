@@ -10,12 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stablemate.llm.arrays import lengths_of, nest, slices_of
+from stablemate.llm.arrays import slices_of
 from stablemate.llm.attention import AttentionModel, fit
 from stablemate.llm.frames import bound_arrow_batches, derive, row_key, save_step
 from stablemate.llm.passages import FEATURES, passage_features
 from stablemate.sources.scratch import release
 
+# Half precision is plenty for shares of at most 64 words, and halves what the fit has to gather.
+_SAMPLED = np.dtype("<f2")
+_PASSAGE_BYTES = FEATURES * _SAMPLED.itemsize
+
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 8_000, max_passages: int = 60_000, seed: int = 0
@@ -23,7 +27,7 @@ def fit_quality_model(
     """Learn ``labels.quality``, 0 or 1 by ``doc_id``, from the ``text`` of documents and nothing else.
 
     The sample is the first ``max_documents`` labelled documents in a seeded order, as far as their passages add up
-    to no more than ``max_passages``; the defaults bring about 30 MB of features together for the fit. Labels that are
+    to no more than ``max_passages``; the defaults bring about 15 MB of features together for the fit. Labels that are
     null, have no id or have no document are ignored, and a document's conflicting labels are averaged. Repeated rows
     count once. Without any usable label the model scores everything 0.5.
     """
@@ -38,26 +42,26 @@ def fit_quality_model(
         .limit(max_documents)
     )
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def describe(texts: pa.Array) -> pa.Array:
         features, per_text = passage_features(texts)
-        return nest(features.ravel(), per_text * FEATURES)
+        return pa.array([features[own].astype(_SAMPLED).tobytes() for own in slices_of(per_text)], pa.binary())
 
     sample = docs.select("doc_id", row_key().alias("key"), "text").join(F.broadcast(chosen), "doc_id")
     bags = save_step(sample.dropDuplicates(["key"]).select("draw", "key", "label", describe("text").alias("features")))
-    sizes = bags.select("draw", "key", (F.size("features") / FEATURES).alias("passages"))
+    sizes = bags.select("draw", "key", (F.length("features") / _PASSAGE_BYTES).alias("passages"))
     within_bound = (
         sizes.where(F.col("passages") <= max_passages)
         .withColumn("so_far", F.sum("passages").over(Window.orderBy("draw", "key")))
         .where(F.col("so_far") <= max_passages)
     )
     training = bags.join(F.broadcast(within_bound), "key", "left_semi").select("draw", "key.*", "label", "features")
-    training = training.toArrow().sort_by([("draw", "ascending"), ("content", "ascending")])
+    training = sorted(training.collect())
     release(bags)
 
-    features = training["features"].combine_chunks()
-    instances = features.flatten().to_numpy().reshape(-1, FEATURES)
-    return fit(instances, lengths_of(features) // FEATURES, training["label"].to_numpy(), seed)
+    instances = np.frombuffer(b"".join(bag.features for bag in training), _SAMPLED).reshape(-1, FEATURES)
+    per_bag = np.array([len(bag.features) // _PASSAGE_BYTES for bag in training])
+    return fit(instances, per_bag, np.array([bag.label for bag in training]), seed)
 
 
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
