@@ -6,7 +6,7 @@ from stablemate.functions.exact import rounded_ratio, to_millis, to_seconds
 from stablemate.joins import lookup
 from stablemate.keys import RACE, START
 from stablemate.operators.dimensions import LABELS, with_labels
-from stablemate.operators.relational import WHOLE_GROUP, aggregate, exact_median, over
+from stablemate.operators.relational import WHOLE_GROUP, aggregate, over
 
 # A lap slower than this multiple of the median was not driven at racing speed.
 SLOW_LAP_FACTOR = 1.5
@@ -14,9 +14,6 @@ SLOW_LAP_FACTOR = 1.5
 # Consistency falls from 100 to 0 as the interquartile range grows to this percentage of the median.
 ZERO_SCORE_SPREAD_PERCENT = 6
 
-# A median is first narrowed down to 2^9 milliseconds, about half a second.
-MEDIAN_BUCKET_BITS = 9
-
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 ENTRANT = ["driver_code", "constructor_id", "constructor_name"]
 
@@ -24,17 +21,14 @@ ENTRANT = ["driver_code", "constructor_id", "constructor_name"]
 def clean_laps(laps: DataFrame, starts: DataFrame, slow_lap_factor: float = SLOW_LAP_FACTOR) -> DataFrame:
     """Timed laps of everyone in ``starts``, up to a multiple of the whole field's median.
 
-    ``starts`` has one row per race and driver, and its other columns are added to the laps. Whatever is known per race
-    is attached to it and not to the laps, which therefore stay where staging put them: partitioned by race and driver.
+    ``starts`` has one row per race and driver, and its other columns are added to the laps. The median is attached
+    to it and not to the laps, which therefore stay where staging put them: partitioned by race and driver. Spark's
+    exact median merges each task's counts of equal times, so the millisecond range limits what a race gathers.
     """
     timed = laps.where("lap_time_s IS NOT NULL").selectExpr(*START, "lap_number", "lap_time_s", "position")
     timed = timed.selectExpr("*", f"{to_millis('lap_time_s')} AS lap_ms").hint("merge")
-
-    def field_with(per_race: DataFrame) -> DataFrame:
-        return timed.join(lookup(starts, per_race, RACE), START)
-
-    field = timed.join(starts, START, "left_semi")
-    judged = field_with(exact_median(field, RACE, "lap_ms", "median_ms", MEDIAN_BUCKET_BITS, field_with))
+    medians = aggregate(timed.join(starts, START, "left_semi"), RACE, "median(lap_ms) AS median_ms")
+    judged = timed.join(lookup(starts, medians, RACE), START)
     return judged.where(f"lap_ms <= {slow_lap_factor} * median_ms").drop("lap_ms", "median_ms")
 
 

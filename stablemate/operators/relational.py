@@ -1,6 +1,6 @@
 """Building blocks that stay distributed when one group holds a large share of all rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,19 +58,11 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return aggregate(rows, keys, f"max_by(struct({values}), {version}) AS _row").selectExpr(*keys, "_row.*")
 
 
-def exact_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    bucket_bits: int,
-    joined_to: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, bucket_bits: int) -> DataFrame:
     """Each group's exact median of a non-null whole number: the mean of the middle two for an even count.
 
     Values are first counted across the cluster in buckets that are ``2 ** bucket_bits`` wide, and then one by one
     in the middle buckets alone. What a group ranks in one task is thus limited by the values' range, not by its size.
-    ``joined_to`` gives the rows with the columns of a table of groups, for a caller that can do so without a shuffle.
     """
 
     def middle(counts: DataFrame, order: str, below: str, total: str) -> DataFrame:
@@ -88,7 +80,7 @@ def exact_median(
         "min(_through - _count) AS _below",
         "max(_all) AS _total",
     )
-    central = (joined_to(spans) if joined_to else lookup(rows, spans, keys)).where(f"{bucket} IN (_low, _high)")
+    central = lookup(rows, spans, keys).where(f"{bucket} IN (_low, _high)")
     values = aggregate(central, [*keys, value, "_below", "_total"], "count(*) AS _count")
     return aggregate(middle(values, value, "_below", "_total"), keys, f"avg({value}) AS {name}")
 
