@@ -75,7 +75,7 @@ def _nearest_pages(pages: DataFrame) -> DataFrame:
         .agg(F.max_by("other", nearness).alias("partner"))
         .selectExpr("key", "partner.key.id AS partner_id", "partner.lines")
     )
-    release(outlines)
+    release(outlines, ordered)
     return partners
 
 
