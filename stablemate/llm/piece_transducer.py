@@ -2,10 +2,10 @@
 
 The machine is the composition of
 
-* the **normaliser**, which adds the dummy prefix, squeezes spaces if asked to and treats a space and the word
-  mark as one symbol;
+* the **normaliser**, which applies the model's character map, adds the dummy prefix, squeezes spaces if asked to
+  and treats a space and the word mark as one symbol;
 * the **lexicon**, a looping byte trie that puts out a piece at the cost of minus its score, with one **fallback**
-  arc per byte for characters that no piece has;
+  arc per byte for characters that no piece has. Without byte pieces, a run of such arcs gives one unknown piece;
 * for BPE models, a **filter** on adjacent pieces. It costs nothing if merging their joint text gives these two
   pieces, and infinity otherwise. Just one segmentation passes it, the one that BPE gives (Berglund and van der
   Merwe, "Formalizing BPE Tokenization", 2023).
@@ -16,6 +16,7 @@ composed on the fly. All words of a batch advance through these steps together,
 
 from collections.abc import Iterator, Mapping
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from stablemate.llm.arrays import lengths_of, nest, offsets_of, places_of, slices_of, utf8_of
+from stablemate.llm.character_map import CharacterMap
 from stablemate.llm.word_memo import cut_before_spaces
 
 WORD_MARK = "▁"
@@ -36,7 +38,8 @@ def compile_model(path: str | Path) -> "Transducer":
     """Compile a unigram or BPE ``.model`` file. A model that the machine cannot reproduce raises ``ValueError``."""
     model = model_format.ModelProto.FromString(Path(path).read_bytes())
     trainer, normaliser, kinds = model.trainer_spec, model.normalizer_spec, model.SentencePiece
-    pieces, fallbacks, surfaces = {}, {}, []
+    unknown = [entry.type for entry in model.pieces].index(kinds.UNKNOWN)
+    pieces, fallbacks, surfaces = {}, np.full(256, unknown, np.int32), []
     for piece_id, entry in enumerate(model.pieces):
         text = entry.piece.replace(WORD_MARK, " ")
         if entry.type == kinds.NORMAL:
@@ -50,8 +53,8 @@ def compile_model(path: str | Path) -> "Transducer":
 
     unsupported = {
         "a type other than unigram or BPE": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
-        "no byte fallback": len(fallbacks) != 256,
-        "a character map": normaliser.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
+        "a character map for decoding": model.denormalizer_spec.precompiled_charsmap,
+        "word marks at the end of words": trainer.treat_whitespace_as_suffix,
         "unescaped spaces": not normaliser.escape_whitespaces,
         "user-defined or unused pieces": {entry.type for entry in model.pieces} & {kinds.USER_DEFINED, kinds.UNUSED},
         "pieces that span words": any(" " in text.lstrip(" ") for text in pieces),
@@ -63,12 +66,15 @@ def compile_model(path: str | Path) -> "Transducer":
     weights = -np.array([entry.score for entry in model.pieces])
     merges = _MergeFilter(pieces, weights) if trainer.model_type == trainer.BPE else None
     return Transducer(
-        _Lexicon(merges.buildable if merges else pieces, weights, np.int32([fallbacks[byte] for byte in range(256)])),
+        _Normaliser(
+            CharacterMap(normaliser.precompiled_charsmap) if normaliser.precompiled_charsmap else None,
+            normaliser.add_dummy_prefix,
+            normaliser.remove_extra_whitespaces,
+        ),
+        _Lexicon(merges.buildable if merges else pieces, weights, fallbacks, unknown),
         merges,
         pa.array(surfaces, pa.large_binary()),
         {piece_id for text, piece_id in pieces.items() if text.startswith(" ")},
-        normaliser.add_dummy_prefix,
-        normaliser.remove_extra_whitespaces,
     )
 
 
@@ -77,24 +83,18 @@ class Transducer:
 
     def __init__(
         self,
+        normaliser: "_Normaliser",
         lexicon: "_Lexicon",
         merges: "_MergeFilter | None",
         surfaces: pa.Array,
         marked: set[int],
-        prefixes: bool,
-        squeezes: bool,
     ):
-        self._lexicon, self._merges, self._surfaces, self._marked = lexicon, merges, surfaces, marked
-        self._prefixes, self._squeezes = prefixes, squeezes
+        self._normaliser, self._lexicon, self._merges = normaliser, lexicon, merges
+        self._surfaces, self._marked = surfaces, marked
 
     def normalise(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts cut before each run of spaces, which no arc crosses, and the words per text."""
-        if self._squeezes:
-            texts = pc.replace_substring_regex(pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), f" {WORD_MARK}"), " +", " ")
-        texts = pc.replace_substring(texts, WORD_MARK, " ").cast(pa.binary())
-        if self._prefixes:
-            texts = pc.if_else(pc.equal(texts, b""), texts, pc.binary_join_element_wise(b"", texts, b" "))
-        return cut_before_spaces(texts, lambda byte: byte != ord(" "))
+        return cut_before_spaces(self._normaliser.apply(texts), lambda byte: byte != ord(" "))
 
     def shortest_paths(self, words: pa.Array) -> pa.ListArray:
         """The pieces on each normalised word's cheapest path. Of equal paths, the longest last piece wins."""
@@ -129,6 +129,9 @@ class Transducer:
             on_path[states] = True
             states = came_from[states]
             states = states[~is_joint[states]]
+
+        is_unknown = on_path & (last_piece == self._lexicon.unknown)
+        on_path[np.setdiff1d(np.flatnonzero(is_unknown[:-1] & is_unknown[1:]), offsets)] = False
         return nest(last_piece[on_path], np.diff(np.cumsum(on_path)[offsets]))
 
     def invert(self, paths: pa.ListArray) -> pa.Array:
@@ -148,11 +151,11 @@ class Transducer:
 
     def _prefix_length(self, ids: np.ndarray) -> int:
         """How many word marks at the start of a path stand for no space: the first, or one per piece if squeezed."""
-        length = 0
-        for piece_id in ids if self._prefixes or self._squeezes else ():
+        length, squeezes = 0, self._normaliser.squeezes
+        for piece_id in ids if self._normaliser.prefixes or squeezes else ():
             is_marked = piece_id in self._marked
             length += is_marked
-            if len(self._surfaces[piece_id].as_py()) > (is_marked and self._squeezes):
+            if len(self._surfaces[piece_id].as_py()) > (is_marked and squeezes):
                 break
         return length
 
@@ -165,11 +168,30 @@ def _decode_utf8(data: bytes) -> str:
         return data.decode(errors="surrogateescape").translate(dict.fromkeys(range(0xDC80, 0xDD00), "�"))
 
 
+class _Normaliser(NamedTuple):
+    """What a model does to a text before it looks for pieces."""
+
+    characters: CharacterMap | None
+    prefixes: bool
+    squeezes: bool
+
+    def apply(self, texts: pa.Array) -> pa.Array:
+        """The normalised bytes. A text that the character map empties keeps its prefix, unless spaces are squeezed."""
+        is_empty = pc.equal(texts, "")
+        if self.characters:
+            texts = self.characters.rewrite(texts)
+        if self.squeezes:
+            texts = pc.replace_substring_regex(pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), f" {WORD_MARK}"), " +", " ")
+            is_empty = pc.equal(texts, "")
+        texts = pc.replace_substring(texts, WORD_MARK, " ").cast(pa.binary())
+        return pc.if_else(is_empty, texts, pc.binary_join_element_wise(b"", texts, b" ")) if self.prefixes else texts
+
+
 class _Lexicon:
     """The trie of all pieces' bytes. Arc n is labelled ``state * 256 + byte`` and leads to state n + 1."""
 
-    def __init__(self, pieces: Mapping[str, int], weights: np.ndarray, fallbacks: np.ndarray):
-        self.weights, self.fallbacks = weights, fallbacks
+    def __init__(self, pieces: Mapping[str, int], weights: np.ndarray, fallbacks: np.ndarray, unknown: int):
+        self.weights, self.fallbacks, self.unknown = weights, fallbacks, unknown
         arcs, outputs = {}, {}
         for text, piece_id in pieces.items():
             state = 0

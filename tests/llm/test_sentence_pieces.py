@@ -17,6 +17,9 @@ from tests.support.compare import rows
 from tests.support.plans import configured, plan
 
 TEXTS = st.lists(st.text(max_size=40) | st.text("abet ▁\n\r.-=é梦🙂", max_size=60), max_size=5)
+# Characters that normalisation composes, expands, deletes or turns into spaces, and some that the model lacks.
+UNSTABLE = "aeAE ▁\t\0\x01\u0301\u0308\u0323\u00a8\u3000\u200b\u1100\u1161\u11a8ｶﾞﬁ㍿ﷺΩ𝔘𓀀"
+UNNORMALISED_TEXTS = st.lists(st.text(max_size=30) | st.text(UNSTABLE, max_size=30), max_size=5)
 
 
 @pytest.fixture(scope="module")
@@ -36,17 +39,48 @@ def altered_model(folder, alter):
     return folder / "altered.model"
 
 
+def make_unigram(model):
+    """The same pieces as a unigram model that squeezes spaces, with made-up scores that add up without rounding."""
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    model.normalizer_spec.remove_extra_whitespaces = True
+    chance = random.Random(1)
+    for entry in model.pieces:
+        if entry.type == entry.NORMAL:
+            entry.score = -chance.randint(64, 1024) / 64
+
+
+def add_character_map(model, rule_name):
+    rules = sentencepiece.SentencePieceNormalizer(rule_name=rule_name).serialized_model_proto()
+    stored = model_format.ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.precompiled_charsmap = stored
+
+
+def drop_byte_pieces(model):
+    model.trainer_spec.byte_fallback = False
+    places = [place for place, entry in enumerate(model.pieces) if entry.type == entry.BYTE]
+    del model.pieces[places[0] : places[-1] + 1]
+
+
 @pytest.fixture(scope="module")
 def unigram(tmp_path_factory):
-    """The same pieces as a unigram model that squeezes spaces, with made-up scores that add up without rounding."""
+    path = altered_model(tmp_path_factory.mktemp("model"), make_unigram)
+    return compile_model(path), sentencepiece.SentencePieceProcessor(model_file=str(path))
+
+
+@pytest.fixture(
+    scope="module",
+    params=["nmt_nfkc unigram unknown", "nfkc unigram bytes", "nmt_nfkc_cf bpe bytes", "nfkc bpe unknown"],
+)
+def normalising(request, tmp_path_factory):
+    """Models with one of the standard character maps, of either type, with or without byte fallback."""
+    rule_name, kind, fallback = request.param.split()
 
     def alter(model):
-        model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
-        model.normalizer_spec.remove_extra_whitespaces = True
-        chance = random.Random(1)
-        for entry in model.pieces:
-            if entry.type == entry.NORMAL:
-                entry.score = -chance.randint(64, 1024) / 64
+        add_character_map(model, rule_name)
+        if kind == "unigram":
+            make_unigram(model)
+        if fallback == "unknown":
+            drop_byte_pieces(model)
 
     path = altered_model(tmp_path_factory.mktemp("model"), alter)
     return compile_model(path), sentencepiece.SentencePieceProcessor(model_file=str(path))
@@ -78,6 +112,23 @@ def test_any_ids_decode_as_in_the_library(transducer, library, unigram, ids):
         assert ours.invert(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [theirs.decode(ids)]
 
 
+@given(UNNORMALISED_TEXTS)
+@settings(deadline=None, max_examples=400)
+def test_character_maps_and_unknown_pieces_work_as_in_the_library(normalising, texts):
+    transducer, library = normalising
+    paths = [library.encode(text) for text in texts]
+    assert encode(transducer, texts) == paths
+    assert transducer.invert(pa.array(paths, pa.list_(pa.int32()))).to_pylist() == [*map(library.decode, paths)]
+
+
+def test_odd_rows_pass_through_a_character_map(spark, normalising):
+    transducer, library = normalising
+    texts = [None, "", "\x01", "cafe", "\u0301", "ﬁｶﾞ e\u0323\u0302 " * 5_000, "𓀀" * 3_000, None]
+    docs = table(spark, "doc_id long, text string", enumerate(texts)).coalesce(1)
+    expected = [None if text is None else library.encode(text) for text in texts]
+    assert rows(encode_pieces(docs, transducer), "doc_id", "piece_ids") == list(enumerate(expected))
+
+
 def test_odd_rows_are_encoded_and_come_back(spark, transducer, library):
     long_text = " ".join(prose(random.Random(2), 60_000))
     odd = [(1, None), (2, ""), (3, " "), (None, "no id"), (5, "twice"), (5, "twice"), (6, long_text), (7, "a" * 9_000)]
@@ -114,7 +165,7 @@ def test_an_empty_table_stays_empty(spark, transducer):
 
 
 def test_a_model_that_cannot_be_reproduced_is_refused(tmp_path):
-    path = altered_model(tmp_path, lambda model: setattr(model.normalizer_spec, "precompiled_charsmap", b"map"))
+    path = altered_model(tmp_path, lambda model: setattr(model.denormalizer_spec, "precompiled_charsmap", b"map"))
     with pytest.raises(ValueError, match="character map"):
         compile_model(path)
 
