@@ -1,6 +1,7 @@
 """Doing costly work once per distinct word in a task, as most of a corpus' words are repeats."""
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,23 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType):
         self._compute = compute
-        self._words, self._results = pa.array([], pa.large_binary()), pa.array([], result_type)
+        self._places: dict[bytes, int] = {}
+        self._results, self._room = pa.array([], result_type), REMEMBERED_BYTES
 
     def results_for(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct = coded.dictionary
-        new = (distinct.slice(start, WORDS_PER_CALL) for start in range(known, len(distinct), WORDS_PER_CALL))
-        results = pa.concat_arrays([self._results, *map(self._compute, new)])
-
-        kept = len(distinct)
-        if distinct.total_values_length > REMEMBERED_BYTES:
-            kept = np.searchsorted(utf8_of(distinct)[1], REMEMBERED_BYTES // 2, "right") - 1
-        self._words, self._results = distinct[:kept], results[:kept]
-        return results.take(coded.indices[known:])
+        """One result for each word. Only those that are not remembered are computed."""
+        coded, known = words.dictionary_encode(), len(self._places)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(places < 0)
+        places[missing] = known + np.arange(len(missing))
+
+        new = coded.dictionary.take(missing)
+        calls = (new.slice(start, WORDS_PER_CALL) for start in range(0, len(new), WORDS_PER_CALL))
+        results = pa.concat_arrays([self._results, *map(self._compute, calls)])
+
+        _, bytes_before = utf8_of(new)
+        kept = missing[: np.searchsorted(bytes_before, self._room, "right") - 1]
+        self._places.update(zip(distinct[kept], places[kept].tolist(), strict=True))
+        self._results, self._room = results[: known + len(kept)], self._room - bytes_before[len(kept)]
+        return results.take(places[coded.indices.to_numpy()])
