@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stablemate.llm.frames import derive
-from stablemate.llm.urls import host_of, lower_ascii, path_of
+from stablemate.llm.urls import host_of, path_of
 
 ALLOW, BLOCK = "allow", "block"
 
-_HITS = pa.struct({"strict": pa.list_(pa.string()), "soft": pa.list_(pa.string()), "weight": pa.float64()})
+_TERMS = pa.list_(pa.string())
+_HITS = pa.struct(
+    {"rule": pa.string(), "verdict": pa.string(), "strict": _TERMS, "soft": _TERMS, "weight": pa.float64()}
+)
 
 
 class Rule(NamedTuple):
@@ -63,39 +66,44 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     if any(rule.verdict not in (ALLOW, BLOCK) or not rule.host for rule in rules):
         raise ValueError(f"Every rule needs a host and a verdict of {ALLOW} or {BLOCK}")
 
-    @F.arrow_udf("strict array<string>, soft array<string>, weight double")
-    def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = _Matcher(vocabulary)
-        for urls in batches:
-            yield pa.array(map(matcher.hits, urls.to_pylist()), _HITS)
-
-    rule = _longest_rule(F.col("host"), F.col("path"), rules)
+    @F.arrow_udf("rule string, verdict string, strict array<string>, soft array<string>, weight double")
+    def find_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, matcher = _RuleIndex(rules), _Matcher(vocabulary)
+        for batch in batches:
+            urls = zip(*(field.to_pylist() for field in batch.flatten()), strict=True)
+            yield pa.array([index.longest_fit(host, path) | matcher.hits(url) for url, host, path in urls], _HITS)
 
     def results(hits: Column) -> dict[str, Column]:
         soft_reject = (F.size(hits["soft"]) >= vocabulary.min_soft) & (hits["weight"] >= vocabulary.limit)
         by_terms = F.when((F.size(hits["strict"]) > 0) | soft_reject, BLOCK).otherwise(ALLOW)
         return {
-            "rule": rule["name"],
-            "verdict": F.coalesce(rule["verdict"], by_terms),
+            "rule": hits["rule"],
+            "verdict": F.coalesce(hits["verdict"], by_terms),
             "strict_terms": hits["strict"],
             "soft_terms": hits["soft"],
             "soft_weight": hits["weight"],
         }
 
     located = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    return derive(located, find_terms("url"), results)
+    return derive(located, find_hits(F.struct("url", "host", "path")), results)
 
 
-def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The ``name`` and ``verdict`` of the first rule, in order of precedence, that fits."""
+class _RuleIndex:
+    """Rules by host, so that a URL costs one lookup for each of its parent domains, however long the list is."""
 
-    def if_it_fits(rule: Rule) -> Column:
-        domain = lower_ascii(F.lit(rule.host))
-        fits = ((host == domain) | host.endswith(F.concat(F.lit("."), domain))) & path.startswith(rule.path)
-        return F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))
+    def __init__(self, rules: Sequence[Rule]):
+        # Hosts are held as bytes, whose lower case changes A-Z only.
+        self._by_host: dict[bytes, list[Rule]] = {}
+        for rule in rules:
+            self._by_host.setdefault(rule.host.encode().lower(), []).append(rule)
+        self._most_labels = max((host.count(b".") + 1 for host in self._by_host), default=0)
 
-    ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    return F.coalesce(*map(if_it_fits, ranked), F.lit(None).cast("struct<name: string, verdict: string>"))
+    def longest_fit(self, host: str, path: str) -> dict:
+        labels = host.encode().rsplit(b".", self._most_labels)
+        domains = (b".".join(labels[start:]) for start in range(len(labels)))
+        fitting = [rule for domain in domains for rule in self._by_host.get(domain, ()) if path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
+        return {"rule": best.host + best.path, "verdict": best.verdict} if best else {}
 
 
 class _Matcher:

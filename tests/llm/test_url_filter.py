@@ -37,6 +37,17 @@ def test_equally_long_rules_go_by_host_and_then_block(spark):
         judged(spark, [], rules=[Rule("maybe", "example")])
 
 
+def test_a_long_blocklist_is_looked_up_by_host(spark):
+    rules = [Rule("block", f"Site{n}.example") for n in range(100_000)] + [Rule("allow", "site7.example", "/open/")]
+    cases = {
+        "http://a.b.c.SITE99999.example/": ("Site99999.example", "block"),
+        f"http://{'a.' * 200_000}site7.example/open/door": ("site7.example/open/", "allow"),
+        "http://mysite7.example/": (None, "allow"),
+        "http://site7.example.org/": (None, "allow"),
+    }
+    assert judged(spark, cases, "rule", "verdict", rules=rules) == list(cases.values())
+
+
 def test_one_strict_or_several_distinct_soft_terms_reject(spark):
     cases = {
         "http://example.org/XXX2": "block",
