@@ -25,6 +25,7 @@ from stablemate.llm.arrays import lengths_of, nest, offsets_of, owners_of, place
 from stablemate.llm.words import shingle_sets
 
 ENTRIES_PER_BUCKET = 1 << 20
+ENTRIES_PER_MERGE = 1 << 18
 MIN_BUCKETS = 64
 # A list is hot if it has more entries than this in one batch, or in its bucket. One entry then stands for all.
 CROWD_IN_BATCH, CROWD_IN_BUCKET = 16, 1024
@@ -102,8 +103,7 @@ def free_segments(texts: DataFrame, width: int, bands: Bands, shingles_in_all: i
 
     def count_unique(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in bucket:
-            marks, members = _unpack(batch, "marks", "members")
+        for marks, members in _unpack(bucket, "marks", "members"):
             marks, least, greatest = _merged(held, [marks, members, members])
             starts = offsets_of(run_lengths(marks))[:-1]
             held = [marks[starts], np.minimum.reduceat(least, starts), np.maximum.reduceat(greatest, starts)]
@@ -143,8 +143,7 @@ def shared_lists(members: DataFrame, bands: Bands, shingles_in_all: int) -> Data
 
     def match(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in bucket:
-            *arrived, crowds = _unpack(batch, "signatures", "members", "segments", "crowds")
+        for *arrived, crowds in _unpack(bucket, "signatures", "members", "segments", "crowds"):
             held = _merged(held, [*arrived, crowds.astype(np.int64) * buckets])
             crowds, is_surplus = _crowding(held[0], held[1], CROWD_IN_BUCKET)
             held[3] = np.maximum(held[3], crowds)
@@ -274,12 +273,25 @@ def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[order[offsets_of(counts)[:-1]]], **arrays})
 
 
-def _unpack(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [batch[name].flatten().to_numpy() for name in names]
+def _unpack(bucket: Iterator[pa.RecordBatch], *names: str) -> Iterator[list[np.ndarray]]:
+    """The columns of a bucket's entries, in lots that are worth a merge however small the batches are."""
+    lot, entries = [], 0
+    for batch in bucket:
+        lot.append([batch[name].flatten().to_numpy() for name in names])
+        entries += len(lot[-1][0])
+        if entries >= ENTRIES_PER_MERGE:
+            yield _concatenated(*lot)
+            lot, entries = [], 0
+    if lot:
+        yield _concatenated(*lot)
+
+
+def _concatenated(*lots: list[np.ndarray]) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*lots, strict=True)]
 
 
 def _merged(held: list[np.ndarray], arrived: list[np.ndarray]) -> list[np.ndarray]:
     """The columns of two lots of entries together, sorted by the first."""
-    columns = [np.concatenate(both) for both in zip(held, arrived, strict=True)] if held else arrived
+    columns = _concatenated(held, arrived) if held else arrived
     order = np.argsort(columns[0])
     return [values[order] for values in columns]
