@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from stablemate.sources.scratch import materialize
 
-ARROW_BATCH_BYTES = 512 << 10
+ARROW_BATCH_BYTES = 1 << 20
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def bound_arrow_batches() -> None:
-    """Have Spark hand Python half a megabyte at a time, unless the session has a bound of its own.
+    """Have Spark hand Python about a megabyte at a time, unless the session has a bound of its own.
 
     Tasks work on a whole batch at once and need some tens of times its size. A batch's result should also fit in a
     socket's send buffer, so that a worker is not left waiting to write while its input backs up. No result depends on
