@@ -2,8 +2,9 @@
 
 Pages that lie side by side on a site are made from one template, so the lines that they share are not the article.
 Pages are ordered by path within each host, in sorted slices so that a large host is spread over many tasks. Each is
-paired with the nearer of its two neighbours, their lines are aligned by longest common subsequence, and aligned
-lines are deleted. Only hashes of lines go through the pairing; a page itself is shuffled once at most.
+paired with the nearer of the first pages on either side that are not copies of it, however many copies lie between.
+Their lines are aligned by longest common subsequence, and aligned lines are deleted. Only hashes of lines go through
+the pairing; a page itself is shuffled once at most.
 
 Markup settles the two things that a comparison cannot know. Rotating adverts and reader comments differ from page
 to page, so lines marked as such go even if they are not shared. Two articles may quote the same paragraph, so
@@ -11,6 +12,7 @@ marked-up prose of an article stays even if it is.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stablemate.joins import lookup
 from stablemate.llm.frames import annotate, bound_arrow_batches, derive, row_key, save_step, spare_name
 from stablemate.llm.html_lines import FURNITURE, PROSE, read_page
 from stablemate.llm.urls import host_of, path_of
@@ -27,13 +30,17 @@ from stablemate.sources.scratch import release
 _RESULTS = pa.struct({"text": pa.string(), "n_lines": pa.int64(), "n_shared": pa.int64(), "n_marked": pa.int64()})
 _OUTLINE = pa.struct({"lines": pa.list_(pa.int64()), "content": pa.list_(pa.int64()), "story": pa.int64()})
 
+# Stretches are looked up by blocks of so many places, so that a line on every page of a host is no hot key.
+_BLOCK_PLACES = 64
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the main ``text`` of each whole ``html``: its remaining lines in page order, joined by one space.
 
     Also adds the ``partner_id`` of the page that it was compared with, its ``n_lines``, how many of them went as shared
-    with the partner (``n_shared``) and how many more for their markup (``n_marked``). A neighbour that is a copy of the
-    page is no partner. A page that has none, being alone on its host or without a URL, is cleaned by markup only.
+    with the partner (``n_shared``) and how many more for their markup (``n_marked``). Copies of the page are passed
+    over: those with its title and longest line, and those that hold all its content. A page that has no URL, or
+    nothing but copies on its host, has no partner and is cleaned by markup only.
 
     Null or empty HTML gives an empty text, and broken HTML is read as far as it goes. Pages with equal paths are
     ordered by ``page_id``, nulls first, and of equally near neighbours the earlier is taken. Repeated rows get the
@@ -63,22 +70,82 @@ def _nearest_pages(pages: DataFrame) -> DataFrame:
     located = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}).where("host != ''")
     outlines = save_step(located.withColumn("page", outline("html")).select("key", "host", "path", "page.*").distinct())
     ordered = number_rows(outlines.where("size(lines) > 0"), ["host"], [F.col("path"), F.col("key")], "place", "bigint")
-    beside = ordered.selectExpr(
-        "host", "explode(array(place - 1, place + 1)) AS place", "struct(place, key, path, lines, story) AS other"
-    )
-    is_copy = "coalesce(story = other.story, false) OR size(array_except(content, other.lines)) = 0"
-    nearness = F.struct(_common_prefix(F.col("path"), F.col("other.path")), -F.col("other.place"))
-    partners = save_step(
-        ordered.join(beside, ["host", "place"])
-        .where(f"NOT ({is_copy})")
-        .groupBy("host", "place", "key")
-        .agg(F.max_by("other", nearness).alias("partner"))
-        .selectExpr("key", "partner.key.id AS partner_id", "partner.lines")
+    searches = ordered.where("size(content) > 0").selectExpr(
+        "host", "key", "path", "content", "story", "place", "explode(array(-1, 1)) AS step"
     )
-    release(outlines, ordered)
+    looks, stretches = [save_step(_look_beyond(searches, ordered, 1))], None
+    while not (blocked := looks[-1].where("is_copy")).isEmpty():
+        stretches = stretches or _stretches(ordered, blocked)
+        # Looking further each time keeps the passes few where the two kinds of copy take turns.
+        looks.append(save_step(_look_beyond(_skip_copies(blocked, stretches), ordered, 4 ** (len(looks) - 1))))
+
+    nearness = F.struct(_common_prefix(F.col("path"), F.col("other_path")), -F.col("place"))
+    found = reduce(DataFrame.unionByName, looks).where("NOT is_copy")
+    nearest = found.groupBy("host", "key").agg(F.max_by("place", nearness).alias("place"))
+    templates = ordered.selectExpr("host", "place", "key.id AS partner_id", "lines")
+    partners = save_step(lookup(nearest, templates, ["host", "place"]).select("key", "partner_id", "lines"))
+    release(outlines, ordered, *looks, *([stretches] if stretches else []))
     return partners
 
 
+def _look_beyond(searches: DataFrame, ordered: DataFrame, width: int) -> DataFrame:
+    """Move each search's ``place`` to the first of the next ``width`` pages that is no copy, or else to their last.
+
+    A search goes in the direction of its ``step``, and is dropped when it runs out of pages.
+    """
+    ahead = searches.withColumn("place", F.expr(f"explode(sequence(place + step, place + step * {width}L))"))
+    others = ordered.selectExpr("host", "place", "path AS other_path", "story AS other_story", "lines")
+    is_copy = "coalesce(story = other_story, false) OR size(array_except(content, lines)) = 0"
+    met = lookup(ahead, others, ["host", "place"]).withColumn("is_copy", F.expr(is_copy))
+    state = "struct(place, path, other_path, is_copy, story, if(is_copy, content, NULL) AS content)"
+    if width > 1:
+        first = f"min_by({state}, struct(is_copy, if(is_copy, -step, step) * place))"
+        met, state = met.groupBy("host", "key", "step").agg(F.expr(first).alias("state")), "state"
+    return met.selectExpr("host", "key", "step", f"{state} AS state").select("host", "key", "step", "state.*")
+
+
+def _marks(hashes: str) -> Column:
+    """A row for each of these line hashes and for the story: the marks by which copies are known."""
+    return F.explode(F.array_distinct(F.array_compact(F.array_append(hashes, F.col("story"))))).alias("mark")
+
+
+def _stretches(ordered: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each unbroken run of pages, from place ``low`` to ``high``, that share one of the searches' marks."""
+    keys = ["host", "mark"]
+    wanted = searches.select("host", _marks("content")).distinct()
+    marks = save_step(lookup(ordered.select("host", "place", _marks("lines")), wanted, keys, "left_semi"))
+    numbered = number_rows(marks, keys, [F.col("place")], "number", "bigint")
+    stretches = save_step(
+        numbered.groupBy(*keys, F.expr("place - number"))
+        .agg(F.min("place").alias("low"), F.max("place").alias("high"))
+        .withColumn("block", F.expr(f"explode(sequence(low DIV {_BLOCK_PLACES}, high DIV {_BLOCK_PLACES}))"))
+        .groupBy(*keys, "block")
+        .agg(F.collect_list(F.struct("low", "high")).alias("runs"))
+    )
+    release(marks, numbered)
+    return stretches
+
+
+def _skip_copies(searches: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Move searches that stand on a copy on, for as long as the pages have their story or all of their content."""
+    keys = ["host", "key", "step"]
+    block = F.expr(f"place DIV {_BLOCK_PLACES}").alias("block")
+    marks = searches.select(*keys, "story", "place", block, _marks("content"))
+    reaches = (
+        lookup(marks, stretches, ["host", "mark", "block"], "left")
+        .withColumn("run", F.expr("get(filter(runs, run -> place BETWEEN run.low AND run.high), 0)"))
+        .withColumn("reach", F.expr("coalesce(if(step > 0, run.high - place, place - run.low), 0)"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("min(if(mark <=> story, reach, NULL)) AS by_story"),
+            F.expr("min(if(mark <=> story, NULL, reach)) AS by_content"),
+        )
+    )
+    return searches.join(reaches, keys).selectExpr(
+        *keys, "path", "content", "story", "place + step * greatest(by_story, by_content) AS place"
+    )
+
+
 def _common_prefix(one: Column, other: Column) -> Column:
     agree = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b))
     return F.array_position(F.array_append(agree, False), False) - 1
