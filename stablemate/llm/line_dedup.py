@@ -21,19 +21,35 @@ from stablemate.sources.scratch import release
 # The place deleted from a line that is left whole, and a stand-in for whichever place was deleted.
 _NO_GAP, _ANY_GAP = -1, -2
 
+# Scripts without spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, the Tai scripts, Balinese, Javanese, Yi,
+# and Chinese and Japanese with their punctuation.
+_UNSPACED = (
+    r"[\u0E00-\u109F\u1780-\u17FF\u1950-\u19FF\u1A20-\u1AAF\u1B00-\u1B7F\uA980-\uA9FF\uAA60-\uAADF"
+    r"\u2E80-\u312F\u3190-\uA4CF\uF900-\uFAFF\uFF00-\uFF9F\x{20000}-\x{3FFFF}]"
+)
+
+
+def _word_units(line: Column) -> Column:
+    """A line's words, with each character of an unspaced script set apart. Most lines only need splitting at spaces."""
+    is_plain = line.rlike(r"\A[\x20-\u0DFF]*+\z")
+    set_apart = words_of(F.regexp_replace(line, _UNSPACED, " $0 "))
+    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(set_apart)
+
+
 _UNITS: dict[str, Callable[[Column], Column]] = {
-    "word": words_of,
+    "word": _word_units,
     "character": lambda line: F.regexp_extract_all(F.array_join(words_of(line), " "), F.lit("(?s)."), 0),
 }
 
 
-def drop_repeated_lines(docs: DataFrame, unit: str = "word", min_length: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, unit: str = "word", min_length: int = 5) -> DataFrame:
     """Remove each line of ``text`` that is at most one edit away from an earlier line anywhere in the corpus.
 
     An edit inserts, deletes or replaces one ``unit``, a ``"word"`` or a ``"character"``. Lines of fewer than
     ``min_length`` units, which one edit would turn into something else, match only their equals. Lines end at line
     feeds, spacing is ignored and case is not. Earlier means by ``doc_id``, then by place in the text, and an
-    earlier line counts even if it is removed itself.
+    earlier line counts even if it is removed itself. In scripts without spaces, such as Chinese or Thai, each
+    character is edited like a word, and counts as half a word towards ``min_length``.
 
     Returns every row, with ``text`` rewritten, ``n_lines`` as it was and ``n_removed``. Blank lines stay. A null
     or empty text stays as it is and has no lines; one that loses all lines becomes empty. Work is linear in a line's
@@ -43,7 +59,7 @@ def drop_repeated_lines(docs: DataFrame, unit: str = "word", min_length: int = 8
     if unit not in _UNITS or min_length < 2:
         raise ValueError(f"unit must be one of {list(_UNITS)} and min_length at least 2")
     texts = docs.select(row_key().alias("doc"), "text")
-    firsts = save_step(_first_occurrences(texts, _UNITS[unit], min_length))
+    firsts = save_step(_first_occurrences(texts, unit, min_length))
     suspects = save_step(_fetch_lines(texts, _sharing_a_half(firsts), _UNITS[unit]))
     repeats = save_step(_verified(_earlier_neighbours(_variants(suspects)), suspects))
     kept = save_step(
@@ -59,7 +75,7 @@ def _lines() -> Column:
     return F.split(F.nullif("text", F.lit("")), "\n")
 
 
-def _first_occurrences(texts: DataFrame, units_of: Callable[[Column], Column], min_length: int) -> DataFrame:
+def _first_occurrences(texts: DataFrame, unit: str, min_length: int) -> DataFrame:
     """The ``place`` where each distinct line first occurs, and hashes of its ``halves`` if it may be edited.
 
     A line is halved both for partners of its own length or more and for those that are one unit shorter.
@@ -67,9 +83,11 @@ def _first_occurrences(texts: DataFrame, units_of: Callable[[Column], Column], m
     lines = (
         texts.select("doc", F.posexplode(_lines()).alias("number", "line"))
         .where(has_words(F.col("line")))
-        .select(F.struct("doc", "number").alias("place"), units_of(F.col("line")).alias("units"))
+        .select(F.struct("doc", "number").alias("place"), _UNITS[unit](F.col("line")).alias("units"))
     )
     length = F.size("units")
+    half_words = F.regexp_count(F.concat_ws("", "units"), F.lit(_UNSPACED)) if unit == "word" else F.lit(0)
+    may_be_edited = (length >= 2 * min_length) | ((length >= min_length) & (length - half_words / 2 >= min_length))
 
     def halves(size: Column) -> Column:
         return F.array(F.xxhash64(F.slice("units", 1, size)), F.xxhash64(size, F.slice("units", -size, size)))
@@ -79,7 +97,7 @@ def _first_occurrences(texts: DataFrame, units_of: Callable[[Column], Column], m
         "place",
         F.xxhash64("units").alias("digest"),
         F.hash("units").alias("second_digest"),
-        F.when(length >= min_length, F.concat(halves(F.shiftright(length, 1)), for_shorter)).alias("halves"),
+        F.when(may_be_edited, F.concat(halves(F.shiftright(length, 1)), for_shorter)).alias("halves"),
     )
     firsts = hashed.groupBy("digest", "second_digest").agg(F.min(F.struct("place", "halves")).alias("first"))
     return firsts.select("first.*")

@@ -53,6 +53,31 @@ def test_one_edit_is_a_repeat_and_two_are_not(spark):
     assert plan(result.where("text != ''")).count("split(") == 1
 
 
+def test_short_lines_and_unspaced_scripts_are_matched_by_default(spark):
+    # The sentences and their edits are made up for the test.
+    lines = [
+        ("posted by Ann last Monday", 0),
+        ("posted by Bob last Monday", 1),
+        ("posted by Ann late last Monday", 1),
+        ("the ferry leaves the harbour at noon", 0),
+        ("the ferry leaves the island at noon", 1),
+        ("only four words here", 0),
+        ("only four words there", 0),
+        ("本文由编辑部于星期一发布。", 0),
+        ("本文由编辑部于星期五发布。", 1),
+        ("本文由编辑部星期一发布。", 1),
+        ("本文由读者们于星期一发布。", 0),
+        ("この記事は 12 人がよみました", 0),
+        ("この記事は345人がよみました", 1),
+        ("บทความนี้เผยแพร่วันที่๑", 0),
+        ("บทความนี้เผยแพร่วันที่๒", 1),
+        ("今天天气好", 0),
+        ("今天天气差", 0),
+    ]
+    result = drop_repeated_lines(documents(spark, (line for line, _ in lines)))
+    assert rows(result, "doc_id", "n_removed") == [(doc_id, removed) for doc_id, (_, removed) in enumerate(lines)]
+
+
 @pytest.mark.parametrize(
     ("unit", "glue", "units_of"), [("word", " ", words), ("character", "", lambda line: " ".join(words(line)))]
 )
