@@ -1,12 +1,12 @@
 """Race scores, clean laps and session pace, kept current from streams of raw rows.
 
-JSON is parsed once, on arrival. The logs hold typed rows.
+JSON is parsed once, on arrival. The logs hold typed rows, and laps as lists per driver.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stablemate.keys import CAR, RACE, SEASON, START
+from stablemate.keys import CAR, LAP_LISTS, RACE, SEASON, START
 from stablemate.operators import head_to_head, loads, pace, sessions, staging
 from stablemate.operators.reports import races
 from stablemate.sources import scratch
@@ -20,7 +20,7 @@ LAP_PACE = "live_lap_pace"
 SESSION_PACE = "live_session_pace"
 
 RESULTS_LOG = Log("streamed_results", RACE, loads.newest_entries)
-LAPS_LOG = Log("streamed_laps", RACE, loads.newest_entries)
+LAPS_LOG = Log("streamed_lap_lists", RACE, loads.newest_entries)
 SESSION_LAPS_LOG = Log("streamed_session_laps", [*CAR, "record_number"], sessions.current_records)
 
 
@@ -49,7 +49,7 @@ def follow_lap_pace(raw_laps: DataFrame, lake: Lake, interval: str | None = None
         starts = staging.results(lake.read("raw_results", touched)).selectExpr(*START, *pace.ENTRANT)
         with scratch.held(lake.spark, starts) as starts:
             laps = staging.first_laps(loads.newest_entries(entries))
-            lake.replace(LAP_PACE, pace.clean_laps(laps, starts), touched)
+            lake.replace(LAP_PACE, pace.clean_laps(laps, starts), touched, lists=LAP_LISTS)
 
     return follow(staging.lap_entries(raw_laps), lake, LAPS_LOG, update, interval)
 

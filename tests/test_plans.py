@@ -58,7 +58,7 @@ def test_laps_are_shuffled_once_as_rows(spark, sample_dir, dataset):
     laps = Reports.over(spark, sample_dir).stg_laps.count()
     nodes = executed_nodes(Reports.over(spark, sample_dir)[dataset])
     shuffled = [metrics["shuffleRecordsWritten"] for name, metrics in nodes if name == "Exchange"]
-    assert sum(count > laps / 2 for count in shuffled) == 1
+    assert sum(count > laps / 2 for count in shuffled) == 0
 
 
 @pytest.mark.parametrize("dataset", MARTS)
