@@ -20,7 +20,7 @@ from tests.support.compare import only, rows, sql_result
 from tests.support.feeds import SEASON, SERIES_ID, day, finished
 from tests.support.plans import configured
 from tests.support.season import worked_season
-from tests.support.stops import stopping_at
+from tests.support.stops import data_files, stopping_at
 
 OLD_RECAP = ("<p>old</p>", "quill-1", "0" * 64, day(0))
 
@@ -201,3 +201,26 @@ def test_the_built_in_writer_gives_every_pairing_a_well_formed_recap(spark, unru
 def test_a_session_setting_names_the_writer(spark, season_dir):
     with configured(spark, {queries.WRITER_SETTING: "stablemate.writers:StandInWriter"}):
         assert rows(queries.narrative_model_text(spark, season_dir), "model_id") == [("stand-in",)] * 2
+
+
+@pytest.mark.parametrize("cached_at", [day(-4000), day(40000)])
+def test_a_restart_ends_with_one_recap_per_pairing_whatever_the_old_dates(tables, lake_of, prompts, cached_at):
+    prompts, pacing = materialize(many_prompts(prompts, 5)), narratives.Pacing(pause=0, wave_size=2)
+    tables.rows[narratives.CACHE] = [(*pairing, *OLD_RECAP[:3], cached_at) for pairing in rows(prompts, *PAIRING)]
+    lake = lake_of(tables)
+    next(narratives.stored_waves(lake, narratives.judge_prompts(lake, prompts), StandInWriter(), pacing))
+
+    restart = narratives.update_recaps(lake, prompts, StandInWriter(), pacing=pacing)
+
+    assert restart.counts == {"generated": 3, "cached": 2, "error": 0}
+    assert rows(lake.read(narratives.CACHE), "model_id") == [("stand-in",)] * 5
+
+
+def test_a_wave_does_not_rewrite_the_answers_before_it(lake_of, prompts):
+    lake, pacing = lake_of(), narratives.Pacing(pause=0, wave_size=2)
+    judged = narratives.judge_prompts(lake, many_prompts(prompts, 5))
+    waves = narratives.stored_waves(lake, judged, StandInWriter(), pacing)
+
+    first, second, _ = (data_files(lake, narratives.CACHE) for _ in waves)
+
+    assert first < second
