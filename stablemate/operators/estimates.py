@@ -16,11 +16,15 @@ LOG2_REGISTERS = 15
 
 
 def circuit_pace(laps: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Approximate lap time quantiles per circuit and season, over all timed laps, slow ones included."""
+    """Approximate lap time quantiles per circuit and season, over all timed laps, slow ones included.
+
+    ``laps`` holds lists per driver, which are unpacked only once they have their circuit.
+    """
     circuits = schedule.where("circuit_id IS NOT NULL").selectExpr(*RACE, "circuit_id")
     shares = ", ".join(f"{share}D" for share in QUANTILES.values())
+    times = lookup(laps, circuits, RACE).selectExpr("circuit_id", "season", "explode_outer(lap_time_s) AS lap_time_s")
     sketched = aggregate(
-        lookup(laps.where("lap_time_s IS NOT NULL"), circuits, RACE),
+        times.where("lap_time_s IS NOT NULL"),
         ["circuit_id", "season"],
         "count(*) AS laps",
         f"percentile_approx(lap_time_s, array({shares}), {QUANTILE_ACCURACY}) AS times",

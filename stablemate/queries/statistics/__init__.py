@@ -14,7 +14,7 @@ logger = logging.getLogger(__name__)
 def approx_circuit_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated lap time percentiles for each circuit and season."""
     models = Models.over(spark, data_dir)
-    return estimates.circuit_pace(models.stg_laps, models.stg_schedule)
+    return estimates.circuit_pace(models.lap_lists, models.stg_schedule)
 
 
 def approx_field_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
