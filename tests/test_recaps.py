@@ -224,3 +224,13 @@ def test_a_wave_does_not_rewrite_the_answers_before_it(lake_of, prompts):
     first, second, _ = (data_files(lake, narratives.CACHE) for _ in waves)
 
     assert first < second
+
+
+def test_the_files_of_many_waves_are_merged_along_the_way(lake_of, prompts, monkeypatch):
+    monkeypatch.setattr(narratives, "WAVES_PER_COMPACTION", 2)
+    lake, pacing = lake_of(), narratives.Pacing(pause=0, wave_size=1)
+    judged = narratives.judge_prompts(lake, many_prompts(prompts, 4))
+    waves = narratives.stored_waves(lake, judged, StandInWriter(), pacing)
+
+    assert [len(data_files(lake, narratives.CACHE)) for _ in waves] == [1, 1, 2, 1]
+    assert lake.read(narratives.CACHE).count() == 4
