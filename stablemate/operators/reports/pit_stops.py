@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stablemate.keys import DUEL, RACE, START
+from stablemate.lists import unpack
 from stablemate.operators import tallies
 from stablemate.operators.relational import aggregate
 from stablemate.operators.teammates import per_driver, with_codes
@@ -25,6 +26,16 @@ def by_driver(pit_stop_h2h: DataFrame) -> DataFrame:
     )
 
 
+def laps_around_stops(pit_stop_h2h: DataFrame, lap_lists: DataFrame) -> DataFrame:
+    """The laps that :func:`undercuts` looks at. They are picked from each driver's lists, so no other lap is joined."""
+    moments = "array(least(driver_1_lap, driver_2_lap) - 1, greatest(driver_1_lap, driver_2_lap) + 1)"
+    sides = pit_stop_h2h.selectExpr("*", "explode(array(driver_1_id, driver_2_id)) AS driver_id")
+    wanted = aggregate(sides, START, f"flatten(collect_set({moments})) AS wanted")
+    fields = ("lap_number", "position")
+    laps = unpack(lap_lists.selectExpr(*START, *fields).hint("merge").join(wanted, START), fields)
+    return laps.where("array_contains(wanted, lap_number)").drop("wanted")
+
+
 def undercuts(pit_stop_h2h: DataFrame, laps: DataFrame) -> DataFrame:
     """Whether stopping first (``undercut``) or staying out (``overcut``) swapped two teammates on track.
 

@@ -140,7 +140,8 @@ def rounds_available(spark: SparkSession, data_dir: str) -> DataFrame:
 def undercut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each paired pit stop, whether coming in first or staying out swapped the teammates' order."""
     models = Reports.over(spark, data_dir)
-    return pit_stops.undercuts(models.mart_pit_stop_h2h, models.stg_laps)
+    stops = models.keep("mart_pit_stop_h2h").mart_pit_stop_h2h
+    return pit_stops.undercuts(stops, pit_stops.laps_around_stops(stops, models.lap_lists))
 
 
 def dnf_points_lost(spark: SparkSession, data_dir: str) -> DataFrame:
