@@ -75,11 +75,15 @@ def lap_pace_summary(laps: DataFrame) -> DataFrame:
 
     keys = [*RACE, *LABELS, "driver_id", *ENTRANT]
     square = "CAST(ms AS DECIMAL(14, 0)) * CAST(ms AS DECIMAL(14, 0))"
+    # Decimals are slow, so they are kept for sums that a BIGINT might not hold.
+    squares = f"""if(array_size(times) * pow(array_max(times), 2) < 9e18,
+                     CAST(aggregate(times, 0L, (total, ms) -> total + ms * ms) AS DECIMAL(38, 0)),
+                     aggregate(times, CAST(0 AS DECIMAL(38, 0)), (total, ms) -> total + {square}))"""
     sums = laps.selectExpr(*keys, f"sort_array({TIMES_MS}) AS times").selectExpr(
         *keys,
         "bigint(array_size(times)) AS lap_count",
         "aggregate(times, 0L, (total, ms) -> total + ms) AS total",
-        f"aggregate(times, CAST(0 AS DECIMAL(38, 0)), (total, ms) -> total + {square}) AS squares",
+        f"{squares} AS squares",
         "array_min(times) AS fastest",
         "array_max(times) AS slowest",
         *(f"{quantile(share)} AS {name}" for name, share in QUARTILES.items()),

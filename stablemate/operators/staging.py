@@ -9,8 +9,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from stablemate.functions.exact import to_seconds
-from stablemate.functions.values import decimal_number, iso_date, lap_millis, stop_seconds, whole_number
+from stablemate.functions.values import (
+    decimal_number,
+    iso_date,
+    lap_millis,
+    lap_seconds_list,
+    stop_seconds,
+    whole_number,
+)
 from stablemate.joins import lookup
 from stablemate.keys import LAP_LISTS, RACE, SEASON, START
 from stablemate.lists import pick, places_where, unpack
@@ -116,12 +122,15 @@ def lap_lists(raw: DataFrame) -> DataFrame:
     return _with_seconds(_first_per_lap(lists, [*START, "_ingested_at", "_lap"], "time_str").drop("_lap"))
 
 
-def laps_by_driver(raw: DataFrame, starts: DataFrame) -> DataFrame:
+def laps_by_driver(raw: DataFrame, starts: DataFrame, few_reloads: bool = False) -> DataFrame:
     """The :func:`lap_lists` of everyone in ``starts``, without their texts, partitioned as :func:`first_laps` says.
 
     Each start is told its race's current load, so one shuffle of the laps serves for all. No usable load is newer
     than that, and unlike an equality, the comparison does not become part of the shuffle's key.
+    With ``few_reloads``, replaced loads are dropped at the scan, and drivers who are not in ``starts`` come along.
     """
+    if few_reloads:
+        return first_laps(lap_entries(current_rows(raw, RACE, few_reloads)))
     loaded = current_loads(raw, RACE).withColumnRenamed("_ingested_at", "loaded_at")
     entries = lap_entries(raw).hint("merge").join(lookup(starts.selectExpr(*START), loaded.hint("merge"), RACE), START)
     return first_laps(entries.where("_ingested_at >= loaded_at"))
@@ -176,26 +185,29 @@ def _current_lap_lists(raw: DataFrame) -> DataFrame:
 
 
 def _listed_by_driver(rows: DataFrame) -> DataFrame:
-    """Split each usable row into its drivers' entries, in their order. An entry without a driver stands alone."""
-    lap = (
-        f"struct(entry.driver_id AS driver_id, place AS place, {whole_number('entry.lap_number')} AS lap_number, "
-        f"{whole_number('entry.position')} AS position, entry.time AS time_str)"
-    )
+    """Split each usable row into runs of one driver's entries, in their order. An entry without a driver stands alone.
+
+    Only a number per entry is sorted: its driver's hash above its place. Runs end where the id itself changes, so
+    drivers with equal hashes merely get several runs each.
+    """
     origin = (*RACE, "_ingested_at", "_source_file")
-    ordered = entry_lists(rows, schemas.LAP_ENTRY).selectExpr(
-        *origin, f"sort_array(transform(entries, (entry, place) -> {lap})) AS laps"
-    )
+    ranks = "transform(entries.driver_id, (id, place) -> shiftleft(bigint(hash(id)), 32) + place)"
+    ranked = entry_lists(rows, schemas.LAP_ENTRY).selectExpr(*origin, "entries", f"sort_array({ranks}) AS ranks")
+    # Using the ranks twice keeps their sort a step of its own, which Spark compiles.
+    laps = "if(ranks IS NULL, NULL, transform(ranks, rank -> entries[int(rank & 4294967295)]))"
+    ordered = ranked.selectExpr(*origin, f"{laps} AS laps")
     borders = places_where("laps", "(laps[at].driver_id = get(laps, at - 1).driver_id) IS NOT TRUE")
     run = "slice(laps, at + 1, coalesce(get(borders, nth + 1), array_size(laps)) - at)"
     runs = ordered.selectExpr("*", f"{borders} AS borders").selectExpr(
         *origin, f"posexplode(transform(borders, (at, nth) -> {run})) AS (_place, run)"
     )
-    fields = (f"run.{name} AS {name}" for name in ("lap_number", "position", "time_str"))
-    return runs.selectExpr(*origin, "_place", "run[0].driver_id AS driver_id", *fields)
+    number = whole_number("text")
+    numbers = (f"transform(run.{name}, text -> {number}) AS {name}" for name in ("lap_number", "position"))
+    return runs.selectExpr(*origin, "_place", "run[0].driver_id AS driver_id", *numbers, "run.time AS time_str")
 
 
 def _with_seconds(lists: DataFrame) -> DataFrame:
-    return lists.selectExpr("*", f"transform(time_str, text -> {to_seconds(lap_millis('text'))}) AS lap_time_s")
+    return lists.selectExpr("*", f"{lap_seconds_list('time_str')} AS lap_time_s")
 
 
 def _first_per_lap(lists: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

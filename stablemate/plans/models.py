@@ -165,7 +165,8 @@ class Models:
         if vars(self).keys() & {"stg_laps", "lap_lists"}:
             laps = self.lap_lists
         else:
-            laps = staging.laps_by_driver(self.tables.read("raw_laps"), self.stg_results)
+            raw, few_reloads = self._feed("raw_laps")
+            laps = staging.laps_by_driver(raw, self.stg_results, few_reloads)
         return pace.lap_pace(laps, self.stg_results, self.dim_races)
 
     @cached_property

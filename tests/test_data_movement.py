@@ -6,8 +6,9 @@ from pyspark.sql import DataFrameWriter
 from stablemate.jobs import ingest
 from stablemate.operators import loads
 from stablemate.plans.models import STAGING, Models
+from stablemate.sources.layout import Scope
 from tests.support.compare import rows
-from tests.support.feeds import SourceTables, finished, timed
+from tests.support.feeds import SERIES_ID, SourceTables, finished, timed
 from tests.support.plans import executed_nodes
 
 ROUNDS = 6
@@ -83,3 +84,47 @@ def test_a_merge_opens_answers_without_shuffling_their_bodies(tables, lake_of, w
 
     assert rows(ingest.merge_deliveries(lake, lake.read("api_responses")), "action") == [("inserted",)]
     assert shuffled == [[]]
+
+
+def test_recap_facts_decode_only_current_laps_and_only_once(spark, races_dir, lake_of, watch_writes):
+    lake = lake_of(races_dir)
+    lake.write("raw_laps", lake.read("raw_laps"))
+    models = Models(lake.within(Scope(spark.range(SERIES_ID, SERIES_ID + 1).toDF("series_id"))))
+    unpacked = watch_writes("median_lap_s", lambda result: steps(result, "Generate"))
+
+    summary = models.keep("stg_results", "dim_races").keep("mart_lap_pace_summary").mart_lap_pace_summary
+
+    # One list per race comes out of the payloads, and goes into the median.
+    assert unpacked == [[ROUNDS, ROUNDS]]
+    assert rows(summary, "driver_id", "median_lap_s", "stddev_lap_s") == [("b_ann", 91.0, 1.414)] * ROUNDS
+
+
+def test_lists_of_plain_and_odd_lap_times_are_read_alike(tables, models_of):
+    # The garbled times are made up, to look like plain ones once a list is joined.
+    lists = {
+        "a_zed": {"0:00.001": 0.001, "1:29.938": 89.938, "9:99.999": 639.999},
+        "b_ann": {"1:30.000,1:31.000": None, "1:32.000": 92.0},
+        "c_cox": {"1:30.000,1:31.000": None, None: None},
+        "d_dee": {"10:03.40": 603.04, "1:23.400": 83.4},
+    }
+    tables.load("laps", 1, [lap for driver_id, times in lists.items() for lap in timed(driver_id, *times)])
+
+    staged = rows(models_of(tables).stg_laps, "driver_id", "lap_number", "lap_time_s")
+
+    assert [seconds for *_, seconds in staged] == [seconds for times in lists.values() for seconds in times.values()]
+
+
+def test_drivers_with_equal_hashes_keep_their_own_first_laps(spark, tables, models_of):
+    ids = spark.range(400_000).selectExpr("md5(string(id)) AS id").selectExpr("id", "hash(id) AS hashed")
+    one, other = ids.join(ids.toDF("twin", "hashed"), "hashed").where("id < twin").first()[1:]
+    laps = [{"driver_id": driver_id, "lap_number": 1, "position": at} for at, driver_id in enumerate([one, other] * 2)]
+    tables.load("laps", 1, laps)
+
+    assert rows(models_of(tables).stg_laps, "driver_id", "position") == [(one, 0), (other, 1)]
+
+
+def test_the_spread_of_very_long_laps_does_not_overflow(tables, models_of):
+    tables.load("results", 1, [finished("a_zed")])
+    tables.load("laps", 1, timed("a_zed", "99999:00.000", "99999:02.000"))
+
+    assert rows(models_of(tables).mart_lap_pace_summary, "stddev_lap_s") == [(1.414,)]
