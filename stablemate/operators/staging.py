@@ -116,9 +116,9 @@ def laps(lists: DataFrame) -> DataFrame:
     return rows.selectExpr(*RACE, "lap_number", "driver_id", "position", "time_str", "lap_time_s", "_ingested_at")
 
 
-def lap_lists(raw: DataFrame) -> DataFrame:
+def lap_lists(raw: DataFrame, few_reloads: bool = False) -> DataFrame:
     """One row per race and driver, with a list for each field of their laps. Laps without a driver get a row each."""
-    lists = _current_lap_lists(raw).selectExpr("*", "if(driver_id IS NULL, lap_number[0], NULL) AS _lap")
+    lists = _current_lap_lists(raw, few_reloads).selectExpr("*", "if(driver_id IS NULL, lap_number[0], NULL) AS _lap")
     return _with_seconds(_first_per_lap(lists, [*START, "_ingested_at", "_lap"], "time_str").drop("_lap"))
 
 
@@ -179,8 +179,10 @@ def schedule(raw: DataFrame) -> DataFrame:
     return _flatten(current_rows(raw, SEASON), schemas.SCHEDULE_ENTRY, fields, ["round"], load=SEASON)
 
 
-def _current_lap_lists(raw: DataFrame) -> DataFrame:
+def _current_lap_lists(raw: DataFrame, few_reloads: bool) -> DataFrame:
     """Payloads are decoded where they are read, as their lists are far smaller to shuffle and sort."""
+    if few_reloads:
+        return _listed_by_driver(current_rows(raw, RACE, few_reloads))
     return rows_of(_listed_by_driver(raw), current_loads(raw, RACE, USED_SALTS))
 
 

@@ -107,7 +107,7 @@ class Models:
     def lap_lists(self) -> DataFrame:
         if "stg_laps" in vars(self):
             return pack(self.stg_laps, [*LAP_LISTS, "time_str"])
-        return staging.lap_lists(self.tables.read("raw_laps"))
+        return staging.lap_lists(*self._feed("raw_laps"))
 
     @cached_property
     def stg_laps(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from stablemate.jobs import ingest
 from stablemate.operators import loads
 from stablemate.plans.models import STAGING, Models
+from stablemate.queries import quality
 from stablemate.sources.layout import Scope
 from tests.support.compare import rows
 from tests.support.feeds import SERIES_ID, SourceTables, finished, timed
@@ -128,3 +129,10 @@ def test_the_spread_of_very_long_laps_does_not_overflow(tables, models_of):
     tables.load("laps", 1, timed("a_zed", "99999:00.000", "99999:02.000"))
 
     assert rows(models_of(tables).mart_lap_pace_summary, "stddev_lap_s") == [(1.414,)]
+
+
+def test_failures_by_series_stage_laps_without_sorting_them_for_a_join(spark, races_dir, watch_writes):
+    joins = watch_writes("time_str", lambda result: steps(result, "SortMergeJoin"))
+
+    assert quality.check_failures_by_series(spark, races_dir).isEmpty()
+    assert joins == [[]]
