@@ -136,3 +136,10 @@ def test_failures_by_series_stage_laps_without_sorting_them_for_a_join(spark, ra
 
     assert quality.check_failures_by_series(spark, races_dir).isEmpty()
     assert joins == [[]]
+
+
+def test_null_checks_never_hold_the_laps_of_replaced_loads(spark, races_dir, watch_writes):
+    unpacked = watch_writes("time_str", lambda result: steps(result, "Generate"))
+
+    assert rows(quality.check_not_null(spark, races_dir), "failures") == [(0,)] * 31
+    assert unpacked == [[ROUNDS]]
