@@ -27,7 +27,7 @@ def stg_driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap of every driver, with its time in seconds."""
-    return Models.over(spark, data_dir).stg_laps
+    return Models.over(spark, data_dir).counting_reloads().stg_laps
 
 
 def stg_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from stablemate.jobs import ingest
 from stablemate.operators import loads
 from stablemate.plans.models import STAGING, Models
-from stablemate.queries import quality
+from stablemate.queries import quality, staging
 from stablemate.sources.layout import Scope
 from tests.support.compare import rows
 from tests.support.feeds import SERIES_ID, SourceTables, finished, timed
@@ -143,3 +143,10 @@ def test_null_checks_never_hold_the_laps_of_replaced_loads(spark, races_dir, wat
 
     assert rows(quality.check_not_null(spark, races_dir), "failures") == [(0,)] * 31
     assert unpacked == [[ROUNDS]]
+
+
+def test_staged_laps_are_not_sorted_to_find_their_load(spark, races_dir):
+    laps = staging.stg_laps(spark, races_dir)
+
+    assert steps(laps, "SortMergeJoin") == []
+    assert rows(laps, "lap_time_s") == [(90.0,)] * ROUNDS + [(92.0,)] * ROUNDS
