@@ -15,14 +15,18 @@ def pair_up(entries: DataFrame, same: Sequence[str] = (), **facts: str) -> DataF
 
     Each fact ``name=column`` becomes ``driver_1_name`` and ``driver_2_name``. This is an equi-join on
     race and team, so a huge field is spread over its teams, and null ids leave before the shuffle.
+    The team's name is driver 1's. Both sides carry it all the same, because equal sides share one shuffle.
     """
     keys = [*TEAM_RACE, *same]
 
-    def side(number: int, *extra: str) -> DataFrame:
+    def side(number: int) -> DataFrame:
         columns = (f"{column} AS driver_{number}_{name}" for name, column in {**IDENTITY, **facts}.items())
-        return entries.selectExpr(*keys, *extra, *columns)
+        return entries.selectExpr(*keys, f"constructor_name AS _team_{number}", *columns)
 
-    return side(1, "constructor_name").join(side(2), keys).where("driver_1_id < driver_2_id").drop(*same)
+    in_order = "driver_1_id < driver_2_id"
+    pairs = side(1).join(side(2), keys).where(in_order)
+    drivers = pairs.drop(*keys, "_team_1", "_team_2").columns
+    return pairs.selectExpr(*TEAM_RACE, f"if({in_order}, _team_1, _team_2) AS constructor_name", *drivers)
 
 
 def with_codes(pairs: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrameWriter
 
 from stablemate.jobs import ingest
 from stablemate.operators import loads
+from stablemate.operators.teammates import pair_up
 from stablemate.plans.models import STAGING, Models
 from stablemate.queries import quality, staging
 from stablemate.sources.layout import Scope
+from stablemate.sources.scratch import materialize
 from tests.support.compare import rows
 from tests.support.feeds import SERIES_ID, SourceTables, finished, timed
-from tests.support.plans import executed_nodes
+from tests.support.plans import configured, executed_nodes
 
 ROUNDS = 6
 
@@ -150,3 +152,13 @@ def test_staged_laps_are_not_sorted_to_find_their_load(spark, races_dir):
 
     assert steps(laps, "SortMergeJoin") == []
     assert rows(laps, "lap_time_s") == [(90.0,)] * ROUNDS + [(92.0,)] * ROUNDS
+
+
+def test_teammates_are_paired_in_one_shuffle_under_the_first_drivers_team_name(spark, races_dir):
+    results = Models.over(spark, races_dir).stg_results
+    entries = materialize(results.withColumn("constructor_name", results.driver_code))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = pair_up(entries, finish="finish_position")
+        assert shuffles(pairs) == [2 * ROUNDS]
+    assert rows(pairs, "constructor_name", "driver_1_id", "driver_2_finish") == [("ZED", "a_zed", 2)] * ROUNDS
