@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stablemate.jobs import narratives
@@ -18,7 +19,7 @@ from stablemate.sources.scratch import materialize
 from stablemate.writers import StandInWriter
 from tests.support.compare import only, rows, sql_result
 from tests.support.feeds import SEASON, SERIES_ID, day, finished
-from tests.support.plans import configured
+from tests.support.plans import configured, counting_jobs
 from tests.support.season import worked_season
 from tests.support.stops import data_files, stopping_at
 
@@ -234,3 +235,28 @@ def test_the_files_of_many_waves_are_merged_along_the_way(lake_of, prompts, monk
 
     assert [len(data_files(lake, narratives.CACHE)) for _ in waves] == [1, 1, 2, 1]
     assert lake.read(narratives.CACHE).count() == 4
+
+
+def test_a_further_wave_costs_one_job_for_its_calls_and_one_to_store_them(spark, lake_of, prompts):
+    prompts = materialize(many_prompts(prompts, 12))
+
+    def jobs_for(wave_size):
+        pacing = narratives.Pacing(pause=0, tasks=2, wave_size=wave_size)
+        with counting_jobs(spark) as jobs:
+            run = narratives.update_recaps(lake_of(), prompts, StandInWriter(), pacing=pacing)
+        assert run.counts == {"generated": 12, "cached": 0, "error": 0}
+        return len(jobs)
+
+    three_waves, six_waves = jobs_for(4), jobs_for(2)
+    assert round((six_waves - three_waves) / 3) == 2
+
+
+def test_the_calls_of_a_wave_are_spread_over_the_given_tasks(lake_of, prompts):
+    def writer(request):
+        return str(TaskContext.get().partitionId())
+
+    writer.model_id = "quill-2"
+    lake, pacing = lake_of(), narratives.Pacing(pause=0, tasks=2, wave_size=6)
+    narratives.update_recaps(lake, many_prompts(prompts, 12), writer, pacing=pacing)
+
+    assert set(rows(lake.read(narratives.CACHE), "narrative_text")) == {("0",), ("1",)}
