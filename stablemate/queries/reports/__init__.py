@@ -146,7 +146,7 @@ def undercut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dnf_points_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each retirement cost, judged by where the car was running."""
-    models = Reports.over(spark, data_dir)
+    models = Reports.over(spark, data_dir).counting_reloads()
     return reliability.points_lost(models.stg_results, models.stg_laps, models.dim_dnf_status)
 
 

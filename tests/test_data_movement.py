@@ -7,7 +7,7 @@ from stablemate.jobs import ingest
 from stablemate.operators import loads
 from stablemate.operators.teammates import pair_up
 from stablemate.plans.models import STAGING, Models
-from stablemate.queries import quality, staging
+from stablemate.queries import quality, reports, staging
 from stablemate.sources.layout import Scope
 from stablemate.sources.scratch import materialize
 from tests.support.compare import rows
@@ -162,3 +162,11 @@ def test_teammates_are_paired_in_one_shuffle_under_the_first_drivers_team_name(s
         pairs = pair_up(entries, finish="finish_position")
         assert shuffles(pairs) == [2 * ROUNDS]
     assert rows(pairs, "constructor_name", "driver_1_id", "driver_2_finish") == [("ZED", "a_zed", 2)] * ROUNDS
+
+
+def test_running_positions_come_from_current_laps_alone(spark, races_dir):
+    lost = reports.dnf_points_lost(spark, races_dir)
+
+    # The payloads of all loads hold three lap lists and four results per race.
+    assert max(steps(lost, "Generate")) == 2 * ROUNDS
+    assert rows(lost, "driver_id", "points_lost") == [("b_ann", 25.0)] * ROUNDS
