@@ -125,15 +125,22 @@ def lap_lists(raw: DataFrame, few_reloads: bool = False) -> DataFrame:
 def laps_by_driver(raw: DataFrame, starts: DataFrame, few_reloads: bool = False) -> DataFrame:
     """The :func:`lap_lists` of everyone in ``starts``, without their texts, partitioned as :func:`first_laps` says.
 
-    Each start is told its race's current load, so one shuffle of the laps serves for all. No usable load is newer
-    than that, and unlike an equality, the comparison does not become part of the shuffle's key.
     With ``few_reloads``, replaced loads are dropped at the scan, and drivers who are not in ``starts`` come along.
     """
     if few_reloads:
         return first_laps(lap_entries(current_rows(raw, RACE, few_reloads)))
-    loaded = current_loads(raw, RACE).withColumnRenamed("_ingested_at", "loaded_at")
-    entries = lap_entries(raw).hint("merge").join(lookup(starts.selectExpr(*START), loaded.hint("merge"), RACE), START)
-    return first_laps(entries.where("_ingested_at >= loaded_at"))
+    return current_laps(lap_entries(raw), starts, current_loads(raw, RACE))
+
+
+def current_laps(entries: DataFrame, starts: DataFrame, loads: DataFrame) -> DataFrame:
+    """:func:`first_laps` of everyone in ``starts``, from :func:`lap_entries` of any loads and the current ``loads``.
+
+    Each start is told its race's current load, so one shuffle of the laps serves for all. No usable load is newer
+    than that, and unlike an equality, the comparison does not become part of the shuffle's key.
+    """
+    loaded = loads.withColumnRenamed("_ingested_at", "loaded_at")
+    started = entries.hint("merge").join(lookup(starts.selectExpr(*START), loaded.hint("merge"), RACE), START)
+    return first_laps(started.where("_ingested_at >= loaded_at"))
 
 
 def lap_entries(rows: DataFrame) -> DataFrame:

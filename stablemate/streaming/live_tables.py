@@ -48,7 +48,7 @@ def follow_lap_pace(raw_laps: DataFrame, lake: Lake, interval: str | None = None
     def update(entries: DataFrame, touched: Scope) -> None:
         starts = staging.results(lake.read("raw_results", touched)).selectExpr(*START, *pace.ENTRANT)
         with scratch.held(lake.spark, starts) as starts:
-            laps = staging.first_laps(loads.newest_entries(entries))
+            laps = staging.current_laps(entries, starts, loads.newest_loads(entries))
             lake.replace(LAP_PACE, pace.clean_laps(laps, starts), touched, lists=LAP_LISTS)
 
     return follow(staging.lap_entries(raw_laps), lake, LAPS_LOG, update, interval)

@@ -10,6 +10,8 @@ from stablemate.plans.models import STAGING, Models
 from stablemate.queries import quality, reports, staging
 from stablemate.sources.layout import Scope
 from stablemate.sources.scratch import materialize
+from stablemate.sources.tables import stream_files
+from stablemate.streaming import live_tables
 from tests.support.compare import rows
 from tests.support.feeds import SERIES_ID, SourceTables, finished, timed
 from tests.support.plans import configured, executed_nodes
@@ -170,3 +172,19 @@ def test_running_positions_come_from_current_laps_alone(spark, races_dir):
     # The payloads of all loads hold three lap lists and four results per race.
     assert max(steps(lost, "Generate")) == 2 * ROUNDS
     assert rows(lost, "driver_id", "points_lost") == [("b_ann", 25.0)] * ROUNDS
+
+
+def test_a_stream_batch_shuffles_its_lap_lists_once(spark, tables, tmp_path, lake_of, watch_writes, monkeypatch):
+    # The batch touches the only race, and picking it out is not what is measured.
+    monkeypatch.setattr(Scope, "inside", lambda scope, table: table)
+    drivers = [f"d{number}_x" for number in range(40)]
+    tables.load("results", 1, [finished(drivers[0])])
+    tables.load("laps", 1, [lap for driver_id in drivers for lap in timed(driver_id, "1:30.000")])
+    folder = tables.write(tmp_path)
+    lake, shuffled = lake_of(folder), watch_writes("lap_time_s", shuffles)
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        live_tables.follow_lap_pace(stream_files(spark, "raw_laps", f"{folder}/raw_laps*"), lake).awaitTermination()
+
+    assert shuffled[-1].count(len(drivers)) == 1
+    assert rows(lake.read(live_tables.LAP_PACE), "driver_id", "lap_time_s") == [(drivers[0], 90.0)]
