@@ -1,19 +1,22 @@
 """What the jobs shuffle, sort and write on their way, and that saving on it changes no row."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from stablemate.jobs import ingest
+from stablemate.jobs.refresh import Refresh
 from stablemate.operators import loads
 from stablemate.operators.teammates import pair_up
-from stablemate.plans.models import STAGING, Models
+from stablemate.plans.models import MARTS, STAGING, Models
 from stablemate.queries import quality, reports, staging
 from stablemate.sources.layout import Scope
 from stablemate.sources.scratch import materialize
 from stablemate.sources.tables import stream_files
 from stablemate.streaming import live_tables
 from tests.support.compare import rows
-from tests.support.feeds import SERIES_ID, SourceTables, finished, timed
+from tests.support.feeds import SEASON, SERIES_ID, SourceTables, finished, timed
 from tests.support.plans import configured, executed_nodes
 
 ROUNDS = 6
@@ -188,3 +191,17 @@ def test_a_stream_batch_shuffles_its_lap_lists_once(spark, tables, tmp_path, lak
 
     assert shuffled[-1].count(len(drivers)) == 1
     assert rows(lake.read(live_tables.LAP_PACE), "driver_id", "lap_time_s") == [(drivers[0], 90.0)]
+
+
+def test_a_backfill_publishes_its_marts_without_shuffling_them_again(spark, lake_of, watch_writes):
+    tables = reloaded_races()
+    tables.answer("laps", 1, timed("a_zed", "1:20.000"))
+    lake, serving, shuffled = lake_of(tables), lake_of(), watch_writes("series_block", shuffles)
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        Refresh(lake, serving, date(SEASON, 3, 2)).backfill(lake.read("api_responses"), SEASON, 1, 1)
+
+    assert shuffled[-len(MARTS) :] == [[]] * len(MARTS)
+    assert serving.read("mart_race_h2h").count() == ROUNDS
+    for mart in MARTS:
+        assert rows(serving.read(mart)) == rows(lake.read_series(mart, SERIES_ID))
